@@ -30,8 +30,16 @@ def exact_sum(c: Column | str) -> Column:
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-null values, free of summation-order error; NULL if none."""
-    return F.avg(_col(c).cast(EXACT)).cast("double")
+    """Mean of the non-null values, free of summation-order error; NULL if none.
+
+    The sum is exact; dividing a 28-digit decimal by the count keeps sixteen
+    decimal places, beyond double precision, so equal means compare equal and
+    the double result is correctly rounded.
+    """
+    c = _col(c)
+    total = F.sum(c.cast(EXACT)).cast(DecimalType(28, 6))
+    n = F.count(c).cast(DecimalType(20, 0))
+    return F.when(n > 0, total / n).cast("double")
 
 
 def sum_or_zero(c: Column | str) -> Column:
