@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from outlay.functions.dates import iso_date_or_null
 from outlay.functions.expressions import PLAIN_NUMBER, plain_number
@@ -50,7 +51,7 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _clean_name_udf(raw: pd.Series) -> pd.Series:
     return raw.map(lambda v: None if v is None else clean_name(v))
 
