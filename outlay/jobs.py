@@ -127,13 +127,11 @@ def device_threshold_status(spark, root):
 
 
 def savings_projection(spark, root):
-    t = _tiers(spark, root)
-    return P.savings_projection(P.device_threshold_status(t, P.tier_thresholds(t)))
+    return P.savings_projection(P.tier_statistics(P.tier_price_points(_tiers(spark, root))))
 
 
 def price_distribution(spark, root):
-    t = _tiers(spark, root)
-    return P.price_distribution(t, P.tier_thresholds(t))
+    return P.price_distribution(_tiers(spark, root))
 
 
 def price_longevity_trend(spark, root):
@@ -146,8 +144,7 @@ def company_impact(spark, root):
 
 
 def threshold_insights(spark, root):
-    t = _tiers(spark, root)
-    return P.threshold_insights(t, P.tier_thresholds(t))
+    return P.threshold_insights(P.tier_statistics(P.tier_price_points(_tiers(spark, root))))
 
 
 def negotiation_priority(spark, root):

@@ -45,42 +45,40 @@ def top_n_per_group(
 def equal_width_histogram(points: DataFrame, group: Sequence[str], value: str, count: str, bins: int) -> DataFrame:
     """Equal-width bins of ``value`` per group, empty bins included.
 
-    ``points`` holds one row per (group, value) with its multiplicity in
-    ``count``.  With minimum m, maximum M and width w = (M - m) / (bins - 1),
-    bin k covers (m + (k - 0.5) w, m + (k + 0.5) w], so the first bin is centred
-    on m and the last on M.  A constant group gives a single bin 0.
+    ``points`` holds rows of (group, value) with a multiplicity in ``count``.
+    With minimum m, maximum M and width w = (M - m) / (bins - 1), bin k covers
+    (m + (k - 0.5) w, m + (k + 0.5) w], so the first bin is centred on m and
+    the last on M.  A constant group gives a single bin 0.  The per-group range
+    is a small aggregate joined back to the points, and the bin grid is
+    generated from it, so no window ever holds a whole group.
     """
     g = list(group)
-    w_group = Window.partitionBy(*g)
-    lo = F.min(value).over(w_group)
-    hi = F.max(value).over(w_group)
-    width = (hi - lo) / float(bins - 1)
-    binned = points.select(
+    ranges = points.groupBy(*g).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")).withColumn(
+        "_w", (F.col("_hi") - F.col("_lo")) / float(bins - 1)
+    )
+    keyed = ranges.withColumnsRenamed({c: f"_r_{c}" for c in g})
+    on = None
+    for c in g:
+        cond = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+        on = cond if on is None else on & cond
+    raw = F.ceil((F.col(value) - F.col("_lo")) / F.col("_w") - 0.5)
+    binned = points.join(keyed, on).select(
         *g,
-        lo.alias("_lo"),
-        width.alias("_w"),
-        F.when(width > 0, F.least(F.greatest(F.ceil((F.col(value) - lo) / width - 0.5), F.lit(0)), F.lit(bins - 1)))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-        .alias("bin"),
+        F.when(F.col("_w") > 0, F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))).otherwise(F.lit(0)).alias("bin"),
         F.col(count),
     )
     counts = binned.groupBy(*g, "bin").agg(F.sum(count).cast("bigint").alias("rows"))
-    frame = (
-        binned.groupBy(*g)
-        .agg(F.first("_lo").alias("_lo"), F.first("_w").alias("_w"))
-        .select(
-            *g,
-            "_lo",
-            "_w",
-            F.explode(
-                F.when(F.col("_w") > 0, F.sequence(F.lit(0), F.lit(bins - 1))).otherwise(F.array(F.lit(0)))
-            ).alias("bin"),
-        )
+    grid = ranges.select(
+        *g,
+        "_lo",
+        "_w",
+        F.explode(
+            F.when(F.col("_w") > 0, F.sequence(F.lit(0), F.lit(bins - 1))).otherwise(F.array(F.lit(0)))
+        ).alias("bin"),
     )
     counts = counts.withColumnsRenamed({c: f"_c_{c}" for c in g + ["bin"]})
     keys = [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in g] + [F.col("bin") == F.col("_c_bin")]
-    return frame.join(counts, keys, "left").select(
+    return grid.join(counts, keys, "left").select(
         *g,
         F.col("bin").cast("bigint").alias("bin"),
         (F.col("_lo") + (F.col("bin") - 0.5) * F.col("_w")).alias("bin_lo"),

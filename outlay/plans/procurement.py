@@ -25,6 +25,7 @@ from outlay.functions.expressions import (
     verdict,
 )
 from outlay.operators.tables import equal_width_histogram, rank_nulls_last, top_n_per_group
+from outlay.session import work_dir
 
 VENDOR_A = "Halvorsen Cardio"
 VENDOR_B = "Brightwater Medical"
@@ -364,27 +365,52 @@ def _finish_summary(agg: DataFrame) -> DataFrame:
     )
 
 
+def tier_price_points(tiers: DataFrame) -> DataFrame:
+    """Distinct (group, tier, offer price) with row counts and unit totals, and the tier median.
+
+    This is the one pass over the offers that every threshold analysis shares.
+    The aggregation runs map-side first, so a hot group or vendor sends one
+    row per distinct price and task through the shuffle; the median window then
+    holds only a group-tier's distinct prices, never its offers.
+    """
+    pts = _price_points(tiers, [G, "tier"])
+    median = F.percentile(F.col("offer_price"), F.lit(0.5), F.col("n")).over(Window.partitionBy(G, "tier"))
+    return pts.withColumn("threshold", median)
+
+
+def tier_statistics(points: DataFrame) -> DataFrame:
+    """Per (group, tier): devices, units, threshold, offers above it and their saving.
+
+    A row's saving is (offer - threshold) * units when above; summed per price
+    as (price - threshold) * the price's non-missing units, which is the sum
+    of the non-missing row savings.
+    """
+    above = F.col("offer_price") > F.col("threshold")
+    excess = (F.col("offer_price") - F.col("threshold")) * F.col("units_sum").cast("double")
+    return points.groupBy(G, "tier").agg(
+        F.sum("n").cast("bigint").alias("devices"),
+        F.coalesce(F.sum("units_sum").cast("double"), F.lit(0.0)).alias("units"),
+        F.first("threshold").alias("threshold"),
+        F.coalesce(F.sum(F.when(above, F.col("n"))), F.lit(0)).cast("bigint").alias("affected"),
+        F.coalesce(F.sum(F.when(above, excess)), F.lit(0.0)).alias("savings"),
+    )
+
+
 def tier_thresholds(tiers: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Per (group, tier): devices, units, median offer price as threshold, share of units.
 
-    With ``exact=False`` the median comes from ``percentile_approx``.
+    With ``exact=False`` the median comes from ``percentile_approx``, whose
+    bounded sketch suits groups with very many distinct prices.
     """
-    price = F.col("offer_price")
     if exact:
-        pts = _price_points(tiers, [G, "tier"])
-        agg = pts.groupBy(G, "tier").agg(
-            F.sum("n").cast("bigint").alias("devices"),
-            F.coalesce(F.sum("units_sum").cast("double"), F.lit(0.0)).alias("units"),
-            F.percentile(price, F.lit(0.5), F.col("n")).alias("threshold"),
-        )
+        agg = tier_statistics(tier_price_points(tiers))
     else:
         agg = tiers.groupBy(G, "tier").agg(
             F.count(F.lit(1)).cast("bigint").alias("devices"),
             sum_or_zero("units").alias("units"),
-            F.percentile_approx(price, F.lit(0.5), F.lit(accuracy)).alias("threshold"),
+            F.percentile_approx(F.col("offer_price"), F.lit(0.5), F.lit(accuracy)).alias("threshold"),
         )
-    group_units = F.sum("units").over(Window.partitionBy(G))
-    out = agg.withColumn("coverage", F.try_divide(F.col("units"), F.when(group_units != 0, group_units)))
+    out = with_coverage(agg)
     if not exact:
         return out.select(G, "tier", "devices", "units", "threshold", "coverage")
     return out.select(
@@ -432,26 +458,31 @@ def device_threshold_status(tiers: DataFrame, thresholds: DataFrame) -> DataFram
     )
 
 
-def savings_projection(status: DataFrame) -> DataFrame:
-    """Savings per group if every offer above its tier threshold were cut to it."""
-    cols = []
-    for t in TIERS:
-        mine = F.col("tier") == t
-        cols.append(
-            F.when(F.count_if(mine) > 0, F.coalesce(F.sum(F.when(mine, F.col("savings"))), F.lit(0.0))).alias(
-                "savings_" + t.lower().replace("-", "_")
-            )
-        )
-    agg = status.groupBy(G).agg(*cols)
-    total = sum((F.coalesce(F.col("savings_" + t.lower().replace("-", "_")), F.lit(0.0)) for t in TIERS), F.lit(0.0))
+def savings_projection(statistics: DataFrame) -> DataFrame:
+    """Savings per group if every offer above its tier threshold were cut to it.
+
+    Takes :func:`tier_statistics`; an absent tier gives a NULL column value.
+    """
+    names = {t: "savings_" + t.lower().replace("-", "_") for t in TIERS}
+    agg = statistics.groupBy(G).agg(
+        *[F.max(F.when(F.col("tier") == t, F.col("savings"))).alias(names[t]) for t in TIERS]
+    )
+    total = sum((F.coalesce(F.col(names[t]), F.lit(0.0)) for t in TIERS), F.lit(0.0))
     return agg.withColumn("total_savings", total)
 
 
-def price_distribution(tiers: DataFrame, thresholds: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width offer-price histogram per group with the tier thresholds alongside."""
-    pts = tiers.groupBy(G, "offer_price").agg(F.count(F.lit(1)).alias("n"))
-    hist = equal_width_histogram(pts, [G], "offer_price", "n", bins)
-    return lookup(hist, thresholds_by_tier(thresholds), [G]).select(
+def price_distribution(tiers: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Equal-width offer-price histogram per group with the tier thresholds alongside.
+
+    Histogram and thresholds both derive from the distinct price points.  That
+    table is small (one row per distinct group, tier and price), so it is
+    checkpointed once to the shared checkpoint folder and the offers are
+    scanned a single time.
+    """
+    work_dir(tiers.sparkSession)
+    points = tier_price_points(tiers).checkpoint(eager=True)
+    hist = equal_width_histogram(points, [G], "offer_price", "n", bins)
+    return lookup(hist, thresholds_by_tier(tier_statistics(points)), [G]).select(
         G, "bin", "bin_lo", "bin_hi", "rows", "threshold_basic", "threshold_mid_tier", "threshold_premium"
     )
 
@@ -506,17 +537,23 @@ def company_impact(tiers: DataFrame, thresholds: DataFrame) -> DataFrame:
     ).orderBy(F.col("avg_price").desc_nulls_last(), F.col(G).asc_nulls_last(), F.col("company").asc_nulls_last())
 
 
-def threshold_insights(tiers: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Per group: devices, Premium share, total coverage and offers above their threshold."""
-    status = device_threshold_status(tiers, thresholds)
-    per_group = status.groupBy(G).agg(
-        F.count(F.lit(1)).cast("bigint").alias("devices"),
-        F.avg((F.col("tier") == "Premium").cast("double")).alias("premium_share"),
-        F.count_if(F.col("above")).cast("bigint").alias("affected"),
-    )
-    cov = thresholds.groupBy(G).agg(F.sum("coverage").alias("total_coverage"))
-    return lookup(per_group, cov, [G]).select(
-        G, "devices", "premium_share", "total_coverage", "affected"
+def with_coverage(statistics: DataFrame) -> DataFrame:
+    """Adds each tier's share of its group's units; NULL when the group sold none."""
+    group_units = F.sum("units").over(Window.partitionBy(G))
+    return statistics.withColumn("coverage", F.try_divide(F.col("units"), F.when(group_units != 0, group_units)))
+
+
+def threshold_insights(statistics: DataFrame) -> DataFrame:
+    """Per group: devices, Premium share, total coverage and offers above their threshold.
+
+    Takes :func:`tier_statistics`; every figure is a sum over a group's tiers.
+    """
+    devices = F.sum("devices")
+    return with_coverage(statistics).groupBy(G).agg(
+        devices.cast("bigint").alias("devices"),
+        (F.sum(F.when(F.col("tier") == "Premium", F.col("devices")).otherwise(0)) / devices).alias("premium_share"),
+        F.sum("coverage").alias("total_coverage"),
+        F.sum("affected").cast("bigint").alias("affected"),
     )
 
 

@@ -113,13 +113,13 @@ def test_thresholds_coverage_and_savings(spark, proposals):
     status = as_dict(P.device_threshold_status(tiers, P.tier_thresholds(tiers)), "proposal_id")
     assert status[2]["above"] is True and status[2]["savings"] is None  # above, units missing
     assert status[4]["above"] is False and status[4]["savings"] == 0.0
-    sp = as_dict(P.savings_projection(P.device_threshold_status(tiers, P.tier_thresholds(tiers))), "product_group")
+    sp = as_dict(P.savings_projection(P.tier_statistics(P.tier_price_points(tiers))), "product_group")
     assert sp["G1"]["savings_basic"] == 0.0 and sp["G2"]["savings_premium"] is None
 
 
 def test_histogram_constant_group_and_counts(spark, proposals):
     tiers = P.feature_tiers(proposals)
-    hist = P.price_distribution(tiers, P.tier_thresholds(tiers)).collect()
+    hist = P.price_distribution(tiers).collect()
     g2 = [h for h in hist if h.product_group == "G2"]
     assert len(g2) == 1 and g2[0].bin == 0 and g2[0].bin_lo == g2[0].bin_hi == 10.0 and g2[0].rows == 1
     g1 = [h for h in hist if h.product_group == "G1"]
