@@ -235,3 +235,11 @@ def stream_append(spark, root):
 
 def stream_refresh(spark, root):
     return ledger_streams.run_stream_refresh(spark, root, run_dir(spark, "stream_refresh"))
+
+
+def vendor_price_spread(spark, root):
+    return P.vendor_price_spread(_p(spark, root))
+
+
+def ledger_monthly_totals(spark, root):
+    return L.monthly_totals(_ledger(spark, root))

@@ -151,3 +151,16 @@ def append_entries(forms: DataFrame, ledger_path: str, rejected_path: str) -> Da
     rejected_entries(validated).withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(rejected_path)
     spark = forms.sparkSession
     return spark.read.parquet(ledger_path).where(F.col("batch_id") == batch).drop("batch_id")
+
+
+def monthly_totals(ledger: DataFrame) -> DataFrame:
+    """Per calendar month: income, spending per category, total spending and net.
+
+    Missing amounts are skipped (a month with none in a category shows 0);
+    refunds reduce spending.  ``net`` is income minus total spending.
+    """
+    month = F.trunc("date", "month").alias("month")
+    sums = [F.coalesce(exact_sum(c), F.lit(0.0)).alias(c) for c in AMOUNTS]
+    agg = ledger.groupBy(month).agg(*sums, F.count(F.lit(1)).cast("bigint").alias("entries"))
+    spending = sum((F.col(c) for c in SPENDING), F.lit(0.0))
+    return agg.withColumn("spending", spending).withColumn("net", F.col("income") - F.col("spending"))

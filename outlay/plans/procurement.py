@@ -625,3 +625,30 @@ def negotiation_shortlist_text(priority: DataFrame, n: int = SHORTLIST_SIZE, kee
     if keep_all:
         return joined.withColumn("offer_price", text).drop("_cents")
     return joined.select("company", "position", "proposal_id", "device_name", text.alias("offer_text"), "score")
+
+
+def vendor_price_spread(proposals: DataFrame) -> DataFrame:
+    """Each company's mean offer against the cheapest company mean in its group.
+
+    ``spread`` is the company's mean offer minus the group's lowest company
+    mean and ``spread_share`` that gap as a fraction of the lowest mean: the
+    price-cut headroom if the company matched its cheapest rival.  Companies
+    without priced offers are left out.
+    """
+    means = proposals.where(F.col("offer_price").isNotNull()).groupBy(G, "company").agg(
+        exact_mean("offer_price").alias("avg_offer_price"),
+        F.count(F.lit(1)).cast("bigint").alias("offers"),
+    )
+    best = F.min("avg_offer_price").over(Window.partitionBy(G))
+    return means.withColumn("best_avg_offer_price", best).select(
+        G,
+        "company",
+        "offers",
+        "avg_offer_price",
+        "best_avg_offer_price",
+        (F.col("avg_offer_price") - F.col("best_avg_offer_price")).alias("spread"),
+        F.try_divide(
+            F.col("avg_offer_price") - F.col("best_avg_offer_price"),
+            F.when(F.col("best_avg_offer_price") != 0, F.col("best_avg_offer_price")),
+        ).alias("spread_share"),
+    )
