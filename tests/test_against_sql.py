@@ -6,9 +6,9 @@ import pytest
 
 from compare import duck, mismatch
 from outlay import jobs
-from outlay.plans import reference_sql
+from outlay.plans import result_sql
 
-NAMES = sorted(reference_sql.all_statements())
+NAMES = sorted(result_sql.all_statements())
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
@@ -16,5 +16,5 @@ NAMES = sorted(reference_sql.all_statements())
 def test_matches_statement(spark, data_root, scale, name):
     root = os.path.join(data_root, scale)
     got = getattr(jobs, name)(spark, root).collect()
-    expected = duck(root).execute(reference_sql.statement(name)).fetchall()
+    expected = duck(root).execute(result_sql.statement(name)).fetchall()
     assert mismatch(got, expected) is None
