@@ -29,6 +29,10 @@ def _p(spark: SparkSession, root: str) -> DataFrame:
     return datasets.read_table(spark, root, "proposals")
 
 
+def _summary(spark: SparkSession, root: str) -> DataFrame:
+    return P.vendor_summary(_p(spark, root))
+
+
 def _tiers(spark: SparkSession, root: str) -> DataFrame:
     return P.feature_tiers(_p(spark, root))
 
@@ -41,7 +45,7 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_catalog(spark, root):
-    return P.product_catalog(_p(spark, root))
+    return P.product_catalog(_summary(spark, root))
 
 
 def device_catalog(spark, root):
@@ -49,56 +53,56 @@ def device_catalog(spark, root):
 
 
 def revenue_matrix(spark, root):
-    return P.revenue_matrix(_p(spark, root))
+    return P.revenue_matrix(_summary(spark, root))
 
 
 def revenue_matrix_text(spark, root):
-    return P.revenue_matrix_text(_p(spark, root))
+    return P.revenue_matrix_text(_summary(spark, root))
 
 
 def revenue_by_group_company(spark, root):
-    return P.revenue_by_group_company(_p(spark, root))
+    return P.revenue_by_group_company(_summary(spark, root))
 
 
 def cost_effectiveness(spark, root):
-    return P.cost_effectiveness(_p(spark, root))
+    return P.cost_effectiveness(_summary(spark, root))
 
 
 def cost_effectiveness_text(spark, root):
-    return P.cost_effectiveness_text(_p(spark, root))
+    return P.cost_effectiveness_text(_summary(spark, root))
 
 
 def price_gap(spark, root):
-    return P.price_gap(_p(spark, root))
+    return P.price_gap(_summary(spark, root))
 
 
 def price_gap_text(spark, root):
-    return P.price_gap_text(_p(spark, root))
+    return P.price_gap_text(_summary(spark, root))
 
 
 def price_gap_preview(spark, root):
-    return P.price_gap_preview(_p(spark, root))
+    return P.price_gap_preview(_summary(spark, root))
 
 
 def better_offer(spark, root):
-    return P.better_offer(_p(spark, root))
+    return P.better_offer(_summary(spark, root))
 
 
 def better_offer_text(spark, root):
-    return P.better_offer_text(_p(spark, root))
+    return P.better_offer_text(_summary(spark, root))
 
 
 def vendor_scorecard(spark, root):
-    return P.vendor_scorecard(_p(spark, root))
+    return P.vendor_scorecard(_summary(spark, root))
 
 
 def vendor_ranking(spark, root):
-    ranked = P.vendor_ranking(P.vendor_scorecard(_p(spark, root)))
+    ranked = P.vendor_ranking(P.vendor_scorecard(_summary(spark, root)))
     return ranked.select("product_group", "company", *[r for _, r, _ in P.SCORE_MEASURES], "combined_score")
 
 
 def vendor_recommendation(spark, root):
-    return P.vendor_recommendation(P.vendor_ranking(P.vendor_scorecard(_p(spark, root))))
+    return P.vendor_recommendation(P.vendor_ranking(P.vendor_scorecard(_summary(spark, root))))
 
 
 def feature_tiers(spark, root):

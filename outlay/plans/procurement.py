@@ -12,8 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from outlay.functions.expressions import (
+    EXACT,
     exact_mean,
     exact_sum,
     flag_is,
@@ -61,9 +63,60 @@ def _is(company: str) -> Column:
     return F.col("company") == F.lit(company)
 
 
-def _vendor_sum_or_null(value: Column, company: str) -> Column:
-    """Sum of ``value`` over the vendor's rows: 0 if none has a value, NULL without rows."""
-    return F.when(F.count_if(_is(company)) > 0, sum_or_zero(F.when(_is(company), value)))
+# ---------------------------------------------------------------- vendor summary
+
+
+def vendor_summary(proposals: DataFrame) -> DataFrame:
+    """One row per (group, company) with exact sums and counts of every measure.
+
+    This single aggregation feeds the catalogue, revenue, two-vendor and
+    scorecard tables.  It runs map-side first, so a hot group or vendor sends
+    one row per task through the shuffle, and its result is small enough to
+    checkpoint when several tables are built from it.
+    """
+    def exact(c: Column) -> Column:
+        return F.sum(c.cast(EXACT))
+
+    def flag(column: str, value: str) -> list[Column]:
+        c = F.col(column)
+        return [F.count_if(c == F.lit(value)).alias(f"{column}_hits"), F.count(c).alias(f"{column}_n")]
+
+    return proposals.groupBy(G, "company").agg(
+        F.min("proposal_id").alias("first_proposal_id"),
+        F.count(F.lit(1)).alias("rows"),
+        exact(F.col("list_price")).alias("list_sum"),
+        F.count("list_price").alias("list_n"),
+        exact(F.col("offer_price")).alias("offer_sum"),
+        F.count("offer_price").alias("offer_n"),
+        exact(F.col("units")).alias("units_sum"),
+        exact(_revenue()).alias("revenue_sum"),
+        exact(F.col("longevity_years")).alias("longevity_sum"),
+        F.count("longevity_years").alias("longevity_n"),
+        exact(F.col("warranty_years")).alias("warranty_sum"),
+        F.count("warranty_years").alias("warranty_n"),
+        *flag("mri", "Y"),
+        *flag("remote_monitoring", "Y"),
+        *flag("registration_status", "Registered"),
+    )
+
+
+def _mean(total: Column, n: Column) -> Column:
+    """Exact mean from a decimal sum and a count, as :func:`exact_mean` computes it."""
+    return F.when(n > 0, total.cast(DecimalType(28, 6)) / n.cast(DecimalType(20, 0))).cast("double")
+
+
+def _vendor_total(column: str, company: str) -> Column:
+    """Sum of a summary column over one vendor's rows: 0 if none has a value, NULL without rows."""
+    mine = _is(company)
+    return F.when(
+        F.sum(F.when(mine, F.col("rows"))) > 0,
+        F.coalesce(F.sum(F.when(mine, F.col(column))).cast("double"), F.lit(0.0)),
+    )
+
+
+def _vendor_mean(column: str, company: str) -> Column:
+    mine = _is(company)
+    return _mean(F.sum(F.when(mine, F.col(f"{column}_sum"))), F.sum(F.when(mine, F.col(f"{column}_n"))))
 
 
 # ---------------------------------------------------------------- catalogues
@@ -74,8 +127,9 @@ def first_appearance(proposals: DataFrame, column: str) -> DataFrame:
     return proposals.groupBy(column).agg(F.min("proposal_id").alias("first_proposal_id"))
 
 
-def product_catalog(proposals: DataFrame) -> DataFrame:
-    return first_appearance(proposals, G)
+def product_catalog(summary: DataFrame) -> DataFrame:
+    """Distinct product groups with their first proposal id, from :func:`vendor_summary`."""
+    return summary.groupBy(G).agg(F.min("first_proposal_id").alias("first_proposal_id"))
 
 
 def device_catalog(proposals: DataFrame) -> DataFrame:
@@ -85,15 +139,16 @@ def device_catalog(proposals: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- revenue
 
 
-def revenue_matrix(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
+def revenue_matrix(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
     """Revenue per group for vendors ``a`` and ``b`` side by side, plus a TOTAL row.
 
-    A rollup computes the group rows and the total in one aggregation; the
-    total row sums the non-null cells, so it is 0 when a vendor has no rows.
+    Takes :func:`vendor_summary`.  A rollup gives the group rows and the total
+    in one aggregation; the total sums the non-null cells, so it is 0 when a
+    vendor has no rows at all.
     """
-    agg = proposals.rollup(G).agg(
-        _vendor_sum_or_null(_revenue(), a).alias("revenue_a"),
-        _vendor_sum_or_null(_revenue(), b).alias("revenue_b"),
+    agg = summary.rollup(G).agg(
+        _vendor_total("revenue_sum", a).alias("revenue_a"),
+        _vendor_total("revenue_sum", b).alias("revenue_b"),
         (F.grouping(G) == 1).alias("is_total"),
     )
     total = F.col("is_total")
@@ -105,17 +160,17 @@ def revenue_matrix(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -
     )
 
 
-def revenue_matrix_text(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
-    m = revenue_matrix(proposals, a, b)
+def revenue_matrix_text(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
+    m = revenue_matrix(summary, a, b)
     return m.select(
         G, "is_total", money_text("revenue_a").alias("revenue_a_text"), money_text("revenue_b").alias("revenue_b_text")
     )
 
 
-def revenue_by_group_company(proposals: DataFrame) -> DataFrame:
+def revenue_by_group_company(summary: DataFrame) -> DataFrame:
     """Revenue per (group, company) and, per company, a total across its groups."""
-    agg = proposals.rollup("company", G).agg(
-        sum_or_zero(_revenue()).alias("total_revenue"),
+    agg = summary.rollup("company", G).agg(
+        F.coalesce(F.sum("revenue_sum").cast("double"), F.lit(0.0)).alias("total_revenue"),
         F.grouping("company").alias("_gc"),
         F.grouping(G).alias("_gg"),
     )
@@ -130,23 +185,22 @@ def revenue_by_group_company(proposals: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- two-vendor comparison
 
 
-def _two_vendor_measures(proposals: DataFrame, a: str, b: str) -> DataFrame:
-    """One aggregation per group with every two-vendor measure the comparisons need."""
+def _two_vendor_measures(summary: DataFrame, a: str, b: str) -> DataFrame:
+    """One row per group with every two-vendor measure the comparisons need."""
     measures = []
     for tag, v in (("a", a), ("b", b)):
-        mine = _is(v)
         measures += [
-            exact_mean(F.when(mine, F.col("list_price"))).alias(f"avg_list_{tag}"),
-            exact_mean(F.when(mine, F.col("offer_price"))).alias(f"avg_offer_{tag}"),
-            _vendor_sum_or_null(F.col("units"), v).alias(f"total_units_{tag}"),
-            _vendor_sum_or_null(_revenue(), v).alias(f"total_cost_{tag}"),
+            _vendor_mean("list", v).alias(f"avg_list_{tag}"),
+            _vendor_mean("offer", v).alias(f"avg_offer_{tag}"),
+            _vendor_total("units_sum", v).alias(f"total_units_{tag}"),
+            _vendor_total("revenue_sum", v).alias(f"total_cost_{tag}"),
         ]
-    return proposals.groupBy(G).agg(*measures)
+    return summary.groupBy(G).agg(*measures)
 
 
-def cost_effectiveness(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
+def cost_effectiveness(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
     """Mean list price, units and total cost of two vendors per group, with verdicts."""
-    m = _two_vendor_measures(proposals, a, b)
+    m = _two_vendor_measures(summary, a, b)
     return m.select(
         G,
         F.col("avg_list_a").alias("avg_list_price_a"),
@@ -160,14 +214,14 @@ def cost_effectiveness(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_
     )
 
 
-def cost_effectiveness_text(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
+def cost_effectiveness_text(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
     money = ("avg_list_price_a", "avg_list_price_b", "total_cost_a", "total_cost_b")
-    return cost_effectiveness(proposals, a, b).withColumns({c: money_text(c) for c in money})
+    return cost_effectiveness(summary, a, b).withColumns({c: money_text(c) for c in money})
 
 
-def price_gap(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
+def price_gap(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
     """Both vendors' mean list and offer prices per group, and ``a`` minus ``b``."""
-    m = _two_vendor_measures(proposals, a, b)
+    m = _two_vendor_measures(summary, a, b)
     return m.select(
         G,
         "avg_list_a",
@@ -179,28 +233,28 @@ def price_gap(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> Dat
     )
 
 
-def price_gap_text(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
-    gap = price_gap(proposals, a, b)
+def price_gap_text(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
+    gap = price_gap(summary, a, b)
     return gap.withColumns({c: money_text(c) for c in gap.columns if c != G})
 
 
-def price_gap_preview(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B, n: int = 6) -> DataFrame:
+def price_gap_preview(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B, n: int = 6) -> DataFrame:
     """The first ``n`` groups of the price-gap table in code point order, NULL last."""
-    head = price_gap(proposals, a, b).orderBy(F.col(G).asc_nulls_last()).limit(n)
+    head = price_gap(summary, a, b).orderBy(F.col(G).asc_nulls_last()).limit(n)
     # The window below sees at most n rows: the limit above runs first.
     pos = F.row_number().over(Window.orderBy(F.col(G).asc_nulls_last())).cast("bigint")
     return head.select(pos.alias("position"), *head.columns)
 
 
-def better_offer(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
-    m = _two_vendor_measures(proposals, a, b)
+def better_offer(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
+    m = _two_vendor_measures(summary, a, b)
     return m.select(
         G, "avg_offer_a", "avg_offer_b", verdict(F.col("avg_offer_a"), F.col("avg_offer_b"), a, b).alias("better_price")
     )
 
 
-def better_offer_text(proposals: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
-    return better_offer(proposals, a, b).withColumns({c: money_text(c) for c in ("avg_offer_a", "avg_offer_b")})
+def better_offer_text(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
+    return better_offer(summary, a, b).withColumns({c: money_text(c) for c in ("avg_offer_a", "avg_offer_b")})
 
 
 # ---------------------------------------------------------------- scorecard and ranking
@@ -218,22 +272,27 @@ SCORE_MEASURES = (
 )
 
 
-def _share(column: str, value: str) -> Column:
-    c = F.col(column)
-    return F.avg(F.when(c.isNotNull(), (c == F.lit(value)).cast("double")))
+def vendor_scorecard(summary: DataFrame) -> DataFrame:
+    """Eight comparison measures per (group, company), from :func:`vendor_summary`.
 
+    Shares are the fraction of present flag values that match exactly; they
+    are NULL when every value is missing.
+    """
+    def share(column: str) -> Column:
+        n = F.col(f"{column}_n")
+        return F.when(n > 0, F.col(f"{column}_hits").cast("double") / n)
 
-def vendor_scorecard(proposals: DataFrame) -> DataFrame:
-    """Eight comparison measures per (group, company), in one aggregation."""
-    return proposals.groupBy(G, "company").agg(
-        exact_mean("list_price").alias("avg_list_price"),
-        exact_mean("offer_price").alias("avg_offer_price"),
-        sum_or_zero("units").alias("total_units"),
-        exact_mean("longevity_years").alias("avg_longevity"),
-        exact_mean("warranty_years").alias("avg_warranty"),
-        _share("mri", "Y").alias("mri_share"),
-        _share("remote_monitoring", "Y").alias("remote_share"),
-        _share("registration_status", "Registered").alias("registered_share"),
+    return summary.select(
+        G,
+        "company",
+        _mean(F.col("list_sum"), F.col("list_n")).alias("avg_list_price"),
+        _mean(F.col("offer_sum"), F.col("offer_n")).alias("avg_offer_price"),
+        F.coalesce(F.col("units_sum").cast("double"), F.lit(0.0)).alias("total_units"),
+        _mean(F.col("longevity_sum"), F.col("longevity_n")).alias("avg_longevity"),
+        _mean(F.col("warranty_sum"), F.col("warranty_n")).alias("avg_warranty"),
+        share("mri").alias("mri_share"),
+        share("remote_monitoring").alias("remote_share"),
+        share("registration_status").alias("registered_share"),
     )
 
 
@@ -303,10 +362,20 @@ def price_summary(tiers: DataFrame, exact: bool = True, accuracy: int = 10000) -
     """
     if not exact:
         return _price_summary_approx(tiers, accuracy)
+    return price_summary_from_points(_price_points(tiers, [G]))
+
+
+def price_summary_from_points(points: DataFrame) -> DataFrame:
+    """:func:`price_summary` from distinct (group[, tier], offer price) points.
+
+    Points keyed by tier as well are first merged per price.
+    """
+    if "tier" in points.columns:
+        points = points.groupBy(G, "offer_price").agg(
+            F.sum("n").alias("n"), F.sum("units_sum").alias("units_sum"), F.sum("units_missing").alias("units_missing")
+        )
     price, n = F.col("offer_price"), F.col("n")
-    pts = _price_points(tiers, [G]).withColumn(
-        "_median", F.percentile(price, F.lit(0.5), n).over(Window.partitionBy(G))
-    )
+    pts = points.withColumn("_median", F.percentile(price, F.lit(0.5), n).over(Window.partitionBy(G)))
     qs = F.percentile(price, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), n)
     at_or_below = F.col("offer_price") <= F.col("_median")
     agg = pts.groupBy(G).agg(
@@ -403,17 +472,18 @@ def tier_thresholds(tiers: DataFrame, exact: bool = True, accuracy: int = 10000)
     bounded sketch suits groups with very many distinct prices.
     """
     if exact:
-        agg = tier_statistics(tier_price_points(tiers))
-    else:
-        agg = tiers.groupBy(G, "tier").agg(
-            F.count(F.lit(1)).cast("bigint").alias("devices"),
-            sum_or_zero("units").alias("units"),
-            F.percentile_approx(F.col("offer_price"), F.lit(0.5), F.lit(accuracy)).alias("threshold"),
-        )
-    out = with_coverage(agg)
-    if not exact:
-        return out.select(G, "tier", "devices", "units", "threshold", "coverage")
-    return out.select(
+        return tier_thresholds_from_points(tier_price_points(tiers))
+    agg = tiers.groupBy(G, "tier").agg(
+        F.count(F.lit(1)).cast("bigint").alias("devices"),
+        sum_or_zero("units").alias("units"),
+        F.percentile_approx(F.col("offer_price"), F.lit(0.5), F.lit(accuracy)).alias("threshold"),
+    )
+    return with_coverage(agg).select(G, "tier", "devices", "units", "threshold", "coverage")
+
+
+def tier_thresholds_from_points(points: DataFrame) -> DataFrame:
+    """:func:`tier_thresholds` from :func:`tier_price_points`, with text columns."""
+    return with_coverage(tier_statistics(points)).select(
         G,
         "tier",
         "devices",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from outlay.plans import procurement as P
+from outlay.session import work_dir
 from outlay.sources.datasets import write_named_tables
 
 
@@ -15,19 +16,27 @@ def report_tables(
 
     Money is text in the two-vendor tables and in the shortlist; the threshold
     tables cover the focus ``group`` only, whose filter reaches the Parquet scan.
+
+    The six vendor tables derive from one vendor summary and the three focus
+    tables from one set of distinct price points.  Both are small and are
+    checkpointed to the shared checkpoint folder, so the proposals are scanned
+    once for each rather than once per table.
     """
+    work_dir(proposals.sparkSession)
+    summary = P.vendor_summary(proposals).checkpoint(eager=True)
     tiers = P.feature_tiers(proposals, group=group)
-    thresholds = P.tier_thresholds(tiers)
+    points = P.tier_price_points(tiers).checkpoint(eager=True)
+    thresholds = P.tier_thresholds_from_points(points)
     priority = P.negotiation_priority(proposals)
     return {
-        "product_groups": P.product_catalog(proposals),
-        "revenue_matrix": P.revenue_matrix(proposals, a, b),
-        "cost_effectiveness": P.cost_effectiveness_text(proposals, a, b),
-        "price_gap": P.price_gap_text(proposals, a, b),
-        "better_offer": P.better_offer_text(proposals, a, b),
-        "vendor_recommendation": P.vendor_recommendation(P.vendor_ranking(P.vendor_scorecard(proposals))),
+        "product_groups": P.product_catalog(summary),
+        "revenue_matrix": P.revenue_matrix(summary, a, b),
+        "cost_effectiveness": P.cost_effectiveness_text(summary, a, b),
+        "price_gap": P.price_gap_text(summary, a, b),
+        "better_offer": P.better_offer_text(summary, a, b),
+        "vendor_recommendation": P.vendor_recommendation(P.vendor_ranking(P.vendor_scorecard(summary))),
         "company_impact": P.company_impact(tiers, thresholds),
-        "price_summary": P.price_summary(tiers),
+        "price_summary": P.price_summary_from_points(points),
         "tier_thresholds": thresholds,
         "negotiation_shortlist": P.negotiation_shortlist_text(priority, keep_all=True),
     }

@@ -41,7 +41,7 @@ def as_dict(df, key):
 
 
 def test_revenue_matrix_null_rules(proposals):
-    m = {(r.product_group, r.is_total): r for r in P.revenue_matrix(proposals).collect()}
+    m = {(r.product_group, r.is_total): r for r in P.revenue_matrix(P.vendor_summary(proposals)).collect()}
     assert m[("G1", False)].revenue_a == 1000.0  # row 2 has no units: adds nothing
     assert m[("G1", False)].revenue_b == 750.0
     assert m[("G2", False)].revenue_a is None  # no row of a
@@ -53,16 +53,16 @@ def test_revenue_matrix_null_rules(proposals):
 
 
 def test_verdicts_and_absent_vendor(proposals):
-    ce = as_dict(P.cost_effectiveness(proposals), "product_group")
+    ce = as_dict(P.cost_effectiveness(P.vendor_summary(proposals)), "product_group")
     assert ce["G1"]["cheaper_by_price"] == P.VENDOR_B  # 150 vs 150: tie goes to b
     assert ce["G2"]["cheaper_by_price"] is None  # a absent
     assert ce["G1"]["total_units_a"] == 10.0
-    bo = as_dict(P.better_offer(proposals), "product_group")
+    bo = as_dict(P.better_offer(P.vendor_summary(proposals)), "product_group")
     assert bo["G1"]["better_price"] == P.VENDOR_B  # 170 vs 140
 
 
 def test_scorecard_shares_are_exact_matches(proposals):
-    sc = {(r.product_group, r.company): r for r in P.vendor_scorecard(proposals).collect()}
+    sc = {(r.product_group, r.company): r for r in P.vendor_scorecard(P.vendor_summary(proposals)).collect()}
     g1a = sc[("G1", P.VENDOR_A)]
     assert g1a.mri_share == 0.5  # 'y' is not 'Y'
     assert g1a.registered_share == 1.0
