@@ -245,5 +245,9 @@ def vendor_price_spread(spark, root):
     return P.vendor_price_spread(_p(spark, root))
 
 
+def offer_round_history(spark, root):
+    return P.offer_round_history(_p(spark, root))
+
+
 def ledger_monthly_totals(spark, root):
     return L.monthly_totals(_ledger(spark, root))

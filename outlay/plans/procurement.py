@@ -722,3 +722,55 @@ def vendor_price_spread(proposals: DataFrame) -> DataFrame:
             F.when(F.col("best_avg_offer_price") != 0, F.col("best_avg_offer_price")),
         ).alias("spread_share"),
     )
+
+
+# ---------------------------------------------------------------- resubmission rounds
+
+# The round number in a workbook path such as ``inbox/<vendor>/round_3.xlsx``.
+ROUND_PATTERN = r"round_([0-9]+)"
+
+
+def offer_round_history(proposals: DataFrame) -> DataFrame:
+    """Per (group, company, resubmission round): offers and how the mean offer moved.
+
+    The round is the number after ``round_`` in ``source_file``; files without
+    one form a round of their own (NULL), which is listed but has no previous
+    round.  ``change`` is the round's mean offer minus the mean of the
+    company's previous round in the same group, ``change_share`` that change as
+    a fraction of the previous mean; a negative change is a concession.
+
+    The rounds are aggregated map-side first; the window that links each
+    round to the previous one then sees only a few rows per (group, company).
+    """
+    number = F.regexp_extract(F.col("source_file"), ROUND_PATTERN, 1)
+    rnd = F.when(number != "", number.cast("bigint"))
+    price = F.col("offer_price")
+    rounds = proposals.withColumn("round", rnd).groupBy(G, "company", "round").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count(price).cast("bigint").alias("offers"),
+        exact_mean(price).alias("avg_offer_price"),
+        F.min(price).alias("min_offer_price"),
+        F.max(price).alias("max_offer_price"),
+    )
+    w = Window.partitionBy(G, "company").orderBy(F.col("round").asc_nulls_last())
+    numbered = F.col("round").isNotNull()
+    prev_round = F.when(numbered, F.lag("round").over(w))
+    prev_avg = F.when(numbered, F.lag("avg_offer_price").over(w))
+    hist = rounds.withColumns({"previous_round": prev_round, "previous_avg_offer_price": prev_avg})
+    change = F.col("avg_offer_price") - F.col("previous_avg_offer_price")
+    return hist.select(
+        G,
+        "company",
+        "round",
+        "rows",
+        "offers",
+        "avg_offer_price",
+        "min_offer_price",
+        "max_offer_price",
+        "previous_round",
+        "previous_avg_offer_price",
+        change.alias("change"),
+        F.try_divide(change, F.when(F.col("previous_avg_offer_price") != 0, F.col("previous_avg_offer_price"))).alias(
+            "change_share"
+        ),
+    )

@@ -166,3 +166,41 @@ def test_money_text(spark, value, expected):
 def test_percent_text(spark):
     rows = spark.createDataFrame([(0.35349,), (1.0,), (None,)], "x double").select(percent_text("x")).collect()
     assert [r[0] for r in rows] == ["35.3%", "100.0%", None]
+
+
+def test_offer_round_history(spark):
+    # Made-up resubmissions: rounds out of order, a file without a round number,
+    # a round with no priced offer and a round whose mean offer is zero.
+    def row(pid, path, group, company, op):
+        return (pid, TS, path, pid, group, company, f"dev{pid}", f"C{pid}", None, op, None, None, None, None, None, None)
+
+    rows = [
+        row(1, "inbox/v/round_2.xlsx", "G1", "V", 80.0),
+        row(2, "inbox/v/round_1.xlsx", "G1", "V", 100.0),
+        row(3, "inbox/v/round_1.xlsx", "G1", "V", 120.0),
+        row(4, "inbox/v/round_10.xlsx", "G1", "V", 90.0),
+        row(5, "inbox/v/late.xlsx", "G1", "V", 70.0),
+        row(6, "inbox/v/round_1.xlsx", "G2", "V", None),
+        row(7, "inbox/v/round_2.xlsx", "G2", "V", 50.0),
+        row(8, "inbox/w/round_1.xlsx", "G1", "W", 0.0),
+        row(9, "inbox/w/round_2.xlsx", "G1", "W", 5.0),
+        row(10, "inbox/w/round_2.xlsx", None, "W", 5.0),
+    ]
+    df = spark.createDataFrame(rows, COLS)
+    got = {(r.product_group, r.company, r["round"]): r for r in P.offer_round_history(df).collect()}
+    assert len(got) == 9
+    first = got[("G1", "V", 1)]
+    assert (first.rows, first.offers, first.avg_offer_price, first.previous_round) == (2, 2, 110.0, None)
+    second = got[("G1", "V", 2)]
+    assert (second.previous_round, second.previous_avg_offer_price, second.change) == (1, 110.0, -30.0)
+    assert second.change_share == pytest.approx(-30.0 / 110.0)
+    tenth = got[("G1", "V", 10)]  # numeric, not text, order of rounds
+    assert (tenth.previous_round, tenth.change) == (2, 10.0)
+    unnumbered = got[("G1", "V", None)]
+    assert (unnumbered.offers, unnumbered.previous_round, unnumbered.change) == (1, None, None)
+    unpriced = got[("G2", "V", 1)]
+    assert (unpriced.rows, unpriced.offers, unpriced.avg_offer_price) == (1, 0, None)
+    assert got[("G2", "V", 2)].previous_round == 1 and got[("G2", "V", 2)].change is None
+    from_zero = got[("G1", "W", 2)]
+    assert (from_zero.change, from_zero.change_share) == (5.0, None)
+    assert got[(None, "W", 2)].previous_round is None
