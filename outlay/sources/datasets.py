@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -50,23 +51,35 @@ def seed_if_absent(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_named_tables(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
+def write_named_tables(tables: Mapping[str, DataFrame], root: str, parallel: int = 4) -> DataFrame:
     """Write each table to ``<root>/<name>``, replacing earlier output.
 
+    The tables are independent, so up to ``parallel`` writes are submitted as
+    concurrent Spark jobs from separate threads; small result tables then
+    share the executors instead of queueing one after another.  A failed write
+    is raised once the others have finished.
+
     Returns one row per table with the row count read back from storage; the
     counts are computed on the executors and unioned lazily.
     """
-    spark = None
-    counts = []
-    for name, df in tables.items():
-        spark = df.sparkSession
+    items = list(tables.items())
+    if not items:
+        raise ValueError("no tables to write")
+    spark = items[0][1].sparkSession
+
+    def write(item: tuple[str, DataFrame]) -> None:
+        name, df = item
         df.write.mode("overwrite").parquet(f"{root}/{name}")
-    for name in tables:
-        counts.append(
-            spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-                F.lit(name).alias("table_name"), "rows"
-            )
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(items)))) as pool:
+        for done in [pool.submit(write, item) for item in items]:
+            done.result()
+    counts = [
+        spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows"
         )
+        for name, _ in items
+    ]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
