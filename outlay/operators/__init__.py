@@ -4,6 +4,7 @@ from outlay.operators.tables import (
     clean_name,
     clean_names,
     equal_width_histogram,
+    map_columns,
     rank_nulls_last,
     title_names,
     top_n_per_group,
@@ -13,6 +14,7 @@ __all__ = [
     "clean_name",
     "clean_names",
     "equal_width_histogram",
+    "map_columns",
     "rank_nulls_last",
     "title_names",
     "top_n_per_group",

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
 def rank_nulls_last(
@@ -87,6 +88,33 @@ def equal_width_histogram(points: DataFrame, group: Sequence[str], value: str, c
     )
 
 
+def map_columns(
+    df: DataFrame,
+    fn: Callable[[Column], Column],
+    *,
+    columns: Sequence[str] | None = None,
+    exclude: Sequence[str] = (),
+    prefix: str | None = None,
+    types: tuple[type[DataType], ...] | None = None,
+) -> DataFrame:
+    """Replace each chosen column ``c`` by ``fn(col(c))`` in one projection.
+
+    Columns are chosen on ``df.schema``: ``columns`` (default: all), minus
+    ``exclude``, narrowed to names starting with ``prefix`` and to data types
+    that are instances of ``types``.  Column order and names are kept.
+    """
+    chosen = set(columns) if columns is not None else None
+    picked = {
+        f.name: fn(F.col(f.name))
+        for f in df.schema.fields
+        if (chosen is None or f.name in chosen)
+        and f.name not in exclude
+        and (prefix is None or f.name.startswith(prefix))
+        and (types is None or isinstance(f.dataType, types))
+    }
+    return df.withColumns(picked) if picked else df
+
+
 def _ascii_fold(text: str) -> str:
     return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
 

@@ -26,7 +26,7 @@ from outlay.functions.expressions import (
     sum_or_zero,
     verdict,
 )
-from outlay.operators.tables import equal_width_histogram, rank_nulls_last, top_n_per_group
+from outlay.operators.tables import equal_width_histogram, map_columns, rank_nulls_last, top_n_per_group
 from outlay.session import work_dir
 
 VENDOR_A = "Halvorsen Cardio"
@@ -216,7 +216,7 @@ def cost_effectiveness(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B)
 
 def cost_effectiveness_text(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
     money = ("avg_list_price_a", "avg_list_price_b", "total_cost_a", "total_cost_b")
-    return cost_effectiveness(summary, a, b).withColumns({c: money_text(c) for c in money})
+    return map_columns(cost_effectiveness(summary, a, b), money_text, columns=money)
 
 
 def price_gap(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
@@ -234,8 +234,7 @@ def price_gap(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataF
 
 
 def price_gap_text(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
-    gap = price_gap(summary, a, b)
-    return gap.withColumns({c: money_text(c) for c in gap.columns if c != G})
+    return map_columns(price_gap(summary, a, b), money_text, exclude=[G])
 
 
 def price_gap_preview(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B, n: int = 6) -> DataFrame:
@@ -254,7 +253,7 @@ def better_offer(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> Da
 
 
 def better_offer_text(summary: DataFrame, a: str = VENDOR_A, b: str = VENDOR_B) -> DataFrame:
-    return better_offer(summary, a, b).withColumns({c: money_text(c) for c in ("avg_offer_a", "avg_offer_b")})
+    return map_columns(better_offer(summary, a, b), money_text, prefix="avg_offer_")
 
 
 # ---------------------------------------------------------------- scorecard and ranking
