@@ -26,7 +26,14 @@ from outlay.functions.expressions import (
     sum_or_zero,
     verdict,
 )
-from outlay.operators.tables import equal_width_histogram, map_columns, rank_nulls_last, top_n_per_group
+from outlay.operators.tables import (
+    equal_width_histogram,
+    exact_quantiles,
+    map_columns,
+    null_safe_join,
+    rank_nulls_last,
+    top_n_per_group,
+)
 from outlay.session import work_dir
 
 VENDOR_A = "Halvorsen Cardio"
@@ -42,17 +49,8 @@ G = "product_group"
 
 
 def lookup(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``right``'s other columns onto ``left`` by null-safe equality of ``keys``.
-
-    Missing keys match each other, as groups do.  The right side's keys are
-    renamed first, so both sides may derive from the same table.
-    """
-    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+    """Join ``right``'s other columns onto ``left`` by null-safe equality of ``keys``."""
+    return null_safe_join(left, right, keys, how)
 
 
 def _revenue() -> Column:
@@ -361,25 +359,27 @@ def price_summary(tiers: DataFrame, exact: bool = True, accuracy: int = 10000) -
     """
     if not exact:
         return _price_summary_approx(tiers, accuracy)
-    return price_summary_from_points(_price_points(tiers, [G]))
+    work_dir(tiers.sparkSession)
+    return price_summary_from_points(_price_points(tiers, [G]).checkpoint(eager=True))
 
 
 def price_summary_from_points(points: DataFrame) -> DataFrame:
     """:func:`price_summary` from distinct (group[, tier], offer price) points.
 
-    Points keyed by tier as well are first merged per price.
+    Points keyed by tier as well are first merged per price.  ``points`` is
+    read several times and should be materialized.
     """
     if "tier" in points.columns:
         points = points.groupBy(G, "offer_price").agg(
             F.sum("n").alias("n"), F.sum("units_sum").alias("units_sum"), F.sum("units_missing").alias("units_missing")
         )
     price, n = F.col("offer_price"), F.col("n")
-    pts = points.withColumn("_median", F.percentile(price, F.lit(0.5), n).over(Window.partitionBy(G)))
-    qs = F.percentile(price, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), n)
+    quartiles = exact_quantiles(points, [G], "offer_price", "n", [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q")
+    pts = lookup(points, quartiles, [G]).withColumn("_median", F.col("_q")[1])
     at_or_below = F.col("offer_price") <= F.col("_median")
     agg = pts.groupBy(G).agg(
         F.min(price).alias("min_price"),
-        qs.alias("_q"),
+        F.first("_q").alias("_q"),
         (F.sum(price.cast("decimal(38,6)") * n) / F.sum(n)).cast("double").alias("mean_price"),
         F.max(price).alias("max_price"),
         F.sum(price.cast("decimal(38,6)") * F.col("units_sum")).alias("_pu"),
@@ -438,12 +438,18 @@ def tier_price_points(tiers: DataFrame) -> DataFrame:
 
     This is the one pass over the offers that every threshold analysis shares.
     The aggregation runs map-side first, so a hot group or vendor sends one
-    row per distinct price and task through the shuffle; the median window then
-    holds only a group-tier's distinct prices, never its offers.
+    row per distinct price and task through the shuffle.  The points are
+    checkpointed to the shared checkpoint folder, since the median reads them
+    once per selection pass; it comes from :func:`exact_quantiles`, which
+    never gathers a group-tier's prices in one task, and is joined back as
+    the ``threshold`` column.
     """
-    pts = _price_points(tiers, [G, "tier"])
-    median = F.percentile(F.col("offer_price"), F.lit(0.5), F.col("n")).over(Window.partitionBy(G, "tier"))
-    return pts.withColumn("threshold", median)
+    work_dir(tiers.sparkSession)
+    pts = _price_points(tiers, [G, "tier"]).checkpoint(eager=True)
+    median = exact_quantiles(pts, [G, "tier"], "offer_price", "n", [0.5]).select(
+        G, "tier", F.col("quantiles")[0].alias("threshold")
+    )
+    return lookup(pts, median, [G, "tier"])
 
 
 def tier_statistics(points: DataFrame) -> DataFrame:

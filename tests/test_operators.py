@@ -1,5 +1,6 @@
 """Column mapping by list, exclusion, prefix and type."""
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -19,3 +20,30 @@ def test_map_columns_selectors(spark):
     assert map_columns(df, neg, columns=["n"]).columns == df.columns
     # Nothing chosen leaves the table unchanged.
     assert map_columns(df, neg, prefix="zzz") is df
+
+
+def test_exact_quantiles_equal_percentile(spark):
+    import random
+
+    from outlay.operators.tables import exact_quantiles
+
+    # Made-up weighted values: a NULL group, a one-value group, a constant
+    # group, negative values, repeated values and a hot group.
+    rnd = random.Random(7)
+    rows = [(None, 5.0, 2), ("one", 3.25, 1), ("flat", 2.0, 3), ("flat", 2.0, 4)]
+    rows += [("neg", rnd.choice([-1e6, -3.5, -3.5, 0.0, 2.25, 1e9]), rnd.randint(1, 3)) for _ in range(40)]
+    rows += [("hot", round(rnd.uniform(0, 5000), 2), rnd.randint(1, 5)) for _ in range(3000)]
+    rows += [("hot", None, 9), ("hot", 1.0, 0)]
+    # Small groups where neighbouring fractions want the same ranks.
+    rows += [("tiny", 90.0, 1), ("tiny", 140.0, 2), ("tiny", 250.0, 1), ("pair", 1.0, 1), ("pair", 2.0, 1)]
+    df = spark.createDataFrame(rows, "g string, v double, w bigint")
+    fractions = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    usable = df.where(F.col("v").isNotNull() & (F.col("w") > 0))
+    expected = {
+        r.g: r.q for r in usable.groupBy("g").agg(F.percentile("v", F.array(*map(F.lit, fractions)), F.col("w")).alias("q")).collect()
+    }
+    for passes, buckets in ((1, 2), (2, 3), (2, 1 << 16), (3, 5)):
+        got = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", "w", fractions, passes, buckets).collect()}
+        assert got.keys() == expected.keys()
+        for g, q in expected.items():
+            assert got[g] == pytest.approx(q, rel=1e-12, abs=1e-9), (passes, buckets, g)

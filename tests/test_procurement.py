@@ -122,7 +122,7 @@ def test_histogram_constant_group_and_counts(spark, proposals):
     hist = P.price_distribution(tiers).collect()
     g2 = [h for h in hist if h.product_group == "G2"]
     assert len(g2) == 1 and g2[0].bin == 0 and g2[0].bin_lo == g2[0].bin_hi == 10.0 and g2[0].rows == 1
-    g1 = [h for h in hist if h.product_group == "G1"]
+    g1 = sorted((h for h in hist if h.product_group == "G1"), key=lambda h: h.bin)
     assert len(g1) == 15 and sum(h.rows for h in g1) == 4
     assert g1[0].rows == 1 and g1[-1].rows == 1  # min in bin 0, max in bin 14
 
