@@ -204,3 +204,59 @@ def test_offer_round_history(spark):
     from_zero = got[("G1", "W", 2)]
     assert (from_zero.change, from_zero.change_share) == (5.0, None)
     assert got[(None, "W", 2)].previous_round is None
+
+
+def _rank_window_holds(values, fraction, got, accuracy=10000):
+    """``got`` is a listed value whose rank is within the sketch's error of the wanted position."""
+    ordered = sorted(values)
+    n = len(ordered)
+    slack = 1 + n / accuracy
+    target = fraction * (n - 1)
+    return any(v == got and abs(k - target) <= slack for k, v in enumerate(ordered))
+
+
+def test_approx_summary_and_thresholds_against_exact(spark, data_root):
+    import os
+
+    from outlay import jobs
+
+    root = os.path.join(data_root, "odd")
+    tiers = jobs.feature_tiers(spark, root)
+    prices = {}
+    for r in tiers.select("product_group", "tier", "offer_price").collect():
+        prices.setdefault((r.product_group, None), []).append(r.offer_price)
+        prices.setdefault((r.product_group, r.tier), []).append(r.offer_price)
+
+    exact = as_dict(jobs.price_summary(spark, root), "product_group")
+    approx = as_dict(jobs.price_summary_approx(spark, root), "product_group")
+    assert exact.keys() == approx.keys()
+    for g, a in approx.items():
+        for c in ("min_price", "max_price", "mean_price", "weighted_mean"):
+            assert a[c] == exact[g][c]
+        for c, f in (("q1_price", 0.25), ("median_price", 0.5), ("q3_price", 0.75)):
+            rounded = {round(v, 2) for v in prices[(g, None)]}
+            assert a[c] in rounded and _rank_window_holds([round(v, 2) for v in prices[(g, None)]], f, a[c])
+
+    key = ("product_group", "tier")
+    exact_t = {tuple(r[k] for k in key): r for r in jobs.tier_thresholds(spark, root).collect()}
+    approx_t = {tuple(r[k] for k in key): r for r in jobs.tier_thresholds_approx(spark, root).collect()}
+    assert exact_t.keys() == approx_t.keys()
+    for k, a in approx_t.items():
+        assert (a.devices, a.units, a.coverage) == (exact_t[k].devices, exact_t[k].units, exact_t[k].coverage)
+        assert _rank_window_holds(prices[k], 0.5, a.threshold)
+
+
+def test_report_titles_keep_rows(spark, data_root):
+    import os
+
+    from compare import mismatch
+
+    from outlay import jobs
+    from outlay.operators.tables import title_name
+
+    root = os.path.join(data_root, "sf0.001")
+    plain = jobs.company_impact(spark, root)
+    titled = jobs.report_column_titles(spark, root)
+    assert titled.columns == [title_name(c) for c in plain.columns]
+    assert "Avg Price Text" in titled.columns and "Product Group" in titled.columns
+    assert mismatch([tuple(r) for r in titled.collect()], [tuple(r) for r in plain.collect()], rel=0.0) is None

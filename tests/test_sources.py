@@ -62,3 +62,26 @@ def test_csv_round_trip(spark, tmp_path):
 def test_titles():
     assert title_name("price_status_of_the_company") == "Price Status of the Company"
     assert title_name("avg_price") == "Avg Price"
+
+
+def test_inferred_scan_agrees_with_typed_scan(spark, data_root):
+    import os
+
+    from outlay import jobs
+
+    root = os.path.join(data_root, "odd")
+    inferred = jobs.ledger_csv_inferred_scan(spark, root)
+    typed = {(r.file_path, r.line_number): r for r in jobs.ledger_csv_typed_scan(spark, root).collect()}
+    rows = inferred.collect()
+    assert len(rows) == len(typed)
+    types = dict(inferred.dtypes)
+    for c in ledger_csv.AMOUNTS:
+        cells = [(r[c], typed[(r.file_path, r.line_number)][c]) for r in rows]
+        if types[c] in ("bigint", "double"):
+            assert all((a is None and b is None) or float(a) == b for a, b in cells), c
+        else:
+            assert types[c] == "string"
+            # Some present cell is not a plain number, or no cell is present.
+            assert any(a is not None and b is None for a, b in cells) or all(a is None for a, _ in cells), c
+    for r in rows:
+        assert r.date == typed[(r.file_path, r.line_number)].date
