@@ -108,6 +108,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 # Buckets per group in each selection pass of :func:`exact_quantiles`.
 SELECT_BUCKETS = 1 << 16
 
+# Largest number of (value, weight) rows of one group whose quantiles
+# :func:`exact_quantiles` computes inside one task; about 100 MB of map.
+IN_TASK_VALUES = 1_000_000
+
 
 def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
     """Equal-width bucket of ``v`` within [lo, hi]; never decreases as ``v`` grows."""
@@ -143,6 +147,7 @@ def exact_quantiles(
     fractions: Sequence[float],
     passes: int = 2,
     buckets: int = SELECT_BUCKETS,
+    in_task_values: int = IN_TASK_VALUES,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, each row counting ``weight`` times.
 
@@ -151,7 +156,10 @@ def exact_quantiles(
     order statistics around position ``fraction * (n - 1)``, as Spark's
     ``percentile`` does; missing values and non-positive weights are skipped.
 
-    No task holds a whole group.  Each pass counts weight per equal-width
+    The method is chosen by size.  One small aggregate finds the largest
+    group; when no group has more than ``in_task_values`` rows, Spark's
+    ``percentile`` aggregates each group map-side and finishes it in one task.
+    Otherwise no task holds a whole group: each pass counts weight per equal-width
     value bucket (aggregated map-side, at most ``buckets`` rows per group),
     a running sum over the bucket counts picks the bucket holding each wanted
     rank, and the next pass splits that bucket's actual value range again.
@@ -165,6 +173,11 @@ def exact_quantiles(
     pts = points.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(
         *g, F.col(value).cast("double").alias("_v"), F.col(weight).cast("bigint").alias("_w")
     )
+    largest = pts.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    if largest <= in_task_values:
+        qs = F.percentile(F.col("_v"), F.array(*[F.lit(float(f)) for f in fractions]), F.col("_w"))
+        return pts.groupBy(*g).agg(qs.alias("quantiles"))
+
     stats = pts.groupBy(*g).agg(F.sum("_w").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     pos = F.col("_f") * (F.col("_n") - 1).cast("double")
     wanted = stats.select(

@@ -42,8 +42,10 @@ def test_exact_quantiles_equal_percentile(spark):
     expected = {
         r.g: r.q for r in usable.groupBy("g").agg(F.percentile("v", F.array(*map(F.lit, fractions)), F.col("w")).alias("q")).collect()
     }
-    for passes, buckets in ((1, 2), (2, 3), (2, 1 << 16), (3, 5)):
-        got = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", "w", fractions, passes, buckets).collect()}
+    # in_task_values=0 forces the bucketed selection; the default takes percentile.
+    for passes, buckets, limit in ((1, 2, 0), (2, 3, 0), (2, 1 << 16, 0), (3, 5, 0), (2, 1 << 16, 10**6)):
+        out = exact_quantiles(df, ["g"], "v", "w", fractions, passes, buckets, in_task_values=limit)
+        got = {r.g: r.quantiles for r in out.collect()}
         assert got.keys() == expected.keys()
         for g, q in expected.items():
-            assert got[g] == pytest.approx(q, rel=1e-12, abs=1e-9), (passes, buckets, g)
+            assert got[g] == pytest.approx(q, rel=1e-12, abs=1e-9), (passes, buckets, limit, g)
