@@ -149,17 +149,29 @@ def infer_ledger_lines(lines: DataFrame) -> DataFrame:
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every CSV file under ``path`` as (file_path, line_number, line).
 
-    Each file is read whole by one task, which suits export files of a few
-    thousand lines; its lines are then exploded with their 1-based numbers
-    without any shuffle.
+    Files are read as splittable text, so one large file is spread over many
+    tasks.  A line's number is its position inside its file split (rows keep
+    file order within a task) plus the number of lines in the file's earlier
+    splits, taken from a small table with one row per split.  The files are
+    scanned twice, once for that table and once for the lines; nothing is
+    shuffled but the per-split table.
     """
-    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(path, wholetext=True)
-    files = files.select(F.col("_metadata.file_path").alias("file_path"), F.split(F.col("value"), "\n").alias("_l"))
-    # A final newline leaves an empty last element, which is not a line.
-    trailing = F.element_at(F.col("_l"), -1) == F.lit("")
-    lines = F.when(trailing, F.slice(F.col("_l"), 1, F.size(F.col("_l")) - 1)).otherwise(F.col("_l"))
-    exploded = files.select("file_path", F.posexplode(lines).alias("pos", "line"))
-    return exploded.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line")
+    raw = (
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line"),
+        )
+    )
+    splits = raw.groupBy("file_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    number = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return raw.join(offsets, ["file_path", "_split"]).select("file_path", number.cast("bigint").alias("line_number"), "line")
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:

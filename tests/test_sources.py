@@ -85,3 +85,31 @@ def test_inferred_scan_agrees_with_typed_scan(spark, data_root):
             assert any(a is not None and b is None for a, b in cells) or all(a is None for a, _ in cells), c
     for r in rows:
         assert r.date == typed[(r.file_path, r.line_number)].date
+
+
+def test_file_lines_numbered_across_splits(spark, tmp_path):
+    # Made-up export files: one long file, one with CRLF endings and blank lines.
+    folder = tmp_path / "exports"
+    (folder / "nested").mkdir(parents=True)
+    files = {
+        folder / "long.csv": "date,Income\n" + "".join(f"2025-01-{i % 28 + 1:02d},{i}\n" for i in range(700)),
+        folder / "nested" / "crlf.csv": 'Income,date\r\n1,2025-02-01\r\n\r\n"2,5",2025-02-02\r\nlast-without-newline',
+        folder / "empty.csv": "",
+    }
+    for f, text in files.items():
+        f.write_bytes(text.encode())
+    expected = set()
+    for f, text in files.items():
+        parts = text.replace("\r\n", "\n").split("\n")
+        if parts and parts[-1] == "":
+            parts = parts[:-1]
+        expected |= {(f.name, i + 1, line) for i, line in enumerate(parts)}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        rows = ledger_csv.file_lines(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {(r.file_path.rsplit("/", 1)[-1], r.line_number, r.line) for r in rows}
+    assert len(rows) == len(got) == len(expected)
+    assert got == expected
