@@ -685,21 +685,21 @@ def negotiation_shortlist_text(priority: DataFrame, n: int = SHORTLIST_SIZE, kee
     """The shortlist with offer prices as money text.
 
     Whether cents show is decided on every eligible row: some price must have
-    cents and none may exceed 100,000 in magnitude.  That decision is a
-    one-row aggregate, so the cross join below is against exactly one row.
-    ``keep_all`` keeps every shortlist column, with ``offer_price`` as text.
+    cents and none may exceed 100,000 in magnitude.  That decision is one
+    distributed aggregate whose single boolean is fetched before the text
+    column is built.  ``keep_all`` keeps every shortlist column, with
+    ``offer_price`` as text.
     """
     price = F.col("offer_price")
-    decide = priority.agg(
+    cents = priority.agg(
         (F.coalesce(F.max((price != F.floor(price)).cast("int")), F.lit(0)) == 1)
         & (F.coalesce(F.max(F.abs(price)), F.lit(0.0)) <= 100000.0)
-    ).toDF("_cents")
+    ).first()[0]
     short = negotiation_shortlist(priority, n)
-    text = F.when(F.col("_cents"), money_text(price, places=2)).otherwise(money_text(price, places=0))
-    joined = short.crossJoin(F.broadcast(decide))
+    text = money_text(price, places=2 if cents else 0)
     if keep_all:
-        return joined.withColumn("offer_price", text).drop("_cents")
-    return joined.select("company", "position", "proposal_id", "device_name", text.alias("offer_text"), "score")
+        return short.withColumn("offer_price", text)
+    return short.select("company", "position", "proposal_id", "device_name", text.alias("offer_text"), "score")
 
 
 def vendor_price_spread(proposals: DataFrame) -> DataFrame:
