@@ -147,7 +147,7 @@ def exact_quantiles(
     fractions: Sequence[float],
     passes: int = 2,
     buckets: int = SELECT_BUCKETS,
-    in_task_values: int = IN_TASK_VALUES,
+    in_task_values: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, each row counting ``weight`` times.
 
@@ -157,7 +157,8 @@ def exact_quantiles(
     ``percentile`` does; missing values and non-positive weights are skipped.
 
     The method is chosen by size.  One small aggregate finds the largest
-    group; when no group has more than ``in_task_values`` rows, Spark's
+    group; when no group has more than ``in_task_values`` rows (default
+    :data:`IN_TASK_VALUES`), Spark's
     ``percentile`` aggregates each group map-side and finishes it in one task.
     Otherwise no task holds a whole group: each pass counts weight per equal-width
     value bucket (aggregated map-side, at most ``buckets`` rows per group),
@@ -173,8 +174,9 @@ def exact_quantiles(
     pts = points.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(
         *g, F.col(value).cast("double").alias("_v"), F.col(weight).cast("bigint").alias("_w")
     )
+    limit = IN_TASK_VALUES if in_task_values is None else in_task_values
     largest = pts.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-    if largest <= in_task_values:
+    if largest <= limit:
         qs = F.percentile(F.col("_v"), F.array(*[F.lit(float(f)) for f in fractions]), F.col("_w"))
         return pts.groupBy(*g).agg(qs.alias("quantiles"))
 

@@ -18,3 +18,26 @@ def test_matches_statement(spark, data_root, scale, name):
     got = getattr(jobs, name)(spark, root).collect()
     expected = duck(root).execute(result_sql.statement(name)).fetchall()
     assert mismatch(got, expected) is None
+
+
+MEDIAN_BASED = [
+    "price_summary",
+    "tier_thresholds",
+    "device_threshold_status",
+    "savings_projection",
+    "price_distribution",
+    "company_impact",
+    "threshold_insights",
+]
+
+
+@pytest.mark.parametrize("name", MEDIAN_BASED)
+def test_bucketed_selection_matches_statement(spark, data_root, monkeypatch, name):
+    from outlay.operators import tables
+
+    # Force the path taken for groups too large for one task.
+    monkeypatch.setattr(tables, "IN_TASK_VALUES", 0)
+    root = os.path.join(data_root, "odd")
+    got = getattr(jobs, name)(spark, root).collect()
+    expected = duck(root).execute(result_sql.statement(name)).fetchall()
+    assert mismatch(got, expected) is None
