@@ -441,15 +441,16 @@ def tier_price_points(tiers: DataFrame) -> DataFrame:
     row per distinct price and task through the shuffle.  The points are
     checkpointed to the shared checkpoint folder, since the median reads them
     once per selection pass; it comes from :func:`exact_quantiles`, which
-    never gathers a group-tier's prices in one task, and is joined back as
-    the ``threshold`` column.
+    never gathers a group-tier's prices in one task, is checkpointed too (one
+    row per group-tier) and is joined back as the ``threshold`` column.
     """
     work_dir(tiers.sparkSession)
     pts = _price_points(tiers, [G, "tier"]).checkpoint(eager=True)
     median = exact_quantiles(pts, [G, "tier"], "offer_price", "n", [0.5]).select(
         G, "tier", F.col("quantiles")[0].alias("threshold")
     )
-    return lookup(pts, median, [G, "tier"])
+    # One row per group-tier: materialized so every consumer reuses it.
+    return lookup(pts, median.checkpoint(eager=True), [G, "tier"])
 
 
 def tier_statistics(points: DataFrame) -> DataFrame:
@@ -549,13 +550,11 @@ def savings_projection(statistics: DataFrame) -> DataFrame:
 def price_distribution(tiers: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width offer-price histogram per group with the tier thresholds alongside.
 
-    Histogram and thresholds both derive from the distinct price points.  That
-    table is small (one row per distinct group, tier and price), so it is
-    checkpointed once to the shared checkpoint folder and the offers are
-    scanned a single time.
+    Histogram and thresholds both derive from the distinct price points,
+    which :func:`tier_price_points` checkpoints, so the offers are scanned a
+    single time.
     """
-    work_dir(tiers.sparkSession)
-    points = tier_price_points(tiers).checkpoint(eager=True)
+    points = tier_price_points(tiers)
     hist = equal_width_histogram(points, [G], "offer_price", "n", bins)
     return lookup(hist, thresholds_by_tier(tier_statistics(points)), [G]).select(
         G, "bin", "bin_lo", "bin_hi", "rows", "threshold_basic", "threshold_mid_tier", "threshold_premium"

@@ -18,14 +18,14 @@ def report_tables(
     tables cover the focus ``group`` only, whose filter reaches the Parquet scan.
 
     The six vendor tables derive from one vendor summary and the three focus
-    tables from one set of distinct price points.  Both are small and are
-    checkpointed to the shared checkpoint folder, so the proposals are scanned
-    once for each rather than once per table.
+    tables from one set of distinct price points.  Both are checkpointed to
+    the shared checkpoint folder (the points by :func:`tier_price_points`), so
+    the proposals are scanned once for each rather than once per table.
     """
     work_dir(proposals.sparkSession)
     summary = P.vendor_summary(proposals).checkpoint(eager=True)
     tiers = P.feature_tiers(proposals, group=group)
-    points = P.tier_price_points(tiers).checkpoint(eager=True)
+    points = P.tier_price_points(tiers)
     thresholds = P.tier_thresholds_from_points(points)
     priority = P.negotiation_priority(proposals)
     return {
