@@ -249,5 +249,9 @@ def offer_round_history(spark, root):
     return P.offer_round_history(_p(spark, root))
 
 
+def repeated_proposals(spark, root):
+    return P.repeated_proposals(_p(spark, root))
+
+
 def ledger_monthly_totals(spark, root):
     return L.monthly_totals(_ledger(spark, root))

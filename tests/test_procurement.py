@@ -260,3 +260,22 @@ def test_report_titles_keep_rows(spark, data_root):
     assert titled.columns == [title_name(c) for c in plain.columns]
     assert "Avg Price Text" in titled.columns and "Product Group" in titled.columns
     assert mismatch([tuple(r) for r in titled.collect()], [tuple(r) for r in plain.collect()], rel=0.0) is None
+
+
+def test_repeated_proposals(spark):
+    # Made-up rows: a three-copy group at different sheet rows, copies whose
+    # missing values match, and near copies that differ in one price.
+    def row(pid, sheet_row, company, op, units=None):
+        return (pid, TS, "inbox/v/round_1.xlsx", sheet_row, "G1", company, "dev", "C1", 100.0, op, units, None, None, None, None, None)
+
+    rows = [
+        row(5, 1, "A", 90.0, 2.0),
+        row(2, 7, "A", 90.0, 2.0),
+        row(9, 3, "A", 90.0, 2.0),
+        row(3, 1, None, None),
+        row(4, 2, None, None),
+        row(6, 1, "B", 80.0),
+        row(7, 2, "B", 80.5),
+    ]
+    got = {r.proposal_id: (r.first_proposal_id, r.copies) for r in P.repeated_proposals(spark.createDataFrame(rows, COLS)).collect()}
+    assert got == {5: (2, 3), 9: (2, 3), 4: (3, 2)}
