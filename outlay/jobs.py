@@ -255,3 +255,7 @@ def repeated_proposals(spark, root):
 
 def ledger_monthly_totals(spark, root):
     return L.monthly_totals(_ledger(spark, root))
+
+
+def ledger_repeated_entries(spark, root):
+    return L.repeated_entries(_ledger(spark, root))

@@ -6,6 +6,7 @@ from outlay.operators.tables import (
     equal_width_histogram,
     map_columns,
     rank_nulls_last,
+    repeated_rows,
     title_names,
     top_n_per_group,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "equal_width_histogram",
     "map_columns",
     "rank_nulls_last",
+    "repeated_rows",
     "title_names",
     "top_n_per_group",
 ]

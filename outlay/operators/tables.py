@@ -236,6 +236,26 @@ def exact_quantiles(
     )
 
 
+def repeated_rows(df: DataFrame, id_column: str, ignore: Sequence[str] = ()) -> DataFrame:
+    """Rows equal to a row with a smaller ``id_column`` in every column but ``ignore``.
+
+    Returns those rows with ``first_<id_column>`` (the smallest id of the copy
+    group) and ``copies`` (the group's size); the first copy is not returned.
+    Missing values match each other.  Copy groups are aggregated map-side and
+    joined back null-safely instead of windowed, so a group of copies holding
+    a large share of all rows is never one task's work: adaptive execution
+    splits its partition on the join.
+    """
+    content = [c for c in df.columns if c != id_column and c not in ignore]
+    first = f"first_{id_column}"
+    groups = (
+        df.groupBy(*content)
+        .agg(F.min(id_column).alias(first), F.count(F.lit(1)).cast("bigint").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return null_safe_join(df, groups, content, "inner").where(F.col(id_column) != F.col(first))
+
+
 def map_columns(
     df: DataFrame,
     fn: Callable[[Column], Column],

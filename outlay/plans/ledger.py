@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from outlay.functions.dates import entry_date
 from outlay.functions.expressions import exact_sum
+from outlay.operators.tables import repeated_rows
 
 # Amount columns of the stored ledger and the labels used in reports.
 CATEGORY_LABELS = {
@@ -164,3 +165,14 @@ def monthly_totals(ledger: DataFrame) -> DataFrame:
     agg = ledger.groupBy(month).agg(*sums, F.count(F.lit(1)).cast("bigint").alias("entries"))
     spending = sum((F.col(c) for c in SPENDING), F.lit(0.0))
     return agg.withColumn("spending", spending).withColumn("net", F.col("income") - F.col("spending"))
+
+
+def repeated_entries(ledger: DataFrame) -> DataFrame:
+    """Entries equal to an earlier entry in date, every amount and ``recorded_at``.
+
+    Such an entry is the same form recorded twice.  Each is listed with the
+    smallest ``entry_id`` of its copy group and the group's size.
+    """
+    return repeated_rows(ledger, "entry_id").select(
+        "entry_id", "first_entry_id", "copies", "date", *AMOUNTS, "recorded_at"
+    )

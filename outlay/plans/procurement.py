@@ -32,6 +32,7 @@ from outlay.operators.tables import (
     map_columns,
     null_safe_join,
     rank_nulls_last,
+    repeated_rows,
     top_n_per_group,
 )
 from outlay.session import work_dir
@@ -783,22 +784,14 @@ def offer_round_history(proposals: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- resubmitted rows
 
 
-def repeated_proposals(proposals: DataFrame, ignore: Sequence[str] = ("proposal_id", "sheet_row")) -> DataFrame:
-    """Proposals that repeat an earlier one in every column but those in ``ignore``.
+def repeated_proposals(proposals: DataFrame, ignore: Sequence[str] = ("sheet_row",)) -> DataFrame:
+    """Proposals that repeat an earlier one in every column but the id and ``ignore``.
 
     By default a repeat is the same offer listed again, wherever it sits in
     its workbook: only the load id and the sheet row may differ.  Each repeat
     is listed with the smallest ``proposal_id`` of its copy group and the
-    group's size; the first copy itself is not listed.  Missing values match
-    each other.  The copy groups are aggregated map-side and joined back
-    null-safely rather than windowed, so a group of copies holding a large
-    share of the rows is split across tasks by the adaptive skew join.
+    group's size; see :func:`repeated_rows` for how hot copy groups are split.
     """
-    content = [c for c in proposals.columns if c not in ignore]
-    groups = proposals.groupBy(*content).agg(
-        F.min("proposal_id").alias("first_proposal_id"), F.count(F.lit(1)).cast("bigint").alias("copies")
-    ).where(F.col("copies") > 1)
-    joined = lookup(proposals, groups, content, "inner")
-    return joined.where(F.col("proposal_id") != F.col("first_proposal_id")).select(
+    return repeated_rows(proposals, "proposal_id", ignore).select(
         "proposal_id", "first_proposal_id", "copies", "source_file", "sheet_row", G, "company", "device_name"
     )

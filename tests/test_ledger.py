@@ -117,3 +117,18 @@ def test_load_or_empty_and_seed(spark, tmp_path):
     assert len(seeded) == 1 and seeded[0].food_drink == 2.0 and seeded[0].rent is None
     again = datasets.seed_if_absent(spark, missing).collect()
     assert len(again) == 1  # an existing ledger is left untouched
+
+
+def test_repeated_entries(spark):
+    # Made-up entries: a form recorded twice with missing amounts, and a
+    # near copy recorded at another time.
+    at = dt.datetime(2025, 6, 1, 12, 0)
+    rows = [
+        (10, dt.date(2025, 6, 1), None, 5.0, None, None, 0.0, at),
+        (11, dt.date(2025, 6, 1), None, 5.0, None, None, 0.0, at),
+        (12, dt.date(2025, 6, 1), None, 5.0, None, None, 0.0, at + dt.timedelta(seconds=1)),
+        (13, dt.date(2025, 6, 2), 1.0, 0.0, 0.0, 0.0, 0.0, at),
+    ]
+    df = spark.createDataFrame(rows, L.LEDGER_DDL)
+    got = [(r.entry_id, r.first_entry_id, r.copies) for r in L.repeated_entries(df).collect()]
+    assert got == [(11, 10, 2)]
