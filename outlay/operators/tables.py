@@ -171,6 +171,8 @@ def exact_quantiles(
     table it should be materialized first (checkpointed or written).
     """
     g = list(keys)
+    if not g:
+        raise ValueError("exact_quantiles needs at least one grouping key")
     pts = points.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(
         *g, F.col(value).cast("double").alias("_v"), F.col(weight).cast("bigint").alias("_w")
     )
