@@ -153,13 +153,20 @@ def _row_batches(root: str, sheet: str, chunk: int = 5000):
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return (
+    """(path, content) of every workbook under ``folder``, spread evenly over tasks.
+
+    The file source packs files into splits largest first, so one task can
+    get all the large workbooks.  A round-robin repartition to a fixed count
+    deals them out one by one; adaptive execution keeps an explicit count.
+    """
+    files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", True)
         .load(folder)
         .select("path", "content")
     )
+    return files.repartition(2 * spark.sparkContext.defaultParallelism)
 
 
 def _plain_root(folder: str) -> str:
