@@ -37,3 +37,15 @@ def test_report_tables_match_analyses(spark, data_root, tmp_path):
     # Rerunning replaces the datasets rather than adding to them.
     again = {r.table_name: r.rows for r in procurement_report(proposals, out).collect()}
     assert again == counts
+
+
+def test_failed_table_write_is_raised(spark, tmp_path):
+    import pytest
+
+    from outlay.sources.datasets import write_named_tables
+
+    good = spark.range(3)
+    bad = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("bad row"))).alias("x"))
+    with pytest.raises(Exception, match="bad row"):
+        write_named_tables({"good": good, "bad": bad}, str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out" / "good")).count() == 3
