@@ -112,6 +112,10 @@ SELECT_BUCKETS = 1 << 16
 # :func:`exact_quantiles` computes inside one task; about 100 MB of map.
 IN_TASK_VALUES = 1_000_000
 
+# Largest selection state (two rows per group and fraction, a few numbers
+# each) that :func:`exact_quantiles` broadcasts; about 20 MB.
+BROADCAST_STATE_ROWS = 200_000
+
 
 def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
     """Equal-width bucket of ``v`` within [lo, hi]; never decreases as ``v`` grows."""
@@ -177,7 +181,8 @@ def exact_quantiles(
         *g, F.col(value).cast("double").alias("_v"), F.col(weight).cast("bigint").alias("_w")
     )
     limit = IN_TASK_VALUES if in_task_values is None else in_task_values
-    largest = pts.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
+    sizes = pts.groupBy(*g).count().agg(F.max("count"), F.count(F.lit(1))).first()
+    largest, groups = sizes[0] or 0, sizes[1]
     if largest <= limit:
         qs = F.percentile(F.col("_v"), F.array(*[F.lit(float(f)) for f in fractions]), F.col("_w"))
         return pts.groupBy(*g).agg(qs.alias("quantiles"))
@@ -190,16 +195,21 @@ def exact_quantiles(
     # Each rank once: the running sums below are per (group, rank).
     ranks = wanted.select(*g, F.explode(F.array("_below", "_above")).alias("_r")).distinct()
 
+    # The per-group tables joined to the points are broadcast when the group
+    # count bounds them; otherwise adaptive execution picks the join.
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if groups * 2 * len(fractions) <= BROADCAST_STATE_ROWS else df
+
     # First pass: one bucket count per group serves every wanted rank.
     bucket = _bucket(F.col("_v"), F.col("_lo"), F.col("_hi"), buckets)
-    counts = null_safe_join(pts, stats.select(*g, "_lo", "_hi"), g, "inner").groupBy(*g, bucket.alias("_b")).agg(
-        F.sum("_w").alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi")
-    )
-    chosen = _take_rank(null_safe_join(counts, ranks, g, "inner").withColumn("_rem", F.col("_r")), g, "_b", "_c")
+    counts = null_safe_join(pts, small(stats.select(*g, "_lo", "_hi")), g, "inner").groupBy(
+        *g, bucket.alias("_b")
+    ).agg(F.sum("_w").alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"))
+    chosen = _take_rank(null_safe_join(counts, small(ranks), g, "inner").withColumn("_rem", F.col("_r")), g, "_b", "_c")
     state = chosen.select(*g, "_r", "_rem", F.col("_blo").alias("_lo"), F.col("_bhi").alias("_hi"))
 
     def inside(state: DataFrame) -> DataFrame:
-        joined = null_safe_join(pts, state, g, "inner")
+        joined = null_safe_join(pts, small(state), g, "inner")
         return joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
 
     for _ in range(passes - 1):
