@@ -34,6 +34,11 @@ AMOUNTS = ("income", "food_drink", "rent", "recreation", "fashion")
 _FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 
+# Number of slices each file's data lines are dealt into for the join to the
+# file's header, so one file holding a large share of all lines is joined by
+# this many tasks; the header is repeated once per slice.
+HEADER_FANOUT = 64
+
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into trimmed fields, honouring RFC 4180 quoting."""
@@ -63,8 +68,10 @@ def header_names(lines: DataFrame) -> DataFrame:
     return.  Repeated names within a file get ``_2``, ``_3`` in order.  Only
     header lines reach the Arrow-batched name cleaner.
     """
-    header = lines.where(F.col("line_number") == 1).select(
-        "file_path", F.posexplode(F.split(_strip_cr(F.col("line")), ",", -1)).alias("pos", "raw_name")
+    header = (
+        lines.where(F.col("line_number") == 1)
+        .dropDuplicates(["file_path"])
+        .select("file_path", F.posexplode(F.split(_strip_cr(F.col("line")), ",", -1)).alias("pos", "raw_name"))
     )
     named = header.select(
         "file_path", (F.col("pos") + 1).cast("bigint").alias("position"), "raw_name",
@@ -85,15 +92,34 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
     """One row per data line with every ledger column as text, bound by header name.
 
     ``lines`` has ``file_path``, ``line_number`` (1 is the header) and ``line``.
-    Blank lines are skipped; a column the header does not name is NULL; empty
-    and ``NA`` cells are NULL.
+    Rows repeating a (file, line number) are copies of one line and give one
+    row.  Blank lines are skipped; a column the header does not name is NULL;
+    empty and ``NA`` cells are NULL.
+
+    Data lines are dealt into :data:`HEADER_FANOUT` slices per file by line
+    number and shuffled once on (file, slice); copies are dropped inside that
+    partitioning and the header, repeated per slice, joins on it.  A file with
+    a third of all lines is therefore spread over many tasks, and nothing the
+    size of the data is broadcast.
     """
     clean = lines.select("file_path", "line_number", _strip_cr(F.col("line")).alias("line"))
-    headers = clean.where(F.col("line_number") == 1).select("file_path", csv_fields(F.col("line")).alias("_header"))
-    rows = clean.where((F.col("line_number") > 1) & (F.trim(F.col("line")) != "")).select(
-        "file_path", "line_number", csv_fields(F.col("line")).alias("_fields")
+    headers = (
+        clean.where(F.col("line_number") == 1)
+        .dropDuplicates(["file_path"])
+        .select(
+            "file_path",
+            F.explode(F.sequence(F.lit(0), F.lit(HEADER_FANOUT - 1))).alias("_slice"),
+            csv_fields(F.col("line")).alias("_header"),
+        )
+    )
+    rows = (
+        clean.where((F.col("line_number") > 1) & (F.trim(F.col("line")) != ""))
+        .withColumn("_slice", F.pmod(F.col("line_number"), F.lit(HEADER_FANOUT)).cast("int"))
+        .repartition("file_path", "_slice")
+        .dropDuplicates(["file_path", "_slice", "line_number"])
+        .select("file_path", "_slice", "line_number", csv_fields(F.col("line")).alias("_fields"))
     )
-    j = rows.join(headers, "file_path")
+    j = rows.join(headers, ["file_path", "_slice"])
 
     def cell(display: str) -> Column:
         idx = F.array_position(F.col("_header"), F.lit(display))

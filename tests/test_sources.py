@@ -31,6 +31,22 @@ def test_binds_by_header_and_nulls_bad_cells(spark):
     assert (r.date, r.income, r.rent, r.food_drink) == (None, 7.0, 4.0, None)
 
 
+def test_copied_lines_give_one_row_each(spark):
+    # Made-up export of one large file; every line, header included, appears twice.
+    lines = [("big.csv", 1, "date,Income,Rent")] + [
+        ("big.csv", n, f"2025-06-{1 + n % 28:02d},{n},{n % 7}") for n in range(2, 402)
+    ] + [("small.csv", 1, "Rent,date"), ("small.csv", 2, "5,2025-06-01")]
+    df = spark.createDataFrame(lines, LINES)
+    once = sorted(ledger_csv.parse_ledger_lines(df).collect())
+    twice = sorted(ledger_csv.parse_ledger_lines(df.unionByName(df)).collect())
+    assert twice == once and len(once) == 401
+    assert {r.line_number: r.income for r in once if r.file_path == "big.csv"} == {n: float(n) for n in range(2, 402)}
+    names = ledger_csv.header_names(df.unionByName(df)).orderBy("file_path", "position").collect()
+    assert [(r.file_path, r.clean_name) for r in names] == [
+        ("big.csv", "date"), ("big.csv", "income"), ("big.csv", "rent"), ("small.csv", "rent"), ("small.csv", "date")
+    ]
+
+
 def test_inferred_types(spark):
     lines = [("a.csv", 1, "date,Income,Food & Drink,Rent,Recreation,Fashion"), ("a.csv", 2, "2025-01-01,1,2.5,x,NA,"),
              ("a.csv", 3, "2025-01-02,3,4,5,NA,")]
