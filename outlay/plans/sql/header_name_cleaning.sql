@@ -1,7 +1,7 @@
 WITH h AS (
   SELECT file_path, unnest(string_split(regexp_replace(line, '\r$', ''), ',')) AS raw_name,
     generate_subscripts(string_split(regexp_replace(line, '\r$', ''), ','), 1)::BIGINT AS position
-  FROM ledger_exports WHERE line_number = 1),
+  FROM (SELECT DISTINCT file_path, line_number, line FROM ledger_exports) WHERE line_number = 1),
 b AS (
   SELECT *, trim(regexp_replace(lower(strip_accents(raw_name)), '[^a-z0-9]+', '_', 'g'), '_') AS b0 FROM h),
 c AS (

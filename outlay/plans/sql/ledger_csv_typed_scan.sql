@@ -1,5 +1,5 @@
 WITH l AS (
-  SELECT file_path, line_number, regexp_replace(line, '\r$', '') AS line FROM ledger_exports),
+  SELECT file_path, line_number, regexp_replace(line, '\r$', '') AS line FROM (SELECT DISTINCT file_path, line_number, line FROM ledger_exports)),
 f AS (
   SELECT file_path, line_number, list_transform(
     regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
