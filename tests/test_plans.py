@@ -56,3 +56,22 @@ def test_no_python_in_the_aggregation_plans(spark, data_root):
     for name in ("vendor_recommendation", "revenue_matrix", "spending_by_category", "offer_round_history"):
         text = plan_text(getattr(jobs, name)(spark, root))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
+
+
+def test_export_lines_shuffle_once_on_file_and_slice(spark, data_root):
+    # Without a broadcast, as when the header table is large: the lines are
+    # shuffled once, copies dropped inside that partitioning, and the join is
+    # keyed on (file, slice) so no single file is one task's work.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(jobs.ledger_csv_typed_scan(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    keyed = [line for line in shuffles if "file_path" in line and "_slice" in line]
+    assert len(keyed) == 2  # the lines, and the header repeated per slice
+    assert len(shuffles) == 3  # plus one row per file for the header copies
+    assert "SortMergeJoin" in text
+    join = text.split("SortMergeJoin\n", 1)[1]
+    assert "_slice" in join.split("Left keys")[1].splitlines()[0]
