@@ -134,6 +134,11 @@ def savings_projection(spark, root):
     return P.savings_projection(P.tier_statistics(P.tier_price_points(_tiers(spark, root))))
 
 
+def company_savings(spark, root):
+    t = _tiers(spark, root)
+    return P.company_savings(t, P.tier_thresholds(t))
+
+
 def price_distribution(spark, root):
     return P.price_distribution(_tiers(spark, root))
 

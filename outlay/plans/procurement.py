@@ -548,6 +548,38 @@ def savings_projection(statistics: DataFrame) -> DataFrame:
     return agg.withColumn("total_savings", total)
 
 
+def company_savings(tiers: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Per (group, company): offers above their tier threshold and the saving of cutting them to it.
+
+    Splits :func:`savings_projection`'s group totals by vendor, so negotiation
+    can start with the companies that hold most of the projected saving.  A
+    row's saving follows the same rule; ``savings_share`` is the company's
+    part of its group's saving, NULL when the group's saving is 0.
+
+    Offers are first collapsed map-side to distinct (group, tier, company,
+    price) points, so a hot vendor sends one row per price and task through
+    the shuffle.  The thresholds (at most three rows per group) are joined
+    to the points, and the share is a window over the per-company rows of a
+    group, never over its offers.
+    """
+    pts = tiers.groupBy(G, "tier", "company", "offer_price").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("units").cast("decimal(38,6)")).alias("units_sum"),
+    )
+    j = lookup(pts, thresholds.select(G, "tier", "threshold"), [G, "tier"])
+    above = F.col("offer_price") > F.col("threshold")
+    excess = (F.col("offer_price") - F.col("threshold")) * F.col("units_sum").cast("double")
+    per = j.groupBy(G, "company").agg(
+        F.sum("n").cast("bigint").alias("devices"),
+        F.coalesce(F.sum(F.when(above, F.col("n"))), F.lit(0)).cast("bigint").alias("affected"),
+        F.coalesce(F.sum(F.when(above, excess)), F.lit(0.0)).alias("savings"),
+    )
+    group_savings = F.sum("savings").over(Window.partitionBy(G))
+    return per.withColumn(
+        "savings_share", F.try_divide(F.col("savings"), F.when(group_savings != 0, group_savings))
+    )
+
+
 def price_distribution(tiers: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width offer-price histogram per group with the tier thresholds alongside.
 

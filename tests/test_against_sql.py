@@ -28,6 +28,7 @@ MEDIAN_BASED = [
     "price_distribution",
     "company_impact",
     "threshold_insights",
+    "company_savings",
 ]
 
 

@@ -279,3 +279,47 @@ def test_repeated_proposals(spark):
     ]
     got = {r.proposal_id: (r.first_proposal_id, r.copies) for r in P.repeated_proposals(spark.createDataFrame(rows, COLS)).collect()}
     assert got == {5: (2, 3), 9: (2, 3), 4: (3, 2)}
+
+
+def test_company_savings_against_row_by_row(spark):
+    # Made-up offers: one hot vendor, repeated prices, missing units, a NULL
+    # group and a group whose offers all sit at the threshold.
+    rows = [prop(i, "G1", "Hot", 100.0, 50.0 + i % 7, 2.0 if i % 5 else None, mri="Y") for i in range(1, 60)]
+    rows += [
+        prop(60, "G1", "Small", 100.0, 80.0, 3.0, mri="Y"),
+        prop(61, "G1", "Small", 100.0, 20.0, 3.0, mri="Y", rm="Y"),
+        prop(62, "G1", "Small", 100.0, 40.0, 1.0, mri="Y", rm="Y"),
+        prop(63, None, "Hot", 100.0, 30.0, 1.0),
+        prop(64, None, "Small", 100.0, 10.0, 1.0),
+        prop(65, "G2", "Hot", 100.0, 5.0, 1.0),
+        prop(66, "G2", "Small", 100.0, 5.0, 4.0),
+    ]
+    tiers = P.feature_tiers(spark.createDataFrame(rows, COLS))
+    got = {(r.product_group, r.company): r for r in P.company_savings(tiers, P.tier_thresholds(tiers)).collect()}
+
+    # Brute force: medians per (group, tier) and per-row savings in Python.
+    offers = [(r[4], r[5], r[9], r[10], P.TIERS[(r[13] == "Y") + (r[14] == "Y")]) for r in rows]
+    def median(values):
+        v = sorted(values)
+        mid = (len(v) - 1) / 2
+        return (v[int(mid)] + v[-int(mid) - 1]) / 2
+    thresholds = {}
+    for g, _, price, _, tier in offers:
+        thresholds.setdefault((g, tier), []).append(price)
+    thresholds = {k: median(v) for k, v in thresholds.items()}
+    expected = {}
+    for g, company, price, units, tier in offers:
+        t = thresholds[(g, tier)]
+        devices, affected, saving = expected.get((g, company), (0, 0, 0.0))
+        above = price > t
+        expected[(g, company)] = (devices + 1, affected + above, saving + ((price - t) * units if above and units is not None else 0.0))
+    assert set(got) == set(expected)
+    for key, (devices, affected, saving) in expected.items():
+        r = got[key]
+        assert (r.devices, r.affected) == (devices, affected)
+        assert r.savings == pytest.approx(saving, rel=1e-12, abs=1e-9)
+        group_total = sum(s for (g, _), (_, _, s) in expected.items() if g == key[0])
+        if group_total == 0:
+            assert r.savings_share is None
+        else:
+            assert r.savings_share == pytest.approx(saving / group_total, rel=1e-12)
