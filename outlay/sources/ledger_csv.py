@@ -142,33 +142,65 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _amount_cell_counts(lines: DataFrame) -> dict[str, tuple[int, int, int]]:
+    """Per amount column: present cells, integer cells and plain-number cells.
+
+    Counted per (file, field position) on the raw lines, aggregated map-side
+    so a large file sends one row per position and task through the shuffle,
+    then mapped to column names through each file's header (a column binds to
+    the first header field carrying its name).  No line is joined to its
+    header, so this pass is one small aggregate rather than a second bind.
+    """
+    clean = lines.select("file_path", "line_number", _strip_cr(F.col("line")).alias("line"))
+    names = {DISPLAY_NAMES[c]: c for c in AMOUNTS}
+    # Copies of a header line give the same (name, position) pairs, so the
+    # minimum below needs no separate de-duplication.
+    headers = (
+        clean.where(F.col("line_number") == 1)
+        .select("file_path", F.posexplode(csv_fields(F.col("line"))).alias("pos", "name"))
+        .where(F.col("name").isin(list(names)))
+        .groupBy("file_path", "name")
+        .agg(F.min("pos").alias("pos"))
+    )
+    v = F.col("value")
+    cells = (
+        clean.where((F.col("line_number") > 1) & (F.trim(F.col("line")) != ""))
+        .select("file_path", F.posexplode(csv_fields(F.col("line"))).alias("pos", "value"))
+        .where(~v.isin("", "NA"))
+        .groupBy("file_path", "pos")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(v.rlike(_INTEGER)).alias("ints"),
+            F.count_if(v.rlike(PLAIN_NUMBER)).alias("nums"),
+        )
+    )
+    totals = cells.join(headers, ["file_path", "pos"]).groupBy("name").agg(
+        F.sum("n").alias("n"), F.sum("ints").alias("ints"), F.sum("nums").alias("nums")
+    )
+    found = {names[r["name"]]: (r["n"], r["ints"], r["nums"]) for r in totals.collect()}
+    return {c: found.get(c, (0, 0, 0)) for c in AMOUNTS}
+
+
 def infer_ledger_lines(lines: DataFrame) -> DataFrame:
     """Ledger rows with the date declared and each amount column's type guessed.
 
     A column whose present cells are all integers becomes ``bigint``, one whose
     cells are all plain decimal numbers ``double``, anything else ``string``; a
-    column with no present cell stays ``string``.  The guess is one small
-    aggregate over all rows; the typing is then a projection.
+    column with no present cell stays ``string``.  The guess comes from one
+    small aggregate of cell counts per column (at most five rows reach the
+    driver); the lines are bound to their headers once, for the typing.
     """
-    text = bind_by_header(lines)
-    checks = []
-    for c in AMOUNTS:
-        v = F.col(c)
-        checks += [
-            F.count(v).alias(f"{c}__n"),
-            F.count_if(v.rlike(_INTEGER)).alias(f"{c}__int"),
-            F.count_if(v.rlike(PLAIN_NUMBER)).alias(f"{c}__num"),
-        ]
-    stats = text.agg(*checks).first()
+    counts = _amount_cell_counts(lines)
     cols = []
     for c in AMOUNTS:
-        n, ints, nums = stats[f"{c}__n"], stats[f"{c}__int"], stats[f"{c}__num"]
+        n, ints, nums = counts[c]
         if n > 0 and ints == n:
             cols.append(F.col(c).try_cast("bigint").alias(c))
         elif n > 0 and nums == n:
             cols.append(F.col(c).try_cast("double").alias(c))
         else:
             cols.append(F.col(c))
+    text = bind_by_header(lines)
     return text.select("file_path", F.col("line_number").cast("bigint"), iso_date_or_null(F.col("date")).alias("date"), *cols)
 
 
