@@ -55,6 +55,25 @@ def test_inferred_types(spark):
     assert (types["income"], types["food_drink"], types["rent"], types["recreation"]) == ("bigint", "double", "string", "string")
 
 
+def test_inferred_types_follow_the_bound_column(spark):
+    # Made-up export: 'Income' named twice (the first field binds), a short
+    # line, quoted cells and a file whose Rent column holds text.
+    lines = [
+        ("a.csv", 1, "date,Income,Income,Rent"),
+        ("a.csv", 2, '2025-01-01,1,oops,"2"'),
+        ("a.csv", 3, "2025-01-02,2"),
+        ("b.csv", 1, "Rent,date,Fashion"),
+        ("b.csv", 2, "3.5,2025-01-03,NA"),
+        ("c.csv", 1, "Rent,date"),
+        ("c.csv", 2, "n/a,2025-01-04"),
+    ]
+    df = spark.createDataFrame(lines, LINES)
+    types = dict(ledger_csv.infer_ledger_lines(df).dtypes)
+    assert (types["income"], types["rent"], types["fashion"]) == ("bigint", "string", "string")
+    types = dict(ledger_csv.infer_ledger_lines(df.where("file_path != 'c.csv'")).dtypes)
+    assert types["rent"] == "double"
+
+
 def test_header_names(spark):
     lines = [("a.csv", 1, "Food & Drink,Crème brûlée,food drink,2nd,,Rent\r"), ("a.csv", 2, "1,2,3,4,5,6")]
     got = [r.clean_name for r in ledger_csv.header_names(spark.createDataFrame(lines, LINES)).orderBy("position").collect()]
