@@ -75,3 +75,50 @@ def test_export_lines_shuffle_once_on_file_and_slice(spark, data_root):
     assert "SortMergeJoin" in text
     join = text.split("SortMergeJoin\n", 1)[1]
     assert "_slice" in join.split("Left keys")[1].splitlines()[0]
+
+
+def test_hot_copy_group_is_split_across_tasks(spark):
+    # A third of the rows are copies of one row (with a missing value); with
+    # skew thresholds lowered to this size, adaptive execution must split that
+    # group's partition of the join back to the copy groups, and every copy
+    # must still come out once.
+    from pyspark.sql import functions as F
+
+    from outlay.operators.tables import repeated_rows
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = 6000
+        hot = F.col("id") % 3 == 0
+        df = spark.range(n).select(
+            F.col("id").alias("rid"),
+            F.when(hot, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 1000).cast("string"))).alias("a"),
+            F.when(hot, F.lit(None)).otherwise(F.lit(1)).cast("int").alias("b"),
+        )
+        out = repeated_rows(df, "rid")
+        got = sorted((r.rid, r.first_rid, r.copies) for r in out.collect())
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+    groups = {}
+    for i in range(n):
+        key = ("hot", None) if i % 3 == 0 else (f"k{i % 1000}", 1)
+        groups.setdefault(key, []).append(i)
+    expected = sorted((i, ids[0], len(ids)) for ids in groups.values() if len(ids) > 1 for i in ids[1:])
+    assert got == expected
+    assert "SortMergeJoin(skew=true)" in plan
