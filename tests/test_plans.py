@@ -77,6 +77,33 @@ def test_export_lines_shuffle_once_on_file_and_slice(spark, data_root):
     assert "_slice" in join.split("Left keys")[1].splitlines()[0]
 
 
+# Settings under which adaptive execution treats a partition of a few
+# kilobytes as skewed, so hot-key handling shows on small test tables.
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextlib.contextmanager
+def skew_settings(spark):
+    before = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    for k, v in SKEW_SETTINGS.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def test_hot_copy_group_is_split_across_tasks(spark):
     # A third of the rows are copies of one row (with a missing value); with
     # skew thresholds lowered to this size, adaptive execution must split that
@@ -86,18 +113,7 @@ def test_hot_copy_group_is_split_across_tasks(spark):
 
     from outlay.operators.tables import repeated_rows
 
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
+    with skew_settings(spark):
         n = 6000
         hot = F.col("id") % 3 == 0
         df = spark.range(n).select(
@@ -108,12 +124,6 @@ def test_hot_copy_group_is_split_across_tasks(spark):
         out = repeated_rows(df, "rid")
         got = sorted((r.rid, r.first_rid, r.copies) for r in out.collect())
         plan = out._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
 
     groups = {}
     for i in range(n):
@@ -122,3 +132,27 @@ def test_hot_copy_group_is_split_across_tasks(spark):
     expected = sorted((i, ids[0], len(ids)) for ids in groups.values() if len(ids) > 1 for i in ids[1:])
     assert got == expected
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_hot_product_group_threshold_lookup_is_split(spark):
+    # Made-up offers: a third in one product group, the rest spread over many.
+    from pyspark.sql import functions as F
+
+    n = 6000
+    hot = F.col("id") % 3 == 0
+    tiers = spark.range(n).select(
+        F.col("id").alias("proposal_id"),
+        F.when(hot, F.lit("HOT")).otherwise(F.concat(F.lit("G"), (F.col("id") % 500).cast("string"))).alias(P.G),
+        F.lit("Acme").alias("company"),
+        (F.col("id") % 97).cast("double").alias("offer_price"),
+        F.lit(1.0).alias("units"),
+        F.lit(None).cast("double").alias("longevity_years"),
+        F.lit("Basic").alias("tier"),
+    )
+    with skew_settings(spark):
+        thresholds = P.tier_thresholds(tiers).checkpoint(eager=True)
+        out = P.device_threshold_status(tiers, thresholds)
+        rows = out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    assert len(rows) == n and all(r.threshold is not None for r in rows)
+    assert "SortMergeJoin(skew=true)" in plan
