@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,18 +139,24 @@ def append_entries(forms: DataFrame, ledger_path: str, rejected_path: str) -> Da
     """Validate forms, append accepted ones to the ledger dataset and set the rest aside.
 
     Existing ledger files are never rewritten; each call adds new files tagged
-    with its own ``batch_id``, so rerunning appends again.  Returns the rows this
-    call appended, read back from storage.
+    with its own ``batch_id``, so rerunning appends again.  The two writes are
+    independent and run as concurrent Spark jobs; a failed write is raised
+    once the other has finished.  Returns the rows this call appended, read
+    back from storage.
     """
     batch = uuid.uuid4().hex
     validated = validate_entries(forms)
-    (
-        accepted_entries(validated)
-        .withColumn("batch_id", F.lit(batch))
-        .write.mode("append")
-        .parquet(ledger_path)
+    outputs = (
+        (accepted_entries(validated), ledger_path),
+        (rejected_entries(validated), rejected_path),
     )
-    rejected_entries(validated).withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(rejected_path)
+
+    def append(rows: DataFrame, path: str) -> None:
+        rows.withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        for done in [pool.submit(append, rows, path) for rows, path in outputs]:
+            done.result()
     spark = forms.sparkSession
     return spark.read.parquet(ledger_path).where(F.col("batch_id") == batch).drop("batch_id")
 
