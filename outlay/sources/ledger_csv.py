@@ -34,10 +34,10 @@ AMOUNTS = ("income", "food_drink", "rent", "recreation", "fashion")
 _FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 _INTEGER = r"^[+-]?[0-9]+$"
 
-# Number of slices each file's data lines are dealt into for the join to the
-# file's header, so one file holding a large share of all lines is joined by
-# this many tasks; the header is repeated once per slice.
-HEADER_FANOUT = 64
+# Lines per slice of a file for the join of data lines to the file's header:
+# a file is joined slice by slice, so one file holding a large share of all
+# lines is spread over many tasks, and its header is repeated once per slice.
+SLICE_LINES = 100_000
 
 
 def csv_fields(line: Column) -> Column:
@@ -88,7 +88,7 @@ def header_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def bind_by_header(lines: DataFrame) -> DataFrame:
+def bind_by_header(lines: DataFrame, slice_lines: int = SLICE_LINES, last_lines: DataFrame | None = None) -> DataFrame:
     """One row per data line with every ledger column as text, bound by header name.
 
     ``lines`` has ``file_path``, ``line_number`` (1 is the header) and ``line``.
@@ -96,25 +96,32 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
     row.  Blank lines are skipped; a column the header does not name is NULL;
     empty and ``NA`` cells are NULL.
 
-    Data lines are dealt into :data:`HEADER_FANOUT` slices per file by line
-    number and shuffled once on (file, slice); copies are dropped inside that
-    partitioning and the header, repeated per slice, joins on it.  A file with
-    a third of all lines is therefore spread over many tasks, and nothing the
-    size of the data is broadcast.
+    Data lines are cut into slices of ``slice_lines`` consecutive line numbers
+    and shuffled once on (file, slice); copies are dropped inside that
+    partitioning.  A per-file aggregate of line numbers, combined map-side,
+    gives each file's last line, and the header is repeated once per slice of
+    its file for the join.  A file holding a third of all lines is thereby
+    spread over many tasks, a small file costs one header row, and nothing
+    the size of the data is broadcast.  A caller that already knows each
+    file's last line number passes it as ``last_lines`` (``file_path``,
+    ``_last``).
     """
     clean = lines.select("file_path", "line_number", _strip_cr(F.col("line")).alias("line"))
-    headers = (
-        clean.where(F.col("line_number") == 1)
-        .dropDuplicates(["file_path"])
-        .select(
-            "file_path",
-            F.explode(F.sequence(F.lit(0), F.lit(HEADER_FANOUT - 1))).alias("_slice"),
-            csv_fields(F.col("line")).alias("_header"),
-        )
+    slice_of = F.floor(F.col("line_number") / F.lit(slice_lines)).cast("bigint")
+    # The last line number reads two columns and aggregates map-side; the
+    # header lines are one per file (copies aside).
+    last = last_lines if last_lines is not None else lines.groupBy("file_path").agg(F.max("line_number").alias("_last"))
+    heads = clean.where(F.col("line_number") == 1).dropDuplicates(["file_path"])
+    headers = heads.join(last, "file_path").select(
+        "file_path",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("_last") / F.lit(slice_lines)).cast("bigint"))).alias(
+            "_slice"
+        ),
+        csv_fields(F.col("line")).alias("_header"),
     )
     rows = (
         clean.where((F.col("line_number") > 1) & (F.trim(F.col("line")) != ""))
-        .withColumn("_slice", F.pmod(F.col("line_number"), F.lit(HEADER_FANOUT)).cast("int"))
+        .withColumn("_slice", slice_of)
         .repartition("file_path", "_slice")
         .dropDuplicates(["file_path", "_slice", "line_number"])
         .select("file_path", "_slice", "line_number", csv_fields(F.col("line")).alias("_fields"))
@@ -131,9 +138,9 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_ledger_lines(lines: DataFrame) -> DataFrame:
+def parse_ledger_lines(lines: DataFrame, last_lines: DataFrame | None = None) -> DataFrame:
     """Typed ledger rows from export lines: real dates and plain decimal amounts, else NULL."""
-    text = bind_by_header(lines)
+    text = bind_by_header(lines, last_lines=last_lines)
     return text.select(
         "file_path",
         F.col("line_number").cast("bigint").alias("line_number"),
@@ -204,7 +211,7 @@ def infer_ledger_lines(lines: DataFrame) -> DataFrame:
     return text.select("file_path", F.col("line_number").cast("bigint"), iso_date_or_null(F.col("date")).alias("date"), *cols)
 
 
-def file_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Lines of every CSV file under ``path`` as (file_path, line_number, line).
 
     Files are read as splittable text, so one large file is spread over many
@@ -212,7 +219,8 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
     file order within a task) plus the number of lines in the file's earlier
     splits, taken from a small table with one row per split.  The files are
     scanned twice, once for that table and once for the lines; nothing is
-    shuffled but the per-split table.
+    shuffled but the per-split table.  Also returns each file's last line
+    number (``file_path``, ``_last``), summed from the same per-split table.
     """
     raw = (
         spark.read.option("recursiveFileLookup", True)
@@ -229,7 +237,14 @@ def file_lines(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file_path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     number = F.col("_before") + F.col("_id") - F.col("_first") + 1
-    return raw.join(offsets, ["file_path", "_split"]).select("file_path", number.cast("bigint").alias("line_number"), "line")
+    lines = raw.join(offsets, ["file_path", "_split"]).select("file_path", number.cast("bigint").alias("line_number"), "line")
+    last = splits.groupBy("file_path").agg(F.sum("_n").cast("bigint").alias("_last"))
+    return lines, last
+
+
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of every CSV file under ``path`` as (file_path, line_number, line); see :func:`_numbered_lines`."""
+    return _numbered_lines(spark, path)[0]
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
@@ -242,4 +257,5 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed ledger rows from every CSV file under ``path``, each bound by its own header."""
-    return parse_ledger_lines(file_lines(spark, path))
+    lines, last = _numbered_lines(spark, path)
+    return parse_ledger_lines(lines, last)

@@ -71,10 +71,11 @@ def test_export_lines_shuffle_once_on_file_and_slice(spark, data_root):
     shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     keyed = [line for line in shuffles if "file_path" in line and "_slice" in line]
     assert len(keyed) == 2  # the lines, and the header repeated per slice
-    assert len(shuffles) == 3  # plus one row per file for the header copies
-    assert "SortMergeJoin" in text
-    join = text.split("SortMergeJoin\n", 1)[1]
-    assert "_slice" in join.split("Left keys")[1].splitlines()[0]
+    # plus two per-file aggregates (header copies, last line), which join
+    # each other without another shuffle
+    assert len(shuffles) == 4
+    left_keys = [line for line in text.splitlines() if line.startswith("Left keys")]
+    assert any("file_path" in k and "_slice" in k for k in left_keys)
 
 
 # Settings under which adaptive execution treats a partition of a few

@@ -47,6 +47,26 @@ def test_copied_lines_give_one_row_each(spark):
     ]
 
 
+def test_slices_of_a_file_bind_like_one(spark, tmp_path):
+    # Made-up export: one long file cut into many slices, a short one, and
+    # copies of some lines; tiny slices must bind exactly as one slice does.
+    lines = [("long.csv", 1, "Rent,date,Income")] + [
+        ("long.csv", n, f"{n % 9},2025-06-{1 + n % 28:02d},{n}") for n in range(2, 300)
+    ] + [("short.csv", 1, "date,Income"), ("short.csv", 2, "2025-06-01,5")]
+    df = spark.createDataFrame(lines, LINES)
+    df = df.unionByName(df.where("line_number % 10 = 0"))
+    whole = sorted(ledger_csv.bind_by_header(df).collect())
+    for size in (1, 7, 64):
+        assert sorted(ledger_csv.bind_by_header(df, slice_lines=size).collect()) == whole
+    assert len(whole) == 299
+    # Real files: the last line numbers come from the per-split counts.
+    path = tmp_path / "exports"
+    path.mkdir()
+    (path / "a.csv").write_text("\n".join(line for f, _, line in lines if f == "long.csv") + "\n")
+    got = sorted((r.line_number, r.income, r.rent) for r in ledger_csv.read_ledger_csv(spark, str(path)).collect())
+    assert got == [(n, float(n), float(n % 9)) for n in range(2, 300)]
+
+
 def test_inferred_types(spark):
     lines = [("a.csv", 1, "date,Income,Food & Drink,Rent,Recreation,Fashion"), ("a.csv", 2, "2025-01-01,1,2.5,x,NA,"),
              ("a.csv", 3, "2025-01-02,3,4,5,NA,")]
