@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 from outlay.functions.dates import iso_date_or_null
 from outlay.functions.expressions import PLAIN_NUMBER, plain_number
 from outlay.operators.tables import clean_name
+from outlay.session import work_dir
 
 # Header text of each ledger column in exported files.
 DISPLAY_NAMES = {
@@ -217,9 +218,9 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     Files are read as splittable text, so one large file is spread over many
     tasks.  A line's number is its position inside its file split (rows keep
     file order within a task) plus the number of lines in the file's earlier
-    splits, taken from a small table with one row per split.  The files are
-    scanned twice, once for that table and once for the lines; nothing is
-    shuffled but the per-split table.  Also returns each file's last line
+    splits, taken from a small table with one row per split, checkpointed to
+    the shared checkpoint folder.  The files are scanned twice, once for that
+    table and once for the lines; nothing is shuffled but the per-split table.  Also returns each file's last line
     number (``file_path``, ``_last``), summed from the same per-split table.
     """
     raw = (
@@ -233,7 +234,14 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
             F.col("value").alias("line"),
         )
     )
-    splits = raw.groupBy("file_path", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    # One row per file split, checkpointed so the numbering and the last
+    # line numbers share it instead of reading the text once more.
+    work_dir(spark)
+    splits = (
+        raw.groupBy("file_path", "_split")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+        .checkpoint(eager=True)
+    )
     earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file_path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     number = F.col("_before") + F.col("_id") - F.col("_first") + 1
