@@ -67,25 +67,31 @@ def header_names(lines: DataFrame) -> DataFrame:
 
     The header is line 1, split at commas after dropping a trailing carriage
     return.  Repeated names within a file get ``_2``, ``_3`` in order.  Only
-    header lines reach the Arrow-batched name cleaner.
+    header lines reach the Arrow-batched name cleaner.  The fields of a file
+    that clean to one name are gathered as a set of positions (a header is a
+    few fields wide, and copies of a header line give the same set), sorted,
+    and numbered: one shuffle of the header fields.
     """
-    header = (
-        lines.where(F.col("line_number") == 1)
-        .dropDuplicates(["file_path"])
-        .select("file_path", F.posexplode(F.split(_strip_cr(F.col("line")), ",", -1)).alias("pos", "raw_name"))
+    fields = lines.where(F.col("line_number") == 1).select(
+        "file_path", F.posexplode(F.split(_strip_cr(F.col("line")), ",", -1)).alias("pos", "raw_name")
     )
-    named = header.select(
-        "file_path", (F.col("pos") + 1).cast("bigint").alias("position"), "raw_name",
+    named = fields.select(
+        "file_path",
+        (F.col("pos") + 1).cast("bigint").alias("position"),
+        "raw_name",
         _clean_name_udf(F.col("raw_name")).alias("_base"),
     )
-    nth = F.row_number().over(Window.partitionBy("file_path", "_base").orderBy("position"))
-    return named.select(
+    same = named.groupBy("file_path", "_base").agg(
+        F.array_sort(F.collect_set(F.struct("position", "raw_name"))).alias("_fields")
+    )
+    numbered = same.select("file_path", "_base", F.posexplode("_fields").alias("_i", "_f"))
+    return numbered.select(
         "file_path",
-        "position",
-        "raw_name",
-        F.when(nth == 1, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("_"), nth.cast("string"))).alias(
-            "clean_name"
-        ),
+        F.col("_f.position").alias("position"),
+        F.col("_f.raw_name").alias("raw_name"),
+        F.when(F.col("_i") == 0, F.col("_base"))
+        .otherwise(F.concat(F.col("_base"), F.lit("_"), (F.col("_i") + 1).cast("string")))
+        .alias("clean_name"),
     )
 
 
