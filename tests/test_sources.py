@@ -1,6 +1,9 @@
 """CSV export parsing, header names, CSV round trip and report titles."""
 
 import datetime as dt
+import os
+
+import pytest
 
 from outlay.operators.tables import clean_name, title_name, unique_names
 from outlay.sources import ledger_csv
@@ -168,3 +171,19 @@ def test_file_lines_numbered_across_splits(spark, tmp_path):
     got = {(r.file_path.rsplit("/", 1)[-1], r.line_number, r.line) for r in rows}
     assert len(rows) == len(got) == len(expected)
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_type_guess_counts_equal_counts_over_bound_lines(spark, data_root, scale):
+    from pyspark.sql import functions as F
+
+    from outlay.functions.expressions import PLAIN_NUMBER
+
+    lines = spark.read.parquet(os.path.join(data_root, scale, "ledger_exports.parquet"))
+    text = ledger_csv.bind_by_header(lines)
+    direct = {}
+    for c in ledger_csv.AMOUNTS:
+        v = F.col(c)
+        row = text.agg(F.count(v), F.count_if(v.rlike(r"^[+-]?[0-9]+$")), F.count_if(v.rlike(PLAIN_NUMBER))).first()
+        direct[c] = tuple(row)
+    assert ledger_csv._amount_cell_counts(lines) == direct
