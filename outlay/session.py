@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -34,3 +34,25 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, not yet existing folder below the work folder for one run of ``job``."""
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system Spark resolves it on.
+
+    Executors that open files themselves need it: a bare path means the
+    cluster's default file system to Spark, but the own disk to Python.
+    """
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written once to the shared work folder and read back.
+
+    Later steps then start from files that outlive any executor, and the
+    planner knows the real size.
+    """
+    spark = frame.sparkSession
+    path = run_dir(spark, job)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
