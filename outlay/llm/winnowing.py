@@ -64,21 +64,20 @@ def fingerprint(text: Column, gram: int = 10, window: int = 20) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The share of distinct hashes that two fingerprints' hash texts have in common; 1 for two empty ones."""
+    """The share of hashes, repeats counted, that two fingerprints' hash texts have in common; 1 for two empty ones."""
 
     @F.pandas_udf("double")
     def share(ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([alike(hash_set(a), hash_set(b)) for a, b in zip(ones, others, strict=True)], dtype="float64")
+        return pd.Series([alike(a, b) for a, b in zip(ones, others, strict=True)], dtype="float64")
 
     return share(one, other)
 
 
-def hash_set(hashes: str) -> np.ndarray:
-    return np.unique(np.frombuffer(bytes.fromhex(hashes), np.uint32))
-
-
-def alike(one: np.ndarray, other: np.ndarray) -> float:
-    if not len(one) and not len(other):
+def alike(one: str, other: str) -> float:
+    """Hashes in both, each as often as where it is rarer, by hashes in either, as often as where it is more common."""
+    if one == other:
         return 1.0
-    both = len(np.intersect1d(one, other, assume_unique=True))
-    return both / (len(one) + len(other) - both)
+    (a, a_times), (b, b_times) = (np.unique(np.frombuffer(bytes.fromhex(h), np.uint32), return_counts=True) for h in (one, other))
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    both = np.minimum(a_times[i], b_times[j]).sum()
+    return float(both / (a_times.sum() + b_times.sum() - both))
