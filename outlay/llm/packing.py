@@ -11,14 +11,17 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose ids a task remembers; past it the memory starts anew.
-REMEMBERED = 800_000
+#: Words whose ids a Python worker remembers, over all its tasks; past it the memory starts anew.
+REMEMBERED = 1_500_000
+#: Up to here letters are single code points whose lower case is one letter too.
+LAST_LETTER = "\u012f"
 #: Sequences filled together; the tokens they hold bound a task's memory.
 TOGETHER = 256
 
@@ -47,7 +50,7 @@ def pack_documents(
     ).withColumn("part", F.spark_partition_id().cast("long"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         packer = Packer(capacity, linear, quadratic)
         first = None
         for batch in batches:
@@ -66,6 +69,18 @@ def pack_documents(
     )
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per worker and vocabulary, so later tasks find words that earlier ones met."""
+    return WordEncoder(path)
+
+
+def byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write printable Latin-1 bytes as themselves and number the others from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: chr(256 + place) for place, byte in enumerate(b for b in range(256) if b not in shown)}
+
+
 class WordEncoder:
     """A tokenizer for vocabularies whose tokens never cross white space.
 
@@ -80,12 +95,16 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.bytes = byte_letters()
         self.known: dict[str, bytes] = {"": b""}
         self.tails = dict(zip(("", ".", ","), self.full(["", ".", ","]), strict=True))
-        self.lowers = all(self.letters(word) == self.full([word])[0] for word in ("A", "Word", "unseen", "TOKENS"))
+        self.lowers = all(self.letters(word) == self.full([word])[0] for word in ("A", "Word", "unseen", "ÀÉñß"))
 
     def letters(self, word: str) -> bytes:
-        return array("I", [token.id for token in self.model.tokenize(word.lower())]).tobytes()
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.bytes)
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
 
     def full(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
@@ -99,7 +118,7 @@ class WordEncoder:
         other = []
         for word in new:
             letters = word.removesuffix(".") if word[-1:] == "." else word.removesuffix(",")
-            if self.lowers and letters.isascii() and letters.isalpha():
+            if self.lowers and letters.isalpha() and max(letters) <= LAST_LETTER:
                 self.known[word] = self.letters(letters) + self.tails[word[len(letters) :]]
             else:
                 other.append(word)
