@@ -8,15 +8,18 @@ therefore share a kept hash, and the kept positions say where.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BASE = np.uint64(0x100000001B3)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Window starts handled at once, which bounds the memory one long text takes.
 PIECE = 1 << 18
+#: Rows fingerprinted before their results go back to Spark.
+TOGETHER = 256
 
 
 def selected(text: str | None, gram: int = 10, window: int = 20) -> tuple[np.ndarray, np.ndarray]:
@@ -52,25 +55,34 @@ def pick(codes: np.ndarray, gram: int, window: int) -> np.ndarray:
     return np.stack((least >> np.uint64(32), last - (least & last))).astype(np.int64)
 
 
-def fingerprint(text: Column, gram: int = 10, window: int = 20) -> Column:
-    """A text's fingerprint: ``hashes`` as hexadecimal text, eight digits each, and their ``positions``."""
-
-    @F.pandas_udf("hashes string, positions array<long>")
-    def winnow(texts: pd.Series) -> pd.DataFrame:
-        kept = [selected(text, gram, window) for text in texts]
-        return pd.DataFrame({"hashes": [h.astype(">u4").tobytes().hex() for h, _ in kept], "positions": [p for _, p in kept]})
-
-    return winnow(text)
-
+def fingerprint_texts(
+    rows: DataFrame, texts: list[str], likeness: dict[str, tuple[str, str]] | None = None, gram: int = 10, window: int = 20
+) -> DataFrame:
+    """Replace text columns by their fingerprints; other columns stay.
 
-def likeness(one: Column, other: Column) -> Column:
-    """The share of hashes, repeats counted, that two fingerprints' hash texts have in common; 1 for two empty ones."""
-
-    @F.pandas_udf("double")
-    def share(ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([alike(a, b) for a, b in zip(ones, others, strict=True)], dtype="float64")
-
-    return share(one, other)
+    A fingerprint has ``hashes``, hexadecimal text with eight digits each, and their
+    ``positions``.  ``likeness`` adds columns: each name gets :func:`alike` of the two text
+    columns' fingerprints.
+    """
+    wanted = likeness or {}
+    kinds = [f"`{name}` " + ("struct<hashes:string,positions:array<bigint>>" if name in texts else kind) for name, kind in rows.dtypes]
+
+    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(at, TOGETHER)
+                columns = dict(zip(part.schema.names, part.columns, strict=True))
+                hashes = {}
+                for name in texts:
+                    kept = [selected(text, gram, window) for text in columns[name].to_pylist()]
+                    hashes[name] = [found.astype(">u4").tobytes().hex() for found, _ in kept]
+                    places = pa.array([places for _, places in kept], pa.list_(pa.int64()))
+                    columns[name] = pa.StructArray.from_arrays([pa.array(hashes[name], pa.string()), places], ["hashes", "positions"])
+                for name, (one, other) in wanted.items():
+                    columns[name] = pa.array(map(alike, hashes[one], hashes[other]), pa.float64())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return rows.mapInArrow(winnow, ", ".join([*kinds, *(f"`{name}` double" for name in wanted)]))
 
 
 def alike(one: str, other: str) -> float:

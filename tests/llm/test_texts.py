@@ -43,11 +43,13 @@ def test_winnowing_keeps_the_rightmost_minimum_of_every_window(monkeypatch, piec
 
 
 def test_fingerprints_of_odd_texts(spark):
-    rows = documents(spark, ODD).select("doc_id", winnowing.fingerprint(F.col("text")).alias("f")).select("doc_id", "f.*", winnowing.likeness(F.col("f.hashes"), F.lit("")).alias("blank")).collect()
+    frame = documents(spark, ODD).withColumn("blank", F.lit(""))
+    rows = winnowing.fingerprint_texts(frame, ["text", "blank"], {"near": ("text", "blank")}).collect()
     found = {r.doc_id: r for r in rows}
-    assert found[0].hashes == found[1].hashes == "" and found[0].blank == 1.0 and found[7].blank == 0.0
-    assert found[7].hashes == found[8].hashes != ""
-    assert len(found[3].hashes) == 8 * len(found[3].positions) == 8
+    assert found[0].text.hashes == found[1].text.hashes == "" and found[0].near == 1.0 and found[7].near == 0.0
+    assert found[7].text.hashes == found[8].text.hashes != ""
+    assert len(found[3].text.hashes) == 8 * len(found[3].text.positions) == 8
+    assert (found[3].fingerprint, found[3].row) == ("x", 2)
 
 
 def test_license_passages(spark):
