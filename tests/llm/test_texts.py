@@ -19,6 +19,8 @@ def documents(spark, texts, sources=None):
 
 def plain_winnowing(text, gram, window):
     """Window by window, from each gram's own hash."""
+    if not text:
+        return []
     codes = [ord(c) for c in text]
     gram = min(gram, len(codes))
     hashes = []
