@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 ENTRY_DATE = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})"
 
 # A whole field holding yyyy-mm-dd or yyyy/mm/dd.
-ISO_DATE = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
+ISO_DATE = r"^([0-9]{4})([-/])([0-9]{2})\2([0-9]{2})$"
 
 
 def _parts_to_date(text: Column, pattern: str) -> Column:

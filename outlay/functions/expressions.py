@@ -42,6 +42,15 @@ def exact_mean(c: Column | str) -> Column:
     return F.when(n > 0, total / n).cast("double")
 
 
+def exact_ratio(total: Column, parts: Column) -> Column:
+    """An exact sum divided by another, as a double.
+
+    The operands are narrowed first: with the widest decimals the quotient would
+    keep six places only.
+    """
+    return (total.cast(DecimalType(28, 6)) / parts.cast(DecimalType(22, 4))).cast("double")
+
+
 def sum_or_zero(c: Column | str) -> Column:
     """Sum that skips missing values and is 0 when every value is missing."""
     return F.coalesce(exact_sum(c), F.lit(0.0))
@@ -54,9 +63,8 @@ def strict_sum(c: Column | str) -> Column:
 
 
 def half_even(c: Column | str, places: int = 2) -> Column:
-    """Round half-to-even on the binary value, clearing negative zero."""
-    scale = float(10**places)
-    return F.rint(_col(c) * scale) / scale + F.lit(0.0)
+    """Round half-to-even on the value as written in decimal, clearing negative zero."""
+    return F.bround(_col(c).cast(DecimalType(38, 10)), places).cast("double") + F.lit(0.0)
 
 
 def verdict(a_value: Column, b_value: Column, a: str, b: str) -> Column:

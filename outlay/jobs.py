@@ -16,7 +16,7 @@ from outlay.operators.tables import title_names
 from outlay.plans import ledger as L
 from outlay.plans import procurement as P
 from outlay.plans.report import procurement_report as _procurement_report
-from outlay.session import run_dir
+from outlay.session import job_dir, run_dir
 from outlay.sources import datasets, ledger_csv
 from outlay.streaming import ledger_streams
 
@@ -127,7 +127,7 @@ def tier_thresholds_approx(spark, root):
 
 def device_threshold_status(spark, root):
     t = _tiers(spark, root)
-    return P.device_threshold_status(t, P.tier_thresholds(t))
+    return P.device_threshold_status(t, P.tier_medians(t))
 
 
 def savings_projection(spark, root):
@@ -136,7 +136,7 @@ def savings_projection(spark, root):
 
 def company_savings(spark, root):
     t = _tiers(spark, root)
-    return P.company_savings(t, P.tier_thresholds(t))
+    return P.company_savings(t, P.tier_medians(t))
 
 
 def price_distribution(spark, root):
@@ -174,7 +174,7 @@ def report_column_titles(spark, root):
 
 
 def procurement_report(spark, root):
-    return _procurement_report(_p(spark, root), run_dir(spark, "procurement_report"))
+    return _procurement_report(_p(spark, root), job_dir(spark, "procurement_report", root))
 
 
 # ---------------------------------------------------------------- ledger
@@ -188,6 +188,10 @@ def ledger_category(spark, root):
     return L.ledger_category(_ledger(spark, root), "food_drink", START, END)
 
 
+def ledger_running_balance(spark, root):
+    return L.running_balance(_ledger(spark, root))
+
+
 def spending_by_category(spark, root):
     return L.spending_by_category(_ledger(spark, root), START, END)
 
@@ -205,8 +209,8 @@ def entry_date_validation(spark, root):
 
 
 def ledger_append(spark, root):
-    """Append the submitted forms to a new ledger dataset and return the appended rows."""
-    run = run_dir(spark, "ledger_append")
+    """Append the submitted forms to this folder's ledger dataset and return the appended rows."""
+    run = job_dir(spark, "ledger_append", root)
     forms = datasets.read_table(spark, root, "entry_forms")
     return L.append_entries(forms, f"{run}/ledger", f"{run}/rejected")
 
@@ -239,11 +243,11 @@ def ledger_csv_inferred_scan(spark, root):
 
 
 def stream_append(spark, root):
-    return ledger_streams.run_stream_append(spark, root, run_dir(spark, "stream_append"))
+    return ledger_streams.run_stream_append(spark, root, job_dir(spark, "stream_append", root))
 
 
 def stream_refresh(spark, root):
-    return ledger_streams.run_stream_refresh(spark, root, run_dir(spark, "stream_refresh"))
+    return ledger_streams.run_stream_refresh(spark, root, job_dir(spark, "stream_refresh", root))
 
 
 def vendor_price_spread(spark, root):

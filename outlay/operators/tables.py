@@ -62,7 +62,12 @@ def equal_width_histogram(points: DataFrame, group: Sequence[str], value: str, c
     for c in g:
         cond = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
         on = cond if on is None else on & cond
-    raw = F.ceil((F.col(value) - F.col("_lo")) / F.col("_w") - 0.5)
+    # The bin is the ceiling of over / (2 * range), taken from an exact remainder.
+    exact = {c: F.col(c).cast("decimal(18,6)") for c in (value, "_lo", "_hi")}
+    width = 2 * (exact["_hi"] - exact["_lo"])
+    over = 2 * (bins - 1) * (exact[value] - exact["_lo"]) - (exact["_hi"] - exact["_lo"])
+    left = F.pmod(over, width)
+    raw = F.round((over - left) / width).cast("bigint") + (left > 0).cast("int")
     binned = points.join(keyed, on).select(
         *g,
         F.when(F.col("_w") > 0, F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))).otherwise(F.lit(0)).alias("bin"),
@@ -108,14 +113,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 # Buckets per group in each selection pass of :func:`exact_quantiles`.
 SELECT_BUCKETS = 1 << 16
 
-# Largest number of (value, weight) rows of one group whose quantiles
-# :func:`exact_quantiles` computes inside one task; about 100 MB of map.
-IN_TASK_VALUES = 1_000_000
-
-# Largest selection state (two rows per group and fraction, a few numbers
-# each) that :func:`exact_quantiles` broadcasts; about 20 MB.
-BROADCAST_STATE_ROWS = 200_000
-
 
 def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
     """Equal-width bucket of ``v`` within [lo, hi]; never decreases as ``v`` grows."""
@@ -151,7 +148,6 @@ def exact_quantiles(
     fractions: Sequence[float],
     passes: int = 2,
     buckets: int = SELECT_BUCKETS,
-    in_task_values: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, each row counting ``weight`` times.
 
@@ -160,11 +156,7 @@ def exact_quantiles(
     order statistics around position ``fraction * (n - 1)``, as Spark's
     ``percentile`` does; missing values and non-positive weights are skipped.
 
-    The method is chosen by size.  One small aggregate finds the largest
-    group; when no group has more than ``in_task_values`` rows (default
-    :data:`IN_TASK_VALUES`), Spark's
-    ``percentile`` aggregates each group map-side and finishes it in one task.
-    Otherwise no task holds a whole group: each pass counts weight per equal-width
+    No task holds a whole group: each pass counts weight per equal-width
     value bucket (aggregated map-side, at most ``buckets`` rows per group),
     a running sum over the bucket counts picks the bucket holding each wanted
     rank, and the next pass splits that bucket's actual value range again.
@@ -180,13 +172,6 @@ def exact_quantiles(
     pts = points.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(
         *g, F.col(value).cast("double").alias("_v"), F.col(weight).cast("bigint").alias("_w")
     )
-    limit = IN_TASK_VALUES if in_task_values is None else in_task_values
-    sizes = pts.groupBy(*g).count().agg(F.max("count"), F.count(F.lit(1))).first()
-    largest, groups = sizes[0] or 0, sizes[1]
-    if largest <= limit:
-        qs = F.percentile(F.col("_v"), F.array(*[F.lit(float(f)) for f in fractions]), F.col("_w"))
-        return pts.groupBy(*g).agg(qs.alias("quantiles"))
-
     stats = pts.groupBy(*g).agg(F.sum("_w").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     pos = F.col("_f") * (F.col("_n") - 1).cast("double")
     wanted = stats.select(
@@ -195,21 +180,16 @@ def exact_quantiles(
     # Each rank once: the running sums below are per (group, rank).
     ranks = wanted.select(*g, F.explode(F.array("_below", "_above")).alias("_r")).distinct()
 
-    # The per-group tables joined to the points are broadcast when the group
-    # count bounds them; otherwise adaptive execution picks the join.
-    def small(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if groups * 2 * len(fractions) <= BROADCAST_STATE_ROWS else df
-
     # First pass: one bucket count per group serves every wanted rank.
     bucket = _bucket(F.col("_v"), F.col("_lo"), F.col("_hi"), buckets)
-    counts = null_safe_join(pts, small(stats.select(*g, "_lo", "_hi")), g, "inner").groupBy(
+    counts = null_safe_join(pts, stats.select(*g, "_lo", "_hi"), g, "inner").groupBy(
         *g, bucket.alias("_b")
     ).agg(F.sum("_w").alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"))
-    chosen = _take_rank(null_safe_join(counts, small(ranks), g, "inner").withColumn("_rem", F.col("_r")), g, "_b", "_c")
+    chosen = _take_rank(null_safe_join(counts, ranks, g, "inner").withColumn("_rem", F.col("_r")), g, "_b", "_c")
     state = chosen.select(*g, "_r", "_rem", F.col("_blo").alias("_lo"), F.col("_bhi").alias("_hi"))
 
     def inside(state: DataFrame) -> DataFrame:
-        joined = null_safe_join(pts, small(state), g, "inner")
+        joined = null_safe_join(pts, state, g, "inner")
         return joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
 
     for _ in range(passes - 1):
@@ -295,8 +275,16 @@ def map_columns(
     return df.withColumns(picked) if picked else df
 
 
+# Latin letters that have no accent to take off, and their usual ASCII spelling.
+PLAIN_LETTERS = str.maketrans(
+    {"ß": "ss", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "ø": "o", "Ø": "O", "ł": "l", "Ł": "L", "đ": "d", "Đ": "D", "ð": "d", "Ð": "D", "þ": "th", "Þ": "Th", "ı": "i"}
+)
+
+
 def _ascii_fold(text: str) -> str:
-    return unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode("ascii")
+    """Text with accents taken off; characters without an ASCII form stay."""
+    apart = unicodedata.normalize("NFKD", text.translate(PLAIN_LETTERS))
+    return "".join(c for c in apart if not unicodedata.combining(c))
 
 
 def clean_name(raw: str) -> str:
@@ -322,10 +310,10 @@ def clean_names(df: DataFrame) -> DataFrame:
     return df.toDF(*unique_names([clean_name(c) for c in df.columns]))
 
 
-# Words that stay in lower case inside a title, unless they open it.
+# Words that stay in lower case inside a title, unless they open it: articles,
+# coordinating conjunctions, and prepositions of up to four letters.
 SMALL_WORDS = frozenset(
-    "a an and are as at be but by en for from if in into is nor not of on or "
-    "per so than that the to v v. via vs vs. with".split()
+    "a an the and but for nor or so yet as at by from in into of off on onto out over per to up upon via with".split()
 )
 
 

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.dates import entry_date
@@ -34,7 +34,7 @@ FORM_AMOUNTS = {"income": "income", "food": "food_drink", "rent": "rent", "recre
 
 LEDGER_DDL = (
     "entry_id bigint, date date, income double, food_drink double, rent double, "
-    "recreation double, fashion double, recorded_at timestamp"
+    "recreation double, fashion double, recorded_at timestamp_ntz"
 )
 
 
@@ -95,6 +95,28 @@ def daily_category_totals(long_rows: DataFrame) -> DataFrame:
     )
 
 
+def running_balance(ledger: DataFrame) -> DataFrame:
+    """Income, spending and net of every date, and the balance of all dates up to it.
+
+    Missing amounts count as 0 and refunds keep their sign.  Entries are summed by
+    date first, so the running sum sees one row per date, however many
+    entries there are.
+    """
+    spent = sum((F.coalesce(F.col(c).cast("decimal(38,6)"), F.lit(0)) for c in SPENDING), F.lit(0).cast("decimal(38,6)"))
+    days = ledger.groupBy("date").agg(
+        F.coalesce(F.sum(F.col("income").cast("decimal(38,6)")), F.lit(0)).alias("income"), F.sum(spent).alias("spending")
+    )
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = F.col("income") - F.col("spending")
+    return days.select(
+        "date",
+        F.col("income").cast("double").alias("income"),
+        F.col("spending").cast("double").alias("spending"),
+        net.cast("double").alias("net"),
+        F.sum(net).over(so_far).cast("double").alias("balance"),
+    )
+
+
 def spending_by_category(ledger: DataFrame, start=None, end=None, as_of=None, categories: Sequence[str] = SPENDING) -> DataFrame:
     """Daily totals per spending category in range; zeros count, missing amounts do not."""
     rows = in_range(ledger, start, end, as_of)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from outlay.functions.expressions import (
+    exact_ratio,
     EXACT,
     exact_mean,
     exact_sum,
@@ -35,7 +36,7 @@ from outlay.operators.tables import (
     repeated_rows,
     top_n_per_group,
 )
-from outlay.session import work_dir
+from outlay.session import stored, work_dir
 
 VENDOR_A = "Halvorsen Cardio"
 VENDOR_B = "Brightwater Medical"
@@ -381,7 +382,7 @@ def price_summary_from_points(points: DataFrame) -> DataFrame:
     agg = pts.groupBy(G).agg(
         F.min(price).alias("min_price"),
         F.first("_q").alias("_q"),
-        (F.sum(price.cast("decimal(38,6)") * n) / F.sum(n)).cast("double").alias("mean_price"),
+        exact_ratio(F.sum(price.cast("decimal(38,6)") * n), F.sum(n)).alias("mean_price"),
         F.max(price).alias("max_price"),
         F.sum(price.cast("decimal(38,6)") * F.col("units_sum")).alias("_pu"),
         F.sum("units_sum").alias("_u"),
@@ -418,7 +419,7 @@ def _price_summary_approx(tiers: DataFrame, accuracy: int) -> DataFrame:
 
 def _finish_summary(agg: DataFrame) -> DataFrame:
     weighted = F.when(
-        (F.col("_um") == 0) & (F.col("_u") != 0), (F.col("_pu") / F.col("_u")).cast("double")
+        (F.col("_um") == 0) & (F.col("_u") != 0), exact_ratio(F.col("_pu"), F.col("_u"))
     )
     to_median = F.when(F.coalesce(F.col("_um_med"), F.lit(0)) == 0, F.coalesce(F.col("_u_med"), F.lit(0)).cast("double"))
     return agg.select(
@@ -434,6 +435,21 @@ def _finish_summary(agg: DataFrame) -> DataFrame:
     )
 
 
+def tier_medians(tiers: DataFrame) -> DataFrame:
+    """The median offer price of each (group, tier) as ``threshold``.
+
+    The result is stored as files, so the planner knows how small it is and can send it
+    to the offers instead of shuffling them.
+    """
+    work_dir(tiers.sparkSession)
+    return _medians(_price_points(tiers, [G, "tier"]).checkpoint(eager=True))
+
+
+def _medians(points: DataFrame) -> DataFrame:
+    median = exact_quantiles(points, [G, "tier"], "offer_price", "n", [0.5])
+    return stored(median.select(G, "tier", F.col("quantiles")[0].alias("threshold")), "tier-medians")
+
+
 def tier_price_points(tiers: DataFrame) -> DataFrame:
     """Distinct (group, tier, offer price) with row counts and unit totals, and the tier median.
 
@@ -442,16 +458,12 @@ def tier_price_points(tiers: DataFrame) -> DataFrame:
     row per distinct price and task through the shuffle.  The points are
     checkpointed to the shared checkpoint folder, since the median reads them
     once per selection pass; it comes from :func:`exact_quantiles`, which
-    never gathers a group-tier's prices in one task, is checkpointed too (one
+    never gathers a group-tier's prices in one task, is stored too (one
     row per group-tier) and is joined back as the ``threshold`` column.
     """
     work_dir(tiers.sparkSession)
     pts = _price_points(tiers, [G, "tier"]).checkpoint(eager=True)
-    median = exact_quantiles(pts, [G, "tier"], "offer_price", "n", [0.5]).select(
-        G, "tier", F.col("quantiles")[0].alias("threshold")
-    )
-    # One row per group-tier: materialized so every consumer reuses it.
-    return lookup(pts, median.checkpoint(eager=True), [G, "tier"])
+    return lookup(pts, _medians(pts), [G, "tier"])
 
 
 def tier_statistics(points: DataFrame) -> DataFrame:
@@ -780,7 +792,7 @@ def offer_round_history(proposals: DataFrame) -> DataFrame:
     round to the previous one then sees only a few rows per (group, company).
     """
     number = F.regexp_extract(F.col("source_file"), ROUND_PATTERN, 1)
-    rnd = F.when(number != "", number.cast("bigint"))
+    rnd = number.try_cast("bigint")
     price = F.col("offer_price")
     rounds = proposals.withColumn("round", rnd).groupBy(G, "company", "round").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),

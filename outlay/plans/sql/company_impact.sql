@@ -16,5 +16,5 @@ SELECT p.product_group, company, devices, avg_price, max_price, min_price, units
   CASE WHEN threshold_premium IS NOT NULL AND max_price > threshold_premium THEN 'Above Premium Threshold'
        WHEN threshold_mid_tier IS NOT NULL AND max_price > threshold_mid_tier THEN 'Above Mid-Tier Threshold'
        ELSE 'Within All Thresholds' END AS price_status,
-  CASE WHEN avg_price IS NOT NULL THEN (CASE WHEN (round_even((avg_price) * 100, 0) / 100 + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((round_even((avg_price) * 100, 0) / 100 + 0.0))) END AS avg_price_text, CASE WHEN max_price IS NOT NULL THEN (CASE WHEN (round_even((max_price) * 100, 0) / 100 + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((round_even((max_price) * 100, 0) / 100 + 0.0))) END AS max_price_text, CASE WHEN min_price IS NOT NULL THEN (CASE WHEN (round_even((min_price) * 100, 0) / 100 + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((round_even((min_price) * 100, 0) / 100 + 0.0))) END AS min_price_text
+  CASE WHEN avg_price IS NOT NULL THEN (CASE WHEN (CASE WHEN abs(avg_price::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(avg_price::DECIMAL(28,8) * 100) / 100 ELSE round(avg_price::DECIMAL(28,8), 2)::DOUBLE END + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((CASE WHEN abs(avg_price::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(avg_price::DECIMAL(28,8) * 100) / 100 ELSE round(avg_price::DECIMAL(28,8), 2)::DOUBLE END + 0.0))) END AS avg_price_text, CASE WHEN max_price IS NOT NULL THEN (CASE WHEN (CASE WHEN abs(max_price::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(max_price::DECIMAL(28,8) * 100) / 100 ELSE round(max_price::DECIMAL(28,8), 2)::DOUBLE END + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((CASE WHEN abs(max_price::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(max_price::DECIMAL(28,8) * 100) / 100 ELSE round(max_price::DECIMAL(28,8), 2)::DOUBLE END + 0.0))) END AS max_price_text, CASE WHEN min_price IS NOT NULL THEN (CASE WHEN (CASE WHEN abs(min_price::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(min_price::DECIMAL(28,8) * 100) / 100 ELSE round(min_price::DECIMAL(28,8), 2)::DOUBLE END + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((CASE WHEN abs(min_price::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(min_price::DECIMAL(28,8) * 100) / 100 ELSE round(min_price::DECIMAL(28,8), 2)::DOUBLE END + 0.0))) END AS min_price_text
 FROM p LEFT JOIN byt ON p.product_group IS NOT DISTINCT FROM byt.product_group

@@ -7,4 +7,4 @@ m AS (
   SELECT * FROM g
   UNION ALL
   SELECT NULL, true, coalesce(sum(revenue_a), 0), coalesce(sum(revenue_b), 0) FROM g)
-SELECT product_group, is_total, CASE WHEN revenue_a IS NOT NULL THEN (CASE WHEN (round_even((revenue_a) * 100, 0) / 100 + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((round_even((revenue_a) * 100, 0) / 100 + 0.0))) END AS revenue_a_text, CASE WHEN revenue_b IS NOT NULL THEN (CASE WHEN (round_even((revenue_b) * 100, 0) / 100 + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((round_even((revenue_b) * 100, 0) / 100 + 0.0))) END AS revenue_b_text FROM m
+SELECT product_group, is_total, CASE WHEN revenue_a IS NOT NULL THEN (CASE WHEN (CASE WHEN abs(revenue_a::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(revenue_a::DECIMAL(28,8) * 100) / 100 ELSE round(revenue_a::DECIMAL(28,8), 2)::DOUBLE END + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((CASE WHEN abs(revenue_a::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(revenue_a::DECIMAL(28,8) * 100) / 100 ELSE round(revenue_a::DECIMAL(28,8), 2)::DOUBLE END + 0.0))) END AS revenue_a_text, CASE WHEN revenue_b IS NOT NULL THEN (CASE WHEN (CASE WHEN abs(revenue_b::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(revenue_b::DECIMAL(28,8) * 100) / 100 ELSE round(revenue_b::DECIMAL(28,8), 2)::DOUBLE END + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((CASE WHEN abs(revenue_b::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(revenue_b::DECIMAL(28,8) * 100) / 100 ELSE round(revenue_b::DECIMAL(28,8), 2)::DOUBLE END + 0.0))) END AS revenue_b_text FROM m

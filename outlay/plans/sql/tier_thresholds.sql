@@ -9,4 +9,4 @@ WITH tiers AS (
   FROM tiers GROUP BY product_group, tier),
 thc AS (
   SELECT *, units / nullif(sum(units) OVER (PARTITION BY product_group), 0) AS coverage FROM th)
-SELECT product_group, tier, devices, units, threshold, coverage, CASE WHEN threshold IS NOT NULL THEN (CASE WHEN (round_even((threshold) * 100, 0) / 100 + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((round_even((threshold) * 100, 0) / 100 + 0.0))) END AS threshold_text, CASE WHEN coverage IS NOT NULL THEN format('{:,.1f}', round_even(coverage * 1000, 0) / 10 + 0.0) || '%' END AS coverage_text FROM thc
+SELECT product_group, tier, devices, units, threshold, coverage, CASE WHEN threshold IS NOT NULL THEN (CASE WHEN (CASE WHEN abs(threshold::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(threshold::DECIMAL(28,8) * 100) / 100 ELSE round(threshold::DECIMAL(28,8), 2)::DOUBLE END + 0.0) < 0 THEN '-' ELSE '' END) || 'S$ ' || format('{:,.2f}', abs((CASE WHEN abs(threshold::DECIMAL(28,8) * 1000 % 20) = 5 THEN trunc(threshold::DECIMAL(28,8) * 100) / 100 ELSE round(threshold::DECIMAL(28,8), 2)::DOUBLE END + 0.0))) END AS threshold_text, CASE WHEN coverage IS NOT NULL THEN format('{:,.1f}', round_even(coverage * 1000, 0) / 10 + 0.0) || '%' END AS coverage_text FROM thc

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -36,6 +37,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder below the work folder that every run of ``job`` over ``source`` shares."""
+    return f"{work_dir(spark)}/{job}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme of the file system Spark resolves it on.
 

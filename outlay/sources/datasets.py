@@ -46,8 +46,8 @@ def seed_if_absent(spark: SparkSession, path: str) -> DataFrame:
     Save mode ``ignore`` makes the write a no-op when the path exists, so an
     existing ledger is never overwritten.  Returns the ledger's rows.
     """
-    seed = spark.createDataFrame([SEED_ENTRY], LEDGER_DDL.replace(", recorded_at timestamp", ""))
-    seed.withColumn("recorded_at", F.current_timestamp().cast("timestamp")).write.mode("ignore").parquet(path)
+    seed = spark.createDataFrame([SEED_ENTRY], LEDGER_DDL.replace(", recorded_at timestamp_ntz", ""))
+    seed.withColumn("recorded_at", F.current_timestamp().cast("timestamp_ntz").cast("timestamp")).write.mode("ignore").parquet(path)
     return spark.read.parquet(path)
 
 

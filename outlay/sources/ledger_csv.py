@@ -30,17 +30,10 @@ DISPLAY_NAMES = {
 }
 AMOUNTS = ("income", "food_drink", "rent", "recreation", "fashion")
 
-# A comma that is followed by an even number of quote characters, i.e. one
-# that is not inside a quoted field.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: quoted text, possibly between spaces, or anything up to the next comma.
+_FIELD = ',( *"(?:[^"]|"")*+" *(?=,|$)|[^,]*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 
-# Lines per slice of a file for the join of data lines to the file's header:
-# a file is joined slice by slice, so one file holding a large share of all
-# lines is spread over many tasks, and its header is repeated once per slice.
-SLICE_LINES = 100_000
-
-
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into trimmed fields, honouring RFC 4180 quoting."""
 
@@ -50,7 +43,7 @@ def csv_fields(line: Column) -> Column:
         inner = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
         return F.when(quoted, F.trim(inner)).otherwise(f)
 
-    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)
 
 
 def _strip_cr(line: Column) -> Column:
@@ -95,45 +88,28 @@ def header_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def bind_by_header(lines: DataFrame, slice_lines: int = SLICE_LINES, last_lines: DataFrame | None = None) -> DataFrame:
+def bind_by_header(lines: DataFrame) -> DataFrame:
     """One row per data line with every ledger column as text, bound by header name.
 
     ``lines`` has ``file_path``, ``line_number`` (1 is the header) and ``line``.
-    Rows repeating a (file, line number) are copies of one line and give one
-    row.  Blank lines are skipped; a column the header does not name is NULL;
-    empty and ``NA`` cells are NULL.
-
-    Data lines are cut into slices of ``slice_lines`` consecutive line numbers
-    and shuffled once on (file, slice); copies are dropped inside that
-    partitioning.  A per-file aggregate of line numbers, combined map-side,
-    gives each file's last line, and the header is repeated once per slice of
-    its file for the join.  A file holding a third of all lines is thereby
-    spread over many tasks, a small file costs one header row, and nothing
-    the size of the data is broadcast.  A caller that already knows each
-    file's last line number passes it as ``last_lines`` (``file_path``,
-    ``_last``).
+    Blank lines are skipped; a column the header does not name is NULL, as are all
+    columns of a file without a header line; empty and ``NA`` cells are NULL.
+
+    The headers are one small row per file, joined to the lines as they are: the
+    planner broadcasts them while they are small, and splits a hot file's partition
+    otherwise.
     """
     clean = lines.select("file_path", "line_number", _strip_cr(F.col("line")).alias("line"))
-    slice_of = F.floor(F.col("line_number") / F.lit(slice_lines)).cast("bigint")
-    # The last line number reads two columns and aggregates map-side; the
-    # header lines are one per file (copies aside).
-    last = last_lines if last_lines is not None else lines.groupBy("file_path").agg(F.max("line_number").alias("_last"))
-    heads = clean.where(F.col("line_number") == 1).dropDuplicates(["file_path"])
-    headers = heads.join(last, "file_path").select(
-        "file_path",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("_last") / F.lit(slice_lines)).cast("bigint"))).alias(
-            "_slice"
-        ),
-        csv_fields(F.col("line")).alias("_header"),
+    headers = (
+        clean.where(F.col("line_number") == 1)
+        .groupBy("file_path")
+        .agg(F.first("line").alias("_line"))
+        .select("file_path", csv_fields(F.col("_line")).alias("_header"))
     )
-    rows = (
-        clean.where((F.col("line_number") > 1) & (F.trim(F.col("line")) != ""))
-        .withColumn("_slice", slice_of)
-        .repartition("file_path", "_slice")
-        .dropDuplicates(["file_path", "_slice", "line_number"])
-        .select("file_path", "_slice", "line_number", csv_fields(F.col("line")).alias("_fields"))
+    rows = clean.where((F.col("line_number") > 1) & (F.trim(F.col("line")) != "")).select(
+        "file_path", "line_number", csv_fields(F.col("line")).alias("_fields")
     )
-    j = rows.join(headers, ["file_path", "_slice"])
+    j = rows.join(headers, "file_path", "left")
 
     def cell(display: str) -> Column:
         idx = F.array_position(F.col("_header"), F.lit(display))
@@ -145,9 +121,9 @@ def bind_by_header(lines: DataFrame, slice_lines: int = SLICE_LINES, last_lines:
     )
 
 
-def parse_ledger_lines(lines: DataFrame, last_lines: DataFrame | None = None) -> DataFrame:
+def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     """Typed ledger rows from export lines: real dates and plain decimal amounts, else NULL."""
-    text = bind_by_header(lines, last_lines=last_lines)
+    text = bind_by_header(lines)
     return text.select(
         "file_path",
         F.col("line_number").cast("bigint").alias("line_number"),
@@ -184,7 +160,7 @@ def _amount_cell_counts(lines: DataFrame) -> dict[str, tuple[int, int, int]]:
         .groupBy("file_path", "pos")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.count_if(v.rlike(_INTEGER)).alias("ints"),
+            F.count_if(v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull()).alias("ints"),
             F.count_if(v.rlike(PLAIN_NUMBER)).alias("nums"),
         )
     )
@@ -218,7 +194,7 @@ def infer_ledger_lines(lines: DataFrame) -> DataFrame:
     return text.select("file_path", F.col("line_number").cast("bigint"), iso_date_or_null(F.col("date")).alias("date"), *cols)
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every CSV file under ``path`` as (file_path, line_number, line).
 
     Files are read as splittable text, so one large file is spread over many
@@ -226,8 +202,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     file order within a task) plus the number of lines in the file's earlier
     splits, taken from a small table with one row per split, checkpointed to
     the shared checkpoint folder.  The files are scanned twice, once for that
-    table and once for the lines; nothing is shuffled but the per-split table.  Also returns each file's last line
-    number (``file_path``, ``_last``), summed from the same per-split table.
+    table and once for the lines; nothing is shuffled but the per-split table.
     """
     raw = (
         spark.read.option("recursiveFileLookup", True)
@@ -251,14 +226,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     earlier = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file_path", "_split", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     number = F.col("_before") + F.col("_id") - F.col("_first") + 1
-    lines = raw.join(offsets, ["file_path", "_split"]).select("file_path", number.cast("bigint").alias("line_number"), "line")
-    last = splits.groupBy("file_path").agg(F.sum("_n").cast("bigint").alias("_last"))
-    return lines, last
-
-
-def file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every CSV file under ``path`` as (file_path, line_number, line); see :func:`_numbered_lines`."""
-    return _numbered_lines(spark, path)[0]
+    return raw.join(offsets, ["file_path", "_split"]).select("file_path", number.cast("bigint").alias("line_number"), "line")
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
@@ -271,5 +239,4 @@ def write_ledger_csv(ledger: DataFrame, path: str) -> None:
 
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed ledger rows from every CSV file under ``path``, each bound by its own header."""
-    lines, last = _numbered_lines(spark, path)
-    return parse_ledger_lines(lines, last)
+    return parse_ledger_lines(file_lines(spark, path))

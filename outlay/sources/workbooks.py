@@ -195,7 +195,8 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return number.cast(dtype)
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
-        return F.when(number == F.floor(number), number.cast(dtype))
+        whole = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(dtype))
+        return F.coalesce(whole, F.when(number == F.floor(number), number.cast(dtype)))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         micros = F.round((text.try_cast("decimal(30,15)") - _EPOCH_SERIAL) * _MICROS_PER_DAY).cast("bigint")
         epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())

@@ -27,15 +27,15 @@ from outlay.plans.ledger import (
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """A stream over the Parquet files of table ``name`` in ``folder``.
 
-    The schema is taken from the files already present; new files matching the
-    table's file name pattern are picked up as they land.
+    The table is one file or a folder of part files.  The schema is taken from the
+    files already present; new ones are picked up as they land.
     """
-    pattern = f"{name}.parquet"
-    schema = spark.read.parquet(f"{folder}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A pattern, since a plain path to a single file can't be streamed; it also matches a folder of part files.
+    return reader.parquet(f"{folder}/{name}.parque[t]")
 
 
 def start_stream_append(forms: DataFrame, out: str, available_now: bool = True) -> list[StreamingQuery]:

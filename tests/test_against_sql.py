@@ -33,11 +33,7 @@ MEDIAN_BASED = [
 
 
 @pytest.mark.parametrize("name", MEDIAN_BASED)
-def test_bucketed_selection_matches_statement(spark, data_root, monkeypatch, name):
-    from outlay.operators import tables
-
-    # Force the path taken for groups too large for one task.
-    monkeypatch.setattr(tables, "IN_TASK_VALUES", 0)
+def test_medians_match_statement_on_odd_rows(spark, data_root, name):
     root = os.path.join(data_root, "odd")
     got = getattr(jobs, name)(spark, root).collect()
     expected = duck(root).execute(result_sql.statement(name)).fetchall()

@@ -132,3 +132,10 @@ def test_repeated_entries(spark):
     df = spark.createDataFrame(rows, L.LEDGER_DDL)
     got = [(r.entry_id, r.first_entry_id, r.copies) for r in L.repeated_entries(df).collect()]
     assert got == [(11, 10, 2)]
+
+
+def test_running_balance(spark):
+    rows = [("2025-01-03", 10.0, 1.0, None, 2.0, -0.5), ("2025-01-01", None, 4.1, 0.2, None, None), ("2025-01-03", 0.3, None, None, None, None), ("2025-01-02", None, None, None, None, None)]
+    df = spark.createDataFrame(rows, "date string, income double, food_drink double, rent double, recreation double, fashion double")
+    got = [tuple(r) for r in L.running_balance(df).orderBy("date").collect()]
+    assert got == [("2025-01-01", 0.0, 4.3, -4.3, -4.3), ("2025-01-02", 0.0, 0.0, 0.0, -4.3), ("2025-01-03", 10.3, 2.5, 7.8, 3.5)]

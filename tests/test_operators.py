@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from outlay.operators.tables import map_columns
+from outlay.functions.expressions import half_even
+from outlay.operators.tables import equal_width_histogram, map_columns
 
 
 def test_map_columns_selectors(spark):
@@ -42,10 +43,22 @@ def test_exact_quantiles_equal_percentile(spark):
     expected = {
         r.g: r.q for r in usable.groupBy("g").agg(F.percentile("v", F.array(*map(F.lit, fractions)), F.col("w")).alias("q")).collect()
     }
-    # in_task_values=0 forces the bucketed selection; the default takes percentile.
-    for passes, buckets, limit in ((1, 2, 0), (2, 3, 0), (2, 1 << 16, 0), (3, 5, 0), (2, 1 << 16, 10**6)):
-        out = exact_quantiles(df, ["g"], "v", "w", fractions, passes, buckets, in_task_values=limit)
+    for passes, buckets in ((1, 2), (2, 3), (2, 1 << 16), (3, 5)):
+        out = exact_quantiles(df, ["g"], "v", "w", fractions, passes, buckets)
         got = {r.g: r.quantiles for r in out.collect()}
         assert got.keys() == expected.keys()
         for g, q in expected.items():
-            assert got[g] == pytest.approx(q, rel=1e-12, abs=1e-9), (passes, buckets, limit, g)
+            assert got[g] == pytest.approx(q, rel=1e-12, abs=1e-9), (passes, buckets, g)
+
+
+def test_histogram_edge_belongs_to_the_lower_bin(spark):
+    rows = [("g", 0.01), ("g", 0.15), ("g", 0.075)]  # width 0.01: 0.075 is the edge between bins 6 and 7
+    df = spark.createDataFrame([(g, v, 1) for g, v in rows], "g string, v double, n bigint")
+    found = {r.bin for r in equal_width_histogram(df, ["g"], "v", "n", 15).collect() if r.rows}
+    assert found == {0, 6, 14}
+
+
+def test_half_cents_round_to_even(spark):
+    values = [591.565, 8357.665, 2.675, 2.665, -0.005, 1.005, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [r[0] for r in df.select(half_even("v")).collect()] == [591.56, 8357.66, 2.68, 2.66, 0.0, 1.0, None]

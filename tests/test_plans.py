@@ -58,24 +58,21 @@ def test_no_python_in_the_aggregation_plans(spark, data_root):
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
 
 
-def test_export_lines_shuffle_once_on_file_and_slice(spark, data_root):
-    # Without a broadcast, as when the header table is large: the lines are
-    # shuffled once, copies dropped inside that partitioning, and the join is
-    # keyed on (file, slice) so no single file is one task's work.
+def test_export_lines_are_not_shuffled(spark, data_root):
+    # Only the header lines are: one row per file, broadcast to the lines as they are read.
+    text = plan_text(jobs.ledger_csv_typed_scan(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("Arguments: hashpartitioning(") == 1
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_thresholds_join_leaves_the_offers_in_place(spark, data_root):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
     try:
-        text = plan_text(jobs.ledger_csv_typed_scan(spark, os.path.join(data_root, "sf0.001")))
+        text = plan_text(jobs.device_threshold_status(spark, os.path.join(data_root, "sf0.001")))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    shuffles = [line for line in text.splitlines() if line.startswith("Arguments: hashpartitioning(")]
-    keyed = [line for line in shuffles if "file_path" in line and "_slice" in line]
-    assert len(keyed) == 2  # the lines, and the header repeated per slice
-    # plus two per-file aggregates (header copies, last line), which join
-    # each other without another shuffle
-    assert len(shuffles) == 4
-    left_keys = [line for line in text.splitlines() if line.startswith("Left keys")]
-    assert any("file_path" in k and "_slice" in k for k in left_keys)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
 # Settings under which adaptive execution treats a partition of a few

@@ -4,9 +4,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from outlay.operators.tables import clean_name, title_name, unique_names
-from outlay.sources import ledger_csv
+from outlay.sources import datasets, ledger_csv
 
 LINES = "file_path string, line_number bigint, line string"
 
@@ -34,40 +35,58 @@ def test_binds_by_header_and_nulls_bad_cells(spark):
     assert (r.date, r.income, r.rent, r.food_drink) == (None, 7.0, 4.0, None)
 
 
-def test_copied_lines_give_one_row_each(spark):
-    # Made-up export of one large file; every line, header included, appears twice.
-    lines = [("big.csv", 1, "date,Income,Rent")] + [
+def test_lines_bind_to_their_own_header(spark, tmp_path):
+    # Made-up exports; the header of big.csv is stored twice and none.csv has none.
+    lines = [("big.csv", 1, "date,Income,Rent"), ("big.csv", 1, "date,Income,Rent")] + [
         ("big.csv", n, f"2025-06-{1 + n % 28:02d},{n},{n % 7}") for n in range(2, 402)
-    ] + [("small.csv", 1, "Rent,date"), ("small.csv", 2, "5,2025-06-01")]
-    df = spark.createDataFrame(lines, LINES)
-    once = sorted(ledger_csv.parse_ledger_lines(df).collect())
-    twice = sorted(ledger_csv.parse_ledger_lines(df.unionByName(df)).collect())
-    assert twice == once and len(once) == 401
-    assert {r.line_number: r.income for r in once if r.file_path == "big.csv"} == {n: float(n) for n in range(2, 402)}
-    names = ledger_csv.header_names(df.unionByName(df)).orderBy("file_path", "position").collect()
-    assert [(r.file_path, r.clean_name) for r in names] == [
-        ("big.csv", "date"), ("big.csv", "income"), ("big.csv", "rent"), ("small.csv", "rent"), ("small.csv", "date")
-    ]
-
-
-def test_slices_of_a_file_bind_like_one(spark, tmp_path):
-    # Made-up export: one long file cut into many slices, a short one, and
-    # copies of some lines; tiny slices must bind exactly as one slice does.
-    lines = [("long.csv", 1, "Rent,date,Income")] + [
-        ("long.csv", n, f"{n % 9},2025-06-{1 + n % 28:02d},{n}") for n in range(2, 300)
-    ] + [("short.csv", 1, "date,Income"), ("short.csv", 2, "2025-06-01,5")]
-    df = spark.createDataFrame(lines, LINES)
-    df = df.unionByName(df.where("line_number % 10 = 0"))
-    whole = sorted(ledger_csv.bind_by_header(df).collect())
-    for size in (1, 7, 64):
-        assert sorted(ledger_csv.bind_by_header(df, slice_lines=size).collect()) == whole
-    assert len(whole) == 299
-    # Real files: the last line numbers come from the per-split counts.
+    ] + [("small.csv", 1, "Rent,date"), ("small.csv", 2, "5,2025-06-01"), ("none.csv", 2, "2025-06-01,5")]
+    rows = ledger_csv.parse_ledger_lines(spark.createDataFrame(lines, LINES)).collect()
+    assert {r.line_number: r.income for r in rows if r.file_path == "big.csv"} == {n: float(n) for n in range(2, 402)}
+    assert len(rows) == 402
+    assert [(r.date, r.rent) for r in rows if r.file_path == "small.csv"] == [(dt.date(2025, 6, 1), 5.0)]
+    assert [(r.date, r.income) for r in rows if r.file_path == "none.csv"] == [(None, None)]
     path = tmp_path / "exports"
     path.mkdir()
-    (path / "a.csv").write_text("\n".join(line for f, _, line in lines if f == "long.csv") + "\n")
-    got = sorted((r.line_number, r.income, r.rent) for r in ledger_csv.read_ledger_csv(spark, str(path)).collect())
-    assert got == [(n, float(n), float(n % 9)) for n in range(2, 300)]
+    (path / "a.csv").write_text("\n".join(line for f, n, line in lines[1:] if f == "big.csv") + "\n")
+    got = sorted((r.line_number, r.income) for r in ledger_csv.read_ledger_csv(spark, str(path)).collect())
+    assert got == [(n, float(n)) for n in range(2, 402)]
+
+
+def test_long_and_quoted_lines(spark):
+    # Made-up line with very many quoted cells, then one with spaces around its quotes.
+    wide = ",".join(['"a, ""b"""'] * 5000)
+    rows = spark.createDataFrame([(wide,), (' "x, y" , z,,"q"',), ("",)], "line string").select(ledger_csv.csv_fields(F.col("line"))).collect()
+    assert rows[0][0] == ['a, "b"'] * 5000
+    assert rows[1][0] == ["x, y", "z", "", "q"]
+    assert rows[2][0] == [""]
+
+
+def test_export_dates_need_two_digits(spark):
+    lines = [("a.csv", 1, "date,Income"), ("a.csv", 2, "2025-6-5,1"), ("a.csv", 3, "2025/06/05,99999999999999999999")]
+    frame = spark.createDataFrame(lines, LINES)
+    assert [r.date for r in ledger_csv.parse_ledger_lines(frame).orderBy("line_number").collect()] == [None, dt.date(2025, 6, 5)]
+    assert dict(ledger_csv.infer_ledger_lines(frame).dtypes)["income"] == "double"
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_files_and_folders(spark, data_root, tmp_path, parts):
+    import shutil
+
+    from outlay.streaming import ledger_streams
+
+    forms = spark.read.parquet(f"{data_root}/sf0.001/entry_forms.parquet")
+    if parts > 1:
+        forms.repartition(parts).write.parquet(f"{tmp_path}/entry_forms.parquet")
+    else:
+        shutil.copy(f"{data_root}/sf0.001/entry_forms.parquet", tmp_path)
+    first = ledger_streams.run_stream_append(spark, str(tmp_path), f"{tmp_path}/out").count()
+    assert first > 0
+    assert ledger_streams.run_stream_append(spark, str(tmp_path), f"{tmp_path}/out").count() == first
+
+
+def test_recorded_times_keep_their_clock(spark, tmp_path):
+    ledger = datasets.seed_if_absent(spark, f"{tmp_path}/none.parquet")
+    assert dict(ledger.dtypes)["recorded_at"] == "timestamp_ntz"
 
 
 def test_inferred_types(spark):
@@ -102,6 +121,7 @@ def test_header_names(spark):
     got = [r.clean_name for r in ledger_csv.header_names(spark.createDataFrame(lines, LINES)).orderBy("position").collect()]
     assert got == ["food_drink", "creme_brulee", "food_drink_2", "x2nd", "x", "rent"]
     assert clean_name("Food & Drink") == "food_drink"
+    assert (clean_name("Łódź"), clean_name("a€b"), clean_name("Maß")) == ("lodz", "a_b", "mass")
     assert unique_names(["a", "a", "b", "a"]) == ["a", "a_2", "b", "a_3"]
 
 
