@@ -47,7 +47,7 @@ def seed_if_absent(spark: SparkSession, path: str) -> DataFrame:
     existing ledger is never overwritten.  Returns the ledger's rows.
     """
     seed = spark.createDataFrame([SEED_ENTRY], LEDGER_DDL.replace(", recorded_at timestamp_ntz", ""))
-    seed.withColumn("recorded_at", F.current_timestamp().cast("timestamp_ntz").cast("timestamp")).write.mode("ignore").parquet(path)
+    seed.withColumn("recorded_at", F.current_timestamp().cast("timestamp_ntz")).write.mode("ignore").parquet(path)
     return spark.read.parquet(path)
 
 
