@@ -133,6 +133,24 @@ def test_byte_index_finds_every_close_pair(spark, bits):
     assert found == {frozenset((i, j)) for i, a in enumerate(prints) for j, b in enumerate(prints[:i]) if (a ^ b).bit_count() <= bits}
 
 
+@pytest.mark.parametrize("bits", [0, 1, 2, 3])
+def test_crowded_keys_link_the_same_fingerprints(spark, monkeypatch, bits):
+    monkeypatch.setattr(simhash, "CROWDED", 2)
+    draw = random.Random(bits)
+    start = draw.getrandbits(64)
+    prints = {draw.getrandbits(64) for _ in range(5)} | {start ^ sum(1 << i for i in draw.sample(range(64), n % 6)) for n in range(40)}
+    prints = sorted(prints)
+    frame = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)], "first_id long, fingerprint long")
+    found = simhash.links(frame, bits)
+    close = [(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints[:i]) if (a ^ b).bit_count() <= bits]
+    component = list(range(len(prints)))
+    for _ in prints:
+        for i, j in close:
+            component[i] = component[j] = min(component[i], component[j])
+    linked = {r.id: r.component for r in components.smallest_reachable(found, "one", "other").collect()}
+    assert [linked.get(i, i) for i in range(len(prints))] == component
+
+
 def test_components_of_chains_and_stars(spark):
     draw = random.Random(1)
     names = draw.sample(range(1000), 200)
