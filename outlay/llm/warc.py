@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -126,7 +127,8 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                 store, local = pafs.FileSystem.from_uri(path)
                 rows, held = [], 0
                 with store.open_input_file(local) as stream:
-                    for row in salvage(stream, stream.size()):
+                    # Small records then share one read from storage.
+                    for row in salvage(io.BufferedReader(stream, CHUNK), stream.size()):
                         if not payloads:
                             row["payload"] = None
                         rows.append(row | {"archive": path})
