@@ -176,7 +176,7 @@ class Space:
                 if len(ids) > k:  # one of them may be the query itself
                     kth = np.partition(scores, len(ids) - k - 1, axis=1)[:, len(ids) - k - 1].astype(np.float64)
                     squares = (queries.astype(np.float64) ** 2).sum(axis=1) + self.longest - 2 * kth
-                    radius = float(np.sqrt(np.maximum(squares, 0.0)).max() * (1 + 1e-9) + 1e-3)
+                    radius = float(np.sqrt(np.maximum(squares, 0.0)).max() * (1 + 1e-9) + 1e-3 + 1e-6 * np.sqrt(self.longest))
                 out.append((row.asked, radius))
             yield pd.DataFrame(out, columns=["asked", "radius"])
 
