@@ -24,10 +24,15 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group, once."""
-    classes = simhash.near_duplicates(docs, "doc_id", "text")
-    kept = classes.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of every near-duplicate group, that with the smallest id.
+
+    Documents without an id, or with the same one, are told apart by their texts.
+    """
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(identity.alias("row"), F.struct(*columns(docs)).alias("doc"))
+    classes = simhash.near_duplicates(rows.select("row", F.col("doc.text").alias("text")), "row", "text")
+    kept = classes.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
