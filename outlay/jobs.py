@@ -177,6 +177,21 @@ def procurement_report(spark, root):
     return _procurement_report(_p(spark, root), job_dir(spark, "procurement_report", root))
 
 
+def cheaper_equivalents(spark, root):
+    return P.cheaper_equivalents(_p(spark, root))
+
+
+def revenue_crosstab(spark, root):
+    """Write the revenue table of all companies and return its cells."""
+    path = f"{job_dir(spark, 'revenue_crosstab', root)}/table"
+    P.write_revenue_crosstab(_summary(spark, root), path)
+    return P.crosstab_cells(spark.read.parquet(path))
+
+
+def standardised_proposals(spark, root):
+    return P.standardised_proposals(_p(spark, root))
+
+
 # ---------------------------------------------------------------- ledger
 
 
@@ -215,6 +230,14 @@ def ledger_append(spark, root):
     return L.append_entries(forms, f"{run}/ledger", f"{run}/rejected")
 
 
+def ledger_import_exports(spark, root):
+    """Merge the exported files into the ledger, set unreadable lines aside and return the added entries."""
+    folder = job_dir(spark, "ledger_import_exports", root)
+    entries, rejected = ledger_csv.readable_entries(datasets.read_table(spark, root, "ledger_exports"))
+    rejected.write.mode("overwrite").parquet(f"{folder}/rejected")
+    return L.import_entries(_ledger(spark, root), entries, folder)
+
+
 def ledger_load_or_empty(spark, root):
     return datasets.load_or_empty(spark, f"{root}/ledger.parquet")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from outlay.functions.dates import entry_date
 from outlay.functions.expressions import exact_sum
-from outlay.operators.tables import repeated_rows
+from outlay.operators.tables import null_safe_join, repeated_rows
 
 # Amount columns of the stored ledger and the labels used in reports.
 CATEGORY_LABELS = {
@@ -166,12 +166,14 @@ def append_entries(forms: DataFrame, ledger_path: str, rejected_path: str) -> Da
     once the other has finished.  Returns the rows this call appended, read
     back from storage.
     """
-    batch = uuid.uuid4().hex
     validated = validate_entries(forms)
-    outputs = (
-        (accepted_entries(validated), ledger_path),
-        (rejected_entries(validated), rejected_path),
-    )
+    return append_batch(accepted_entries(validated), rejected_entries(validated), ledger_path, rejected_path)
+
+
+def append_batch(accepted: DataFrame, rejected: DataFrame, ledger_path: str, rejected_path: str) -> DataFrame:
+    """Append both sets of rows to their datasets; returns the accepted ones read back."""
+    batch = uuid.uuid4().hex
+    outputs = ((accepted, ledger_path), (rejected, rejected_path))
 
     def append(rows: DataFrame, path: str) -> None:
         rows.withColumn("batch_id", F.lit(batch)).write.mode("append").parquet(path)
@@ -179,8 +181,42 @@ def append_entries(forms: DataFrame, ledger_path: str, rejected_path: str) -> Da
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         for done in [pool.submit(append, rows, path) for rows, path in outputs]:
             done.result()
-    spark = forms.sparkSession
-    return spark.read.parquet(ledger_path).where(F.col("batch_id") == batch).drop("batch_id")
+    return accepted.sparkSession.read.parquet(ledger_path).where(F.col("batch_id") == batch).drop("batch_id")
+
+
+def append_partial_entries(submissions: DataFrame, ledger_path: str, rejected_path: str) -> DataFrame:
+    """Append submissions that may leave fields out, and set those with an invalid date aside.
+
+    ``submissions`` has ``form_id``, ``submitted_at``, ``date_text`` (NULL if left out) and
+    ``amounts``, a map from ledger column to amount holding only what was given.  A date left
+    out is the day of submission and an amount left out is 0; an amount given as
+    missing stays missing.  Returns the appended rows; a rerun appends again.
+    """
+    date = F.when(F.col("date_text").isNull(), F.to_date("submitted_at")).otherwise(entry_date("date_text"))
+    dated = submissions.withColumn("date", date)
+    amounts = [F.when(F.map_contains_key("amounts", c), F.col("amounts")[c]).otherwise(0.0).alias(c) for c in AMOUNTS]
+    accepted = dated.where("date is not null").select("form_id", "date", *amounts)
+    return append_batch(accepted, dated.where("date is null").drop("date"), ledger_path, rejected_path)
+
+
+def import_entries(ledger: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+    """Merge entries from exported files into a ledger, adding only what it lacks.
+
+    ``entries`` has ``file_path``, ``date`` and the amounts.  Files may overlap, so an equal
+    entry counts as often as in the file that holds it most often; what the ledger holds
+    less often is added.  Writes ``<folder>/added`` and the merged ``<folder>/ledger``, where
+    added entries have no id or recording time, replacing an earlier run's.  Returns the added entries.
+    """
+    entry = ["date", *AMOUNTS]
+    wanted = entries.groupBy("file_path", *entry).agg(F.count("*").alias("_n")).groupBy(*entry).agg(F.max("_n").alias("_wanted"))
+    held = ledger.groupBy(*entry).agg(F.count("*").alias("_held"))
+    lacking = F.col("_wanted") - F.coalesce("_held", F.lit(0))
+    added = null_safe_join(wanted, held, entry).withColumn("_lacking", lacking).where("_lacking > 0")
+    added = added.select(*entry, F.explode(F.sequence(F.lit(1).cast("long"), "_lacking"))).select(*entry)
+    added.write.mode("overwrite").parquet(f"{folder}/added")
+    added = ledger.sparkSession.read.schema(added.schema).parquet(f"{folder}/added")
+    ledger.unionByName(added, allowMissingColumns=True).write.mode("overwrite").parquet(f"{folder}/ledger")
+    return added
 
 
 def monthly_totals(ledger: DataFrame) -> DataFrame:

@@ -679,16 +679,21 @@ def threshold_insights(statistics: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- negotiation
 
 
-def negotiation_priority(
-    proposals: DataFrame, statuses: Sequence[str] = ELIGIBLE_STATUSES, bonus: float = FEATURE_BONUS
-) -> DataFrame:
-    """Eligible offers scored by units x offer price x (1 + bonus x feature count)."""
-    eligible = proposals.where(
+def eligible_offers(proposals: DataFrame, statuses: Sequence[str] = ELIGIBLE_STATUSES) -> DataFrame:
+    """Offers open to negotiation: a wanted status, and an offer price up to the list price."""
+    return proposals.where(
         F.col("registration_status").isin(list(statuses))
         & F.col("list_price").isNotNull()
         & F.col("offer_price").isNotNull()
         & (F.col("offer_price") <= F.col("list_price"))
     )
+
+
+def negotiation_priority(
+    proposals: DataFrame, statuses: Sequence[str] = ELIGIBLE_STATUSES, bonus: float = FEATURE_BONUS
+) -> DataFrame:
+    """Eligible offers scored by units x offer price x (1 + bonus x feature count)."""
+    eligible = eligible_offers(proposals, statuses)
     features = ((F.col("mri") == "Y").cast("bigint") + (F.col("remote_monitoring") == "Y").cast("bigint"))
     units = F.coalesce(F.col("units"), F.lit(0.0))
     return eligible.select(
@@ -839,3 +844,149 @@ def repeated_proposals(proposals: DataFrame, ignore: Sequence[str] = ("sheet_row
     return repeated_rows(proposals, "proposal_id", ignore).select(
         "proposal_id", "first_proposal_id", "copies", "source_file", "sheet_row", G, "company", "device_name"
     )
+
+
+# ---------------------------------------------------------------- rival devices
+
+
+def cheaper_equivalents(proposals: DataFrame, statuses: Sequence[str] = ELIGIBLE_STATUSES) -> DataFrame:
+    """Per eligible offer, the cheapest rival's offer that is at least as good, and the saving of switching.
+
+    At least as good means the same group, no shorter longevity or warranty (a missing
+    one is the shortest) and every feature the offer has.  Ties go to the smaller
+    ``proposal_id``; without a strictly cheaper rival the alternative is NULL and the saving 0.
+
+    Offers are never paired.  They are first reduced to the cheapest one per
+    combination of properties; a running minimum over falling longevity then gives the
+    cheapest offer that is at least as good as each combination.  So that a
+    company is not its own rival, these minimums are kept for the companies with each
+    binary digit of their number set and unset: any rival differs in some digit.
+    """
+    spark = proposals.sparkSession
+    shortest = F.lit(float("-inf"))
+    offers = eligible_offers(proposals, statuses).select(
+        "proposal_id",
+        G,
+        "company",
+        "offer_price",
+        F.coalesce("units", F.lit(0.0)).alias("_units"),
+        F.coalesce("longevity_years", shortest).alias("_longevity"),
+        F.coalesce("warranty_years", shortest).alias("_warranty"),
+        flag_is("mri", "Y").alias("_mri"),
+        flag_is("remote_monitoring", "Y").alias("_remote"),
+    )
+    # One row per company.
+    names = [row.company for row in offers.select("company").distinct().collect()]
+    numbers = spark.createDataFrame(list(enumerate(names)), "_number int, company string")
+    offers = null_safe_join(offers, numbers, ["company"])
+    digits = range(max(2, len(names).bit_length()))
+    sides = [(d, side, f"_best_{d}_{side}") for d in digits for side in (0, 1)]
+
+    def digit(d: int) -> Column:
+        return F.shiftright("_number", d).bitwiseAND(F.lit(1))
+
+    offer = F.struct("offer_price", "proposal_id", "company")
+    kinds = offers.groupBy(G, "_mri", "_remote", "_warranty", "_longevity").agg(
+        *[F.min(F.when(digit(d) == side, offer)).alias(name) for d, side, name in sides]
+    )
+    # Each combination also serves offers with fewer features or a shorter warranty; warranties come in few lengths.
+    wanted = kinds.select(G, F.col("_warranty").alias("_least")).distinct()
+    served = null_safe_join(kinds, wanted, [G], "inner").where(F.col("_warranty") >= F.col("_least"))
+    for flag in ("_mri", "_remote"):
+        less = F.when(F.col(flag), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))
+        served = served.withColumn(flag, F.explode(less))
+    place = [G, "_mri", "_remote", "_least"]
+    served = served.groupBy(*place, "_longevity").agg(*[F.min(name).alias(name) for *_, name in sides])
+    as_long = Window.partitionBy(*place).orderBy(F.desc("_longevity")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    best = served.select(
+        *place[:3], F.col("_least").alias("_warranty"), "_longevity", *[F.min(name).over(as_long).alias(name) for *_, name in sides]
+    )
+    rivals = [F.when(digit(d) == 0, F.col(f"_best_{d}_1")).otherwise(F.col(f"_best_{d}_0")) for d in digits]
+    found = null_safe_join(offers, best, [G, "_mri", "_remote", "_warranty", "_longevity"]).withColumn("_rival", F.least(*rivals))
+    cheaper = F.when(F.col("_rival.offer_price") < F.col("offer_price"), F.col("_rival"))
+    saving = (F.col("offer_price") - cheaper["offer_price"]) * F.col("_units")
+    return found.select(
+        "proposal_id",
+        G,
+        "company",
+        "offer_price",
+        cheaper["proposal_id"].alias("alternative_id"),
+        cheaper["company"].alias("alternative_company"),
+        cheaper["offer_price"].alias("alternative_price"),
+        F.coalesce(saving, F.lit(0.0)).alias("saving"),
+    )
+
+
+# ---------------------------------------------------------------- revenue of all companies
+
+
+def write_revenue_crosstab(summary: DataFrame, path: str) -> None:
+    """Write revenue with one row per product group, a TOTAL row and one column per company.
+
+    Takes :func:`vendor_summary`.  A cell is 0 if the company has offers but no revenue in
+    the group, and NULL if it has none.  Company names may differ only in case, so
+    columns are called ``company_1`` and so on; each one's metadata holds the
+    company's name, or none for offers without a company.
+    """
+    revenue = F.coalesce(F.sum("revenue_sum"), F.lit(0)).cast("double").alias("revenue")
+    cells = summary.groupBy(G, F.lit(False).alias("is_total"), "company").agg(revenue)
+    totals = summary.groupBy(F.lit(None).cast("string").alias(G), F.lit(True).alias("is_total"), "company").agg(revenue)
+    # One row per column of the table.
+    names = [row.company for row in summary.select("company").distinct().orderBy(F.asc_nulls_last("company")).collect()]
+    numbers = summary.sparkSession.createDataFrame(list(enumerate(names, 1)), "_number int, company string")
+    numbered = null_safe_join(cells.union(totals), numbers, ["company"])
+    wide = numbered.groupBy(G, "is_total").pivot("_number", list(range(1, len(names) + 1)) or [0]).agg(F.first("revenue"))
+    columns = [
+        F.col(f"`{i}`").alias(f"company_{i}", metadata={} if name is None else {"company": name}) for i, name in enumerate(names, 1)
+    ]
+    wide.select(G, "is_total", *columns).write.mode("overwrite").parquet(path)
+
+
+def crosstab_cells(table: DataFrame) -> DataFrame:
+    """The cells of a table from :func:`write_revenue_crosstab`, empty ones included."""
+    cells = [
+        F.struct(F.lit(field.metadata.get("company")).cast("string").alias("company"), F.col(field.name).alias("revenue"))
+        for field in table.schema.fields[2:]
+    ]
+    listed = F.array(*cells).cast("array<struct<company:string,revenue:double>>")
+    return table.select(G, "is_total", F.inline(listed))
+
+
+# ---------------------------------------------------------------- one spelling per value
+
+TEXT_COLUMNS = (G, "company", "device_name", "product_code", "mri", "remote_monitoring", "registration_status")
+FLAG_COLUMNS = ("mri", "remote_monitoring")
+NO_VALUE = ("", "-", "N/A")
+
+
+def standardised_proposals(proposals: DataFrame) -> DataFrame:
+    """Proposals with one spelling per value and each offer once.
+
+    Text loses its outer white space, marks for "no value" become NULL and flags ``Y``
+    or ``N``.  Values of a column that differ only in case take the most frequent
+    spelling, ties going to the first by code point.  Rows then equal in all but
+    ``proposal_id`` and ``sheet_row`` are one offer: the first is kept, with the
+    number of ``copies``.
+    """
+    trimmed = {c: F.regexp_replace(c, r"(?U)^\s+|\s+\z", "") for c in TEXT_COLUMNS}
+    clean = proposals.withColumns({c: F.when(~text.isin(*NO_VALUE), text) for c, text in trimmed.items()})
+    for c in FLAG_COLUMNS:
+        folded = F.lower(c)
+        clean = clean.withColumn(c, F.when(folded == "yes", "Y").when(folded == "no", "N").otherwise(F.col(c)))
+
+    values = clean.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in TEXT_COLUMNS])))
+    spellings = values.where("value is not null").groupBy("column", "value").agg(F.count("*").alias("rows"))
+    usual = spellings.groupBy("column", F.lower("value").alias("_folded")).agg(
+        F.min_by("value", F.struct(-F.col("rows"), "value")).alias("_usual"), F.count("*").alias("_spellings")
+    )
+    # Stored, so that the planner knows how few values have several spellings.
+    usual = stored(usual.where("_spellings > 1"), "spellings")
+    for c in TEXT_COLUMNS:
+        own = usual.where(F.col("column") == c).select("_folded", "_usual")
+        clean = clean.join(own, F.lower(c) == F.col("_folded"), "left").withColumn(c, F.coalesce("_usual", c)).drop("_folded", "_usual")
+
+    content = [c for c in proposals.columns if c not in ("proposal_id", "sheet_row")]
+    offers = clean.groupBy(*content).agg(
+        F.min(F.struct("proposal_id", "sheet_row")).alias("_first"), F.count("*").cast("bigint").alias("copies")
+    )
+    return offers.select("*", "_first.*").select(*proposals.columns, "copies")

@@ -89,7 +89,7 @@ def header_names(lines: DataFrame) -> DataFrame:
 
 
 def bind_by_header(lines: DataFrame) -> DataFrame:
-    """One row per data line with every ledger column as text, bound by header name.
+    """One row per data line (as ``raw_line``) with every ledger column as text, bound by header name.
 
     ``lines`` has ``file_path``, ``line_number`` (1 is the header) and ``line``.
     Blank lines are skipped; a column the header does not name is NULL, as are all
@@ -99,7 +99,7 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
     planner broadcasts them while they are small, and splits a hot file's partition
     otherwise.
     """
-    clean = lines.select("file_path", "line_number", _strip_cr(F.col("line")).alias("line"))
+    clean = lines.select("file_path", "line_number", _strip_cr(F.col("line")).alias("line"), F.col("line").alias("raw_line"))
     headers = (
         clean.where(F.col("line_number") == 1)
         .groupBy("file_path")
@@ -107,7 +107,7 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
         .select("file_path", csv_fields(F.col("_line")).alias("_header"))
     )
     rows = clean.where((F.col("line_number") > 1) & (F.trim(F.col("line")) != "")).select(
-        "file_path", "line_number", csv_fields(F.col("line")).alias("_fields")
+        "file_path", "line_number", "raw_line", csv_fields(F.col("line")).alias("_fields")
     )
     j = rows.join(headers, "file_path", "left")
 
@@ -117,7 +117,7 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
         return F.when(~raw.isin("", "NA"), raw)
 
     return j.select(
-        "file_path", "line_number", *[cell(display).alias(col) for col, display in DISPLAY_NAMES.items()]
+        "file_path", "line_number", "raw_line", *[cell(display).alias(col) for col, display in DISPLAY_NAMES.items()]
     )
 
 
@@ -132,6 +132,21 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def readable_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed entries of the lines that can be read in full, and the other lines as they are.
+
+    A line can't be read if its date is missing or not real, or if an amount is given
+    but is no plain number.
+    """
+    text = bind_by_header(lines)
+    typed = [iso_date_or_null(F.col("date")).alias("date"), *[plain_number(F.col(c)).alias(c) for c in AMOUNTS]]
+    unreadable = iso_date_or_null(F.col("date")).isNull()
+    for c in AMOUNTS:
+        unreadable |= F.col(c).isNotNull() & plain_number(F.col(c)).isNull()
+    rejected = text.where(unreadable).select("file_path", "line_number", F.col("raw_line").alias("line"))
+    return text.where(~unreadable).select("file_path", "line_number", *typed), rejected
+
+
 def _amount_cell_counts(lines: DataFrame) -> dict[str, tuple[int, int, int]]:
     """Per amount column: present cells, integer cells and plain-number cells.
 
