@@ -24,15 +24,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every near-duplicate group, that with the smallest id.
+    """Keep one document of every near-duplicate group, that with the smallest hash of id and text.
 
-    Documents without an id, or with the same one, are told apart by their texts.
+    Documents without an id, or with the same one, are so told apart by their texts.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.select(identity.alias("row"), F.struct(*columns(docs)).alias("doc"))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.struct(*columns(docs)).alias("doc"))
     classes = simhash.near_duplicates(rows.select("row", F.col("doc.text").alias("text")), "row", "text")
     kept = classes.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("row"))
-    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row", "doc_id"]).select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
