@@ -18,14 +18,9 @@ def smallest_reachable(links: DataFrame, one: str, other: str) -> DataFrame:
     """
     high, low = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     edges = stored(links.select(high, low).filter("high > low").distinct(), "links")
-    state = summary(edges)
-    while True:
+    while not settled(edges):
         edges = stored(hang_smaller(hang_larger(edges)), "links")
-        before, state = state, summary(edges)
-        if state == before:
-            return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).union(
-                edges.select("low", "low").distinct()
-            )
+    return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).union(edges.select("low", "low").distinct())
 
 
 def hang_larger(edges: DataFrame) -> DataFrame:
@@ -43,6 +38,8 @@ def hang_smaller(edges: DataFrame) -> DataFrame:
     return near.union(least.select("hub", "least")).filter("high > low").distinct()
 
 
-def summary(edges: DataFrame) -> tuple:
-    """A count and a checksum that tell whether a round changed anything."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
+def settled(edges: DataFrame) -> bool:
+    """Whether every id hangs on one smaller id only, and nothing hangs on an id that hangs itself."""
+    ends = edges.select(F.col("high").alias("id"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(edges.select("low", F.lit(0), F.lit(1)))
+    ties = ends.groupBy("id").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return ties.filter("hangs + holds > 1").count() == 0
