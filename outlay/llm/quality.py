@@ -53,8 +53,8 @@ def train(
     draw = np.random.default_rng(seed)
     vectors = draw.uniform(-1 / width, 1 / width, (1 << bits, width)).astype(np.float32)
     output = np.zeros((2, width), np.float32)
-    features = [(*counted(text, bits), label) for text, label in sample]
-    features = [(found, times / times.sum(), label) for found, times, label in features if len(found)]
+    counts = ((*counted(text, bits), label) for text, label in sample)
+    features = [(found.astype(np.int32), times / times.sum(), label) for found, times, label in counts if len(found)]
     prior = float(np.mean([label for _, label in sample])) if sample else 0.5
     if len({label for *_, label in features}) < 2:
         return SubwordClassifier(np.full(1 << bits, np.log((prior + 1e-6) / (1 - prior + 1e-6)), np.float32), bits, prior)
