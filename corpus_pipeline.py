@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.llm import jobs, mixing, quality, secrets, simhash
+from outlay.llm import jobs, mixing, packing, quality, secrets, simhash
 from outlay.session import stored
 
 
@@ -54,8 +54,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack all documents into token sequences of equal attention cost."""
-    return jobs.pieces(docs)
+    """Pack all documents into token sequences of equal attention cost; the rows hold the tokens."""
+    return packing.pack_documents(docs, "doc_id", "text", jobs.tokenizer_file())
 
 
 STAGES = [

@@ -35,12 +35,12 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences of at most 2048, one row per piece with a checksum of its ids."""
-    return pieces(table(spark, folder, "documents"))
+    packed = packing.pack_documents(table(spark, folder, "documents"), "doc_id", "text", tokenizer_file())
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
-def pieces(documents: DataFrame) -> DataFrame:
-    packed = packing.pack_documents(documents, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.SubwordClassifier:
