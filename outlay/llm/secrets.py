@@ -98,7 +98,25 @@ def spans_text(secrets: Column) -> Column:
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[removed credential]") -> Column:
-    """The text with every live secret replaced by ``mark``."""
-    live = F.transform(F.filter(secrets, lambda s: s["live"]), lambda s: F.substring(text, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
-    longest_first = F.array_sort(F.array_distinct(live), lambda a, b: F.length(b) - F.length(a))
-    return F.aggregate(longest_first, text, lambda left, secret: F.replace(left, secret, F.lit(mark)))
+    """The text with every live secret replaced by ``mark``, overlapping ones by a single mark.
+
+    ``secrets`` are ordered by start.  What stands between the spans is also freed of
+    further copies of the same secrets, which patterns may miss within longer words.
+    """
+    live = F.filter(secrets, lambda s: s["live"])
+
+    def part(start: Column, end: Column) -> Column:
+        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def after(done: Column, span: Column) -> Column:
+        between = F.concat(part(done["end"], span["start"]), F.lit(mark))
+        return F.struct(
+            F.greatest(done["end"], span["end"]).alias("end"),
+            F.concat(done["text"], F.when(span["start"] < done["end"], F.lit("")).otherwise(between)).alias("text"),
+        )
+
+    none = F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text"))
+    whole = F.aggregate(live, none, after, lambda done: F.concat(done["text"], part(done["end"], F.length(text).cast("long"))))
+    copies = F.array_distinct(F.transform(live, lambda s: part(s["start"], s["end"])))
+    longest_first = F.array_sort(copies, lambda a, b: F.length(b) - F.length(a))
+    return F.aggregate(longest_first, whole, lambda left, secret: F.replace(left, secret, F.lit(mark)))

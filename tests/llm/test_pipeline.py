@@ -17,3 +17,15 @@ def test_packed_corpus_holds_its_tokens(spark):
         own = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start)
         ids = np.concatenate([np.frombuffer(r.token_ids, np.uint32) for r in own]).tolist()
         assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_overlapping_credentials_are_removed_whole(spark):
+    # Invented credentials.
+    long, path = "myServiceProductionV2DatabaseUser_password=hunter2", "a/Long/path0/to/some/place/of/files/token=abcdefg1"
+    vendor = "ghp_" + "a1B2" * 5
+    texts = [f"𝒳 {long} end", f"see {path}, {path}", f"{vendor} and x{vendor} stay out", "nothing here", None]
+    docs = spark.createDataFrame([(i, t, "en", "a", t and len(t)) for i, t in enumerate(texts)], SCHEMA)
+    rows = {r.doc_id: r for r in corpus_pipeline.redact_secrets(spark, docs, "").collect()}
+    mark = "[removed credential]"
+    assert [rows[i].text for i in range(5)] == [f"𝒳 {mark} end", f"see {mark}, {mark}", f"{mark} and x{mark} stay out", "nothing here", None]
+    assert rows[0].n_chars == len(rows[0].text)
