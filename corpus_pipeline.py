@@ -6,7 +6,7 @@ columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outlay.llm import jobs, mixing, packing, quality, secrets, simhash
@@ -46,11 +46,18 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their target weights."""
-    mix = mixing.mix_sources(docs, "doc_id", "source", mixing.word_count(docs["text"]))
-    times = stored(mix.groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("times")).filter("times > 0"), "copies")
-    repeated = docs.join(times, docs["doc_id"].eqNullSafe(times["of"]))
-    return repeated.select(*columns(docs), F.explode(F.sequence(F.lit(1), times["times"]))).select(*columns(docs))
+    """Repeat or drop documents so that the sources reach their target weights.
+
+    Rows are told apart by a hash of id, text and source.  Those equal in all three
+    weigh the same, so they share their copies evenly.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text", "source").alias("row"), F.struct(*columns(docs)).alias("doc"))
+    mix = mixing.mix_sources(rows.select("row", "doc.source", "doc.text"), "row", "source", mixing.word_count(F.col("text")))
+    times = stored(mix.groupBy(F.col("doc_id").alias("row")).agg(F.sum("copies").alias("times"), F.count("*").alias("equal")).filter("times > 0"), "copies")
+    place = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    copies = F.floor(F.col("times") / F.col("equal")) + (place <= F.col("times") % F.col("equal")).cast("int")
+    repeated = rows.join(times, "row").select("doc", copies.cast("int").alias("copies"))
+    return repeated.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 
 import corpus_pipeline
@@ -29,3 +31,13 @@ def test_overlapping_credentials_are_removed_whole(spark):
     mark = "[removed credential]"
     assert [rows[i].text for i in range(5)] == [f"𝒳 {mark} end", f"see {mark}, {mark}", f"{mark} and x{mark} stay out", "nothing here", None]
     assert rows[0].n_chars == len(rows[0].text)
+
+
+def test_mix_reaches_targets_without_ids(spark):
+    sources = ["a"] * 300 + ["b"] * 300
+    texts = ["the same text" if i % 3 == 0 else f"text number {i}" for i in range(600)]
+    docs = spark.createDataFrame([(None, t, "en", s, len(t)) for t, s in zip(texts, sources, strict=True)], SCHEMA)
+    words = Counter()
+    for row in corpus_pipeline.mix_sources(spark, docs, "").collect():
+        words[row.source] += len(row.text.split())
+    assert abs(words["a"] - 600) <= 6 and abs(words["b"] - 1200) <= 6
