@@ -12,35 +12,86 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
 WORD = re.compile(r"[^\W_]+(?:[.'-][^\W_]+)*")
 
-#: Usual notices of public licenses, by SPDX identifier.
+#: Usual notices of public licenses, by SPDX identifier. Those that name a version or variant
+#: are kept too short to match without it, or stand beside their siblings.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0.",
+        "under the Apache License 2.0",
+        "under the Apache 2.0 License",
+        "under the Apache-2.0 License",
+    ],
+    "BSD-2-Clause": ["under the BSD 2-Clause License", "under the 2-Clause BSD License", "under the Simplified BSD License"],
+    "BSD-3-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "under the BSD 3-Clause License",
+        "under the 3-Clause BSD License",
+        "under the New BSD License",
+    ],
+    "ISC": ["under the ISC License"],
+    "MIT": ["Released under the MIT License.", "Licensed under the MIT License", "Distributed under the MIT License", "under the terms of the MIT License", "available under the MIT License"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "under the Mozilla Public License 2.0",
+        "under the Mozilla Public License, version 2.0",
+    ],
 }
-
-
-def find_licenses(documents: DataFrame, key: str, text: str, templates: dict[str, str] | None = None, coverage: float = 0.9) -> DataFrame:
+for _name, _title in {"GPL": "GNU General", "LGPL": "GNU Lesser General", "AGPL": "GNU Affero General"}.items():
+    for _version in {"GPL": ("2", "3"), "LGPL": ("2.1", "3"), "AGPL": ("3",)}[_name]:
+        _spdx = f"{_name}-{_version}" + ("" if "." in _version else ".0")
+        _notice = f"is free software you can redistribute it and/or modify it under the terms of the {_title} Public License as published by the Free Software Foundation"
+        NOTICES[f"{_spdx}-only"] = [
+            f"This work is licensed under the {_title} Public License, version {_version}.",
+            f"under the {_title} Public License version {_version}",
+            f"under the {_title} Public License v{_version}",
+            f"{_notice} version {_version} of the License",
+        ]
+        NOTICES[f"{_spdx}-or-later"] = [f"{_notice} either version {_version} of the License or at your option any later version"]
+for _code, _title in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _scope in {"4.0": "International", "3.0": "Unported"}.items():
+        NOTICES[f"CC-{_code}-{_version}"] = [
+            f"Licensed under CC {_code} {_version}.",
+            f"under CC {_code} {_version}",
+            f"under a Creative Commons {_title} {_version} {_scope} License",
+            f"under the Creative Commons {_title} {_version} {_scope} License",
+            f"Creative Commons {_title} {_version}",
+        ]
+
+
+def all_templates() -> dict[str, list[str]]:
+    """The notices and the full license texts, these with and without what follows their terms."""
+    found = {name: list(notices) for name, notices in NOTICES.items()}
+    for file in (files("outlay.llm") / "licenses").iterdir():
+        if file.name.endswith(".txt"):
+            text = file.read_text(encoding="utf-8")
+            found.setdefault(file.name.removesuffix(".txt"), []).extend(dict.fromkeys((text, text.partition("END OF TERMS AND CONDITIONS")[0])))
+    return found
+
+
+def find_licenses(documents: DataFrame, key: str, text: str, templates: dict[str, list[str]] | None = None, coverage: float = 0.9) -> DataFrame:
     """Passages of each text that cover at least ``coverage`` of a template's words.
 
     Returns one row per passage: ``doc_id``, ``license``, ``start`` and ``end``
     (code points, end exclusive), ``coverage`` and ``passage``.  Case and
     punctuation between words don't count.  Where templates claim overlapping
-    passages, the one with more matched words wins, then the higher coverage, then
-    the name.  Null, empty and unlicensed texts give no rows; repeated rows repeat theirs.
+    passages, the one with most matched words less missing ones wins, then the higher
+    coverage, the shorter passage and the name.  Null, empty and unlicensed texts give no rows; repeated rows repeat theirs.
     """
-    wanted = {name: words(notice)[0] for name, notice in (templates or NOTICES).items()}
+    wanted = [Template(name, words(notice)[0]) for name, notices in (templates or all_templates()).items() for notice in notices]
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -58,19 +109,35 @@ def words(text: str) -> tuple[list[str], list[tuple[int, int]]]:
     return [m[0].lower() for m in found], [m.span() for m in found]
 
 
-def passages(text: str, templates: dict[str, list[str]], coverage: float) -> list[tuple]:
+class Template:
+    """A notice's words and where each kind of word stands in it."""
+
+    def __init__(self, name: str, template: list[str]) -> None:
+        self.name, self.words = name, template
+        self.places: dict[str, list[int]] = {}
+        for place, word in enumerate(template):
+            self.places.setdefault(word, []).append(place)
+        self.kinds, self.counts = frozenset(template), Counter(template)
+        #: Words that may stand between two neighbours in a passage.
+        self.gap = min(30, max(10, len(template) // 4))
+
+
+def passages(text: str, templates: list[Template], coverage: float) -> list[tuple]:
     """The best non-overlapping passages of a text, in order."""
     tokens, spans = words(text)
     present, found = set(tokens), []
-    for name, template in templates.items():
-        kinds = set(template)
-        if len(kinds & present) < coverage * len(kinds) - (1 - coverage) * len(template):
+    places: dict[str, list[int]] = {}
+    for template in templates:
+        size = len(template.words)
+        spare = int((1 - coverage) * size + 1e-9)
+        if not size or len(template.kinds) - len(template.kinds & present) > spare:
             continue
-        for first in candidates(tokens, template, coverage):
-            pairs = align(tokens, template, first, first + 2 * len(template), 0, len(template))
-            if template and len(pairs) >= coverage * len(template):
-                low, high = pairs[0][0], pairs[-1][0]
-                found.append((-len(pairs), -len(pairs) / len(template), high - low, name, low, high))
+        if not places:
+            for place, word in enumerate(tokens):
+                places.setdefault(word, []).append(place)
+        for pairs in aligned(tokens, places, template, spare):
+            low, high = pairs[0][0], pairs[-1][0]
+            found.append((size - 2 * len(pairs), -len(pairs) / size, high - low, template.name, low, high))
     taken: list[tuple[int, int]] = []
     out = []
     for _, share, _, name, low, high in sorted(found):
@@ -81,17 +148,42 @@ def passages(text: str, templates: dict[str, list[str]], coverage: float) -> lis
     return sorted(out, key=lambda row: row[1])
 
 
-def candidates(tokens: list[str], template: list[str], coverage: float) -> Iterator[int]:
-    """Starts of windows, twice a template long, that hold enough of its words.
+def aligned(tokens: list[str], places: dict[str, list[int]], template: Template, spare: int) -> Iterator[list[tuple[int, int]]]:
+    """Alignments that leave at most ``spare`` of the template's words without a partner.
 
-    Windows start at every half template, so each passage up to one and a
-    half times as long as the template lies whole in one of them.
+    Of any ``spare + 1`` kinds of words, each such passage holds one.  The rarest
+    serve as anchors, and from each the passage reaches as far as the template's
+    next words follow in the text.
     """
-    wanted, size = Counter(template), len(template)
-    for first in range(0, max(1, len(tokens) - size // 2), max(1, size // 2)):
-        window = tokens[first : first + 2 * size]
-        if sum((Counter(w for w in window if w in wanted) & wanted).values()) >= coverage * size:
-            yield first
+    size, done = len(template.words), []
+    rarest = sorted(template.kinds, key=lambda word: (len(places.get(word, ())) * len(template.places[word]), word))
+    for word in rarest[: spare + 1]:
+        for at in places.get(word, ()):
+            for place in template.places[word]:
+                if any(low <= at <= high for low, high in done):
+                    break
+                low = reach(places, template, at, range(place - 1, -1, -1), -1)
+                high = reach(places, template, at, range(place + 1, size), 1)
+                if high - low + 1 < size - spare or (Counter(tokens[low : high + 1]) & template.counts).total() < size - spare:
+                    continue
+                pairs = align(tokens, template.words, low, at, 0, place)
+                pairs += [(at, place), *align(tokens, template.words, at + 1, high + 1, place + 1, size)]
+                found = len(pairs) >= size - spare
+                # Where half of a long text fits, its other words would lead to the same alignment.
+                if found or size > 50 and len(pairs) > size // 2:
+                    done.append((pairs[0][0], pairs[-1][0]))
+                if found:
+                    yield pairs
+
+
+def reach(places: dict[str, list[int]], template: Template, at: int, order: range, step: int) -> int:
+    """The last place in the text, in one direction, that the template's words lead to."""
+    for number in order:
+        there = places.get(template.words[number], ())
+        near = bisect_left(there, at + 1) if step > 0 else bisect_left(there, at) - 1
+        if 0 <= near < len(there) and abs(there[near] - at) <= template.gap + 1:
+            at = there[near]
+    return at
 
 
 def align(a: list[str], b: list[str], a_from: int, a_to: int, b_from: int, b_to: int) -> list[tuple[int, int]]:

@@ -63,6 +63,26 @@ def test_license_passages(spark):
     ]
 
 
+def test_usual_license_wordings(spark):
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    full = {name: texts[-1] for name, texts in license_scan.all_templates().items() if len(texts[-1]) > 500}
+    assert {"MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-only"} <= set(full)
+    wordings = [
+        ("MIT", "Licensed under the MIT License"),
+        ("MIT", "Released by Acme Research Ltd under the terms of the MIT License"),
+        ("GPL-3.0-or-later", gpl),
+        ("GPL-2.0-or-later", gpl.replace("version 3", "version 2")),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        *full.items(),
+    ]
+    rows = documents(spark, [f"Some words first. {text} More words." for _, text in wordings])
+    found = [(r.doc_id, r.license) for r in license_scan.find_licenses(rows, "doc_id", "text").collect()]
+    assert sorted(found) == [(i, name) for i, (name, _) in enumerate(wordings)]
+    twice = documents(spark, [f"{full['MIT']} Between. {full['MIT']}", "The MIT museum is under new management, and the license to sell tea was released."])
+    assert [(r.doc_id, r.license) for r in license_scan.find_licenses(twice, "doc_id", "text").collect()] == [(0, "MIT")] * 2
+
+
 def test_alignment_recurses_into_gaps():
     a, b = "x the a the b the y".split(), "the a the b the".split()
     assert license_scan.align(a, b, 0, len(a), 0, len(b)) == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
