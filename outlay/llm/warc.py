@@ -27,6 +27,8 @@ from outlay.session import full_uri, run_dir, stored
 
 MEMBER = b"\x1f\x8b\x08"
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+#: What follows every record.
+CLOSING = b"\r\n\r\n"
 CHUNK = 1 << 20
 #: Longest header block looked for at the start of a record.
 HEADER_BYTES = 1 << 16
@@ -247,11 +249,15 @@ def read_record(stream: BinaryIO, offset: int, size: int) -> tuple[dict, int]:
             raise Damaged("the record is longer than the archive")
         stream.seek(offset)
         data = stream.read(until + 4)
-        end += len(data[until:]) if data[until:].strip(b"\r\n") == b"" else 0
-    else:
-        end = offset + length
-        if len(data) != until + 4:
-            raise Damaged("the length differs from the declared one", end)
+        row, after = describe(fields, data[cut + 4 : until]), data[until:]
+        sure = row["kind"] != "revisit" and fields.get("warc-payload-digest", "").startswith("sha1:")
+        # Only the archive's end may cut the closing lines short; a matching digest also proves the length.
+        if not sure and not CLOSING.startswith(after):
+            raise Damaged("the record doesn't end where its length says")
+        return row, end + len(after) - len(after.lstrip(b"\r\n"))
+    end = offset + length
+    if len(data) != until + 4:
+        raise Damaged("the length differs from the declared one", end)
     return describe(fields, data[cut + 4 : until], end), end
 
 
@@ -275,8 +281,11 @@ def header_fields(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def describe(fields: dict[str, str], block: bytes, end: int) -> dict:
-    """A record's row; the payload is what follows the HTTP header, where there is one."""
+def describe(fields: dict[str, str], block: bytes, end: int | None = None) -> dict:
+    """A record's row; the payload is what follows the HTTP header, where there is one.
+
+    ``end`` is where the next record starts, if that doesn't rest on the declared length.
+    """
     kind = fields.get("warc-type", "unknown")
     http, payload = {}, block
     if fields.get("content-type", "").startswith("application/http"):

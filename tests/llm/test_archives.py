@@ -1,5 +1,6 @@
 import hashlib
 import io
+import re
 
 import pytest
 
@@ -55,11 +56,21 @@ def test_salvage_recovers_the_records_around_damage(packed, damage):
     data = b"".join(parts)
     found = list(warc.salvage(io.BytesIO(data), len(data)))
     lost = {"overwritten": {"1"}, "cut out": {"1"}, "noise before": set(), "cut end": {"3"}}[damage]
-    if damage == "cut out" and not packed:
-        lost = {"1", "2"} & ({"1", "2"} - {r.get("record_id") for r in found})
-        assert "1" in lost
     assert {r["record_id"] for r in found if r["kind"] != "gap"} == {"0", "1", "2", "3"} - lost
     gaps = [r for r in found if r["kind"] == "gap"]
     assert gaps and all(r["problem"] and r["end"] > r["start"] for r in gaps)
     assert [r["start"] for r in found] == [0, *(r["end"] for r in found)][:-1]
     assert found[-1]["end"] == len(data)
+
+
+@pytest.mark.parametrize("digests", [True, False])
+@pytest.mark.parametrize("extra", [-30, 40, 700])
+def test_wrong_lengths_cost_no_other_record(digests, extra):
+    parts = records(4)
+    if not digests:
+        parts = [re.sub(rb"WARC-Payload-Digest: \S+\r\n", b"", part) for part in parts]
+    parts[1] = re.sub(rb"Content-Length: (\d+)", lambda m: b"Content-Length: %d" % (int(m[1]) + extra), parts[1], count=1)
+    data = b"".join(parts)
+    found = list(warc.salvage(io.BytesIO(data), len(data)))
+    assert [r.get("record_id") for r in found] == ["0", None, "2", "3"]
+    assert (found[1]["start"], found[1]["end"]) == (len(parts[0]), len(parts[0] + parts[1]))
