@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.llm import license_scan, mixing, packing, quality, secrets, simhash, toxicity, vector_search
+from outlay.llm import importance, language_id, license_scan, mixing, packing, quality, secrets, simhash, toxicity, vector_search
 
 #: Labelled documents a classifier is fitted on at most.
 TRAINING_ROWS = 4000
@@ -94,3 +94,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         secrets.spans_text(F.col("secrets")).alias("spans"),
         F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"),
     )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's predicted language; a fifth of the documents, by checksum of the key, serves only to measure it."""
+    documents = table(spark, folder, "documents")
+    apart = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    network = language_id.train(language_id.labelled_passages(documents.filter(~apart), "doc_id", "text", "lang"))
+    found = documents.select("doc_id", apart.alias("held_out"), language_id.identify(F.col("text"), network).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.probability").alias("score"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark texts."""
+    return importance.importance_sample(table(spark, folder, "documents"), "doc_id", "text", table(spark, folder, "benchmark"), "text")

@@ -41,7 +41,7 @@ def mix_sources(
     """
     sizes = stored(documents.select(documents[f"`{key}`"].alias("doc_id"), documents[f"`{source}`"].alias("source"), size.alias("size")), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
-    turns = numbered(totals, F.asc_nulls_last("source")).withColumn(
+    turns = numbered(totals, [F.asc_nulls_last("source")]).withColumn(
         "weight", F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.col("number") % len(weights) + 1).cast("int"))
     )
     turns = stored(turns, "source-weights")
@@ -64,9 +64,9 @@ def mix_sources(
     )
 
 
-def numbered(frame: DataFrame, order: Column) -> DataFrame:
+def numbered(frame: DataFrame, order: list[Column]) -> DataFrame:
     """Rows numbered from 0 in a global order, without bringing them to one task."""
-    ordered = stored(frame.repartitionByRange(order).sortWithinPartitions(order).withColumn("at", F.monotonically_increasing_id()), "ordered")
+    ordered = stored(frame.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()), "ordered")
     part, place = F.shiftright("at", 33), F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = ordered.groupBy(part.alias("part")).agg(F.count("*").alias("rows")).select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from outlay.llm import quality, text_features, toxicity
+from outlay.llm import language_id, quality, text_features, toxicity
 
 SYLLABLES = "ba ke lo mi nu ra se to vi za".split()
 
@@ -57,3 +57,53 @@ def test_clean_risk_never_falls_below_zero():
     toxic, general = np.full(4, 5.0), np.full(4, -5.0)
     assert (toxicity.risk_slopes(toxic, general, 0.5)[4:] < 0).all()
     assert (toxicity.risk_slopes(-toxic, general + 9, 0.5)[4:] > 0).all()
+
+
+def test_language_of_held_out_texts(spark):
+    draw = random.Random(3)
+    # Invented languages, told apart by their syllables.
+    tongues = {"aa": "ba ke lo mi".split(), "bb": "stra öng pfu ich".split(), "cc": "нра зве ощу ки".split()}
+
+    def line(language):
+        return " ".join("".join(draw.choices(tongues[language], k=3)) for _ in range(draw.randrange(2, 60)))
+
+    rows = [(i, line(language), language) for i in range(200) for language in tongues]
+    odd = [(1, None, "aa"), (2, "", "aa"), (3, "1234 !?", None), (None, line("aa"), "aa"), (4, line("bb") * 3000, None)]
+    documents = spark.createDataFrame([*rows[:450], *odd], "id long, body string, lang string")
+    network = language_id.train(language_id.labelled_passages(documents.withColumn("id", F.col("id") + F.crc32("body")), "id", "body", "lang", 150))
+    shown = spark.createDataFrame([*rows[450:], *odd], "id long, body string, lang string")
+    found = shown.select("id", "body", "lang", language_id.identify(F.col("body"), network).alias("found")).collect()
+    assert np.mean([r.found.language == r.lang for r in found[:150]]) >= 0.98
+    assert [r.found.language for r in found[150:]] == ["und", "und", "und", "aa", "bb"]
+    assert all(0 <= r.found.probability <= 1 for r in found) and found[150].found.probability == 0
+
+
+def test_language_without_labels():
+    assert language_id.train([]).predict(["some text", None]) == (["und", "und"], [0, 0])
+
+
+def test_windows_hold_the_whole_text():
+    texts = ["é" * 1000, "x", None, "?", "long " * 9000]
+    read = {}
+    for owners, windows, lengths in language_id.batched_windows(texts):
+        assert len(windows) <= language_id.BATCH
+        for owner, window, length in zip(owners, windows, lengths, strict=True):
+            read[owner] = read.get(owner, b"") + window[:length].tobytes()
+    assert read == {0: texts[0].encode(), 1: b"x", 4: texts[4].encode()}
+
+
+def test_gradients_equal_differences():
+    draw = np.random.default_rng(5)
+    network = language_id.train([("abc", "a"), ("xyz", "b")], filters=2, epochs=0)
+    for weight in (*network.filters, network.output, network.offsets):
+        weight[...] = draw.normal(size=weight.shape)
+    windows, labels = draw.integers(0, 256, (3, 20)).astype(np.uint8), np.array([0, 1, 1])
+
+    def loss():
+        return -np.log(network.probabilities(windows)[np.arange(3), labels]).mean()
+
+    for weight, slope in zip([*network.filters, network.output, network.offsets], language_id.gradients(network, windows, labels), strict=True):
+        place = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        before, step = loss(), 1e-2
+        weight[place] += step
+        assert abs((loss() - before) / step - slope[place]) < 0.05 * abs(slope[place]) + 1e-3
