@@ -105,8 +105,12 @@ def labelled_passages(documents: DataFrame, key: str, text: str, language: str,
     Texts are chosen by a hash of the key, and a hash also says where the passage starts.
     """
     known = documents.select(documents[f"`{key}`"].alias("doc"), documents[f"`{language}`"].cast("string").alias("language")).dropna()
+    # Hashes are spread evenly, so this leaves little more than ``rows`` texts of a language to rank.
+    sizes = known.groupBy("language").agg(F.count("*").alias("texts"))
+    low = F.xxhash64("doc") / float(1 << 64) + 0.5 < F.lit(1.2 * rows) / F.col("texts")
     place = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("doc"), "doc"))
-    chosen = known.dropDuplicates(["doc"]).withColumn("place", place).filter(F.col("place") <= rows).drop("place")
+    chosen = known.join(sizes, "language").filter(low).select("doc", "language").dropDuplicates(["doc"])
+    chosen = chosen.withColumn("place", place).filter(F.col("place") <= rows).drop("place")
     texts = documents.select(documents[f"`{key}`"].alias("id"), documents[f"`{text}`"].alias("text"))
     start = F.pmod(F.xxhash64("id", F.lit("start")), F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int") + 1
     # At most ``rows`` keys per language, so sending them to every task is safe.
