@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -110,44 +111,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, on, how).drop(*[f"_r_{k}" for k in keys])
 
 
-# Buckets per group in each selection pass of :func:`exact_quantiles`.
-SELECT_BUCKETS = 1 << 16
-
-
-def _bucket(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    """Equal-width bucket of ``v`` within [lo, hi]; never decreases as ``v`` grows."""
-    scaled = F.floor((v - lo) / (hi - lo) * F.lit(float(buckets)))
-    return (
-        F.when(hi <= lo, F.lit(0))
-        .when(v >= hi, F.lit(buckets - 1))
-        .otherwise(F.least(F.greatest(scaled, F.lit(0)), F.lit(buckets - 1)))
-        .cast("bigint")
-    )
-
-
-def _take_rank(rows: DataFrame, keys: Sequence[str], order: str, weight: str) -> DataFrame:
-    """Per (keys, _r), the row whose running weight in ``order`` passes rank ``_rem``.
-
-    ``_rem`` becomes the rank left inside the chosen row.
-    """
-    w = Window.partitionBy(*keys, "_r").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = F.col("_cum") - F.col(weight)
-    return (
-        rows.withColumn("_cum", F.sum(weight).over(w))
-        .where((before <= F.col("_rem")) & (F.col("_rem") < F.col("_cum")))
-        .withColumn("_rem", F.col("_rem") - before)
-        .drop("_cum")
-    )
-
-
 def exact_quantiles(
-    points: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    weight: str,
-    fractions: Sequence[float],
-    passes: int = 2,
-    buckets: int = SELECT_BUCKETS,
+    points: DataFrame, keys: Sequence[str], value: str, weight: str, fractions: Sequence[float], partitions: int | None = None
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, each row counting ``weight`` times.
 
@@ -156,15 +121,11 @@ def exact_quantiles(
     order statistics around position ``fraction * (n - 1)``, as Spark's
     ``percentile`` does; missing values and non-positive weights are skipped.
 
-    No task holds a whole group: each pass counts weight per equal-width
-    value bucket (aggregated map-side, at most ``buckets`` rows per group),
-    a running sum over the bucket counts picks the bucket holding each wanted
-    rank, and the next pass splits that bucket's actual value range again.
-    Only the points left in the last chosen bucket are sorted, so a group
-    holding a third of all rows costs no more memory than any other.
-
-    ``points`` is read once per pass, so when it is derived from a large
-    table it should be materialized first (checkpointed or written).
+    The points are dealt into ranges of group and value.  Weights summed per
+    group and range, and added up from range to range, tell in which range each wanted rank
+    lies; only those ranges are then ordered point by point.  So no task holds more than a range,
+    however large a group is.  ``partitions`` is their number, by default that of
+    Spark's shuffles.  ``points`` is read twice and should be stored if it is costly.
     """
     g = list(keys)
     if not g:
@@ -172,60 +133,35 @@ def exact_quantiles(
     pts = points.where(F.col(value).isNotNull() & (F.col(weight) > 0)).select(
         *g, F.col(value).cast("double").alias("_v"), F.col(weight).cast("bigint").alias("_w")
     )
-    stats = pts.groupBy(*g).agg(F.sum("_w").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    pos = F.col("_f") * (F.col("_n") - 1).cast("double")
-    wanted = stats.select(
-        *g, F.posexplode(F.array(*[F.lit(float(f)) for f in fractions])).alias("_i", "_f"), "_n"
-    ).select(*g, "_i", pos.alias("_pos"), F.floor(pos).alias("_below"), F.ceil(pos).alias("_above"))
-    # Each rank once: the running sums below are per (group, rank).
-    ranks = wanted.select(*g, F.explode(F.array("_below", "_above")).alias("_r")).distinct()
-
-    # First pass: one bucket count per group serves every wanted rank.
-    bucket = _bucket(F.col("_v"), F.col("_lo"), F.col("_hi"), buckets)
-    counts = null_safe_join(pts, stats.select(*g, "_lo", "_hi"), g, "inner").groupBy(
-        *g, bucket.alias("_b")
-    ).agg(F.sum("_w").alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi"))
-    chosen = _take_rank(null_safe_join(counts, ranks, g, "inner").withColumn("_rem", F.col("_r")), g, "_b", "_c")
-    state = chosen.select(*g, "_r", "_rem", F.col("_blo").alias("_lo"), F.col("_bhi").alias("_hi"))
-
-    def inside(state: DataFrame) -> DataFrame:
-        joined = null_safe_join(pts, state, g, "inner")
-        return joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-
-    for _ in range(passes - 1):
-        counts = inside(state).groupBy(*g, "_r", "_rem", bucket.alias("_b")).agg(
-            F.sum("_w").alias("_c"), F.min("_v").alias("_blo"), F.max("_v").alias("_bhi")
-        )
-        state = _take_rank(counts, g, "_b", "_c").select(
-            *g, "_r", "_rem", F.col("_blo").alias("_lo"), F.col("_bhi").alias("_hi")
-        )
-
-    found = _take_rank(inside(state), g, "_v", "_w").select(*g, "_r", F.col("_v").alias("_x"))
-    ends = wanted.select(*g, "_i", "_pos", F.posexplode(F.array("_below", "_above")).alias("_end", "_r"))
-    picked = null_safe_join(ends, found, g + ["_r"])
-
-    def at(i: int, end: int | None, column: str) -> Column:
-        hit = F.col("_i") == i if end is None else (F.col("_i") == i) & (F.col("_end") == end)
-        return F.max(F.when(hit, F.col(column)))
-
-    def interpolated(i: int) -> Column:
-        lower, upper, p = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_p{i}")
-        return F.when(lower == upper, F.col(f"_xlo{i}")).otherwise(
-            (upper.cast("double") - p) * F.col(f"_xlo{i}") + (p - lower.cast("double")) * F.col(f"_xhi{i}")
-        )
-
-    per_fraction = []
-    for i in range(len(fractions)):
-        per_fraction += [
-            at(i, None, "_pos").alias(f"_p{i}"),
-            at(i, 0, "_r").alias(f"_lo{i}"),
-            at(i, 1, "_r").alias(f"_hi{i}"),
-            at(i, 0, "_x").alias(f"_xlo{i}"),
-            at(i, 1, "_x").alias(f"_xhi{i}"),
-        ]
-    return picked.groupBy(*g).agg(*per_fraction).select(
-        *g, F.array(*[interpolated(i) for i in range(len(fractions))]).alias("quantiles")
+    order = [*g, "_v"]
+    ranged = pts.repartitionByRange(partitions, *order) if partitions else pts.repartitionByRange(*order)
+    cells = ranged.withColumn("_range", F.spark_partition_id()).groupBy(*g, "_range").agg(
+        F.sum("_w").alias("_held"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
+    group = Window.partitionBy(*g)
+    before = F.coalesce(F.sum("_held").over(group.orderBy("_lo").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    cells = cells.withColumns({"_before": before, "_n": F.sum("_held").over(group)})
+
+    def position(fraction: float) -> Column:
+        return F.lit(float(fraction)) * (F.col("_n") - 1).cast("double")
+
+    ranks = F.array_distinct(F.array(*[side(position(f)) for f in fractions for side in (F.floor, F.ceil)]))
+    inside = F.filter(ranks, lambda r: (r >= F.col("_before")) & (r < F.col("_before") + F.col("_held")))
+    wanted = cells.select(*g, "_n", "_before", "_lo", "_hi", F.explode(inside).alias("_rank"))
+
+    near = null_safe_join(pts, wanted, g, "inner").where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+    running = Window.partitionBy(*g, "_rank").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to = F.col("_before") + F.sum("_w").over(running)
+    hits = near.withColumn("_up_to", up_to).where((F.col("_rank") < F.col("_up_to")) & (F.col("_rank") >= F.col("_up_to") - F.col("_w")))
+    found = hits.groupBy(*g).agg(F.first("_n").alias("_n"), F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"))
+
+    def quantile(fraction: float) -> Column:
+        place = position(fraction)
+        low, high = F.element_at("_at", F.floor(place)), F.element_at("_at", F.ceil(place))
+        between = (F.ceil(place) - place) * low + (place - F.floor(place)) * high
+        return F.when(F.floor(place) == F.ceil(place), low).otherwise(between)
+
+    return found.select(*g, F.array(*map(quantile, fractions)).alias("quantiles"))
 
 
 def repeated_rows(df: DataFrame, id_column: str, ignore: Sequence[str] = ()) -> DataFrame:
@@ -296,12 +232,18 @@ def clean_name(raw: str) -> str:
 
 
 def unique_names(names: Sequence[str]) -> list[str]:
-    """Suffix repeated names with ``_2``, ``_3`` in order of appearance."""
-    seen: dict[str, int] = {}
-    out = []
-    for name in names:
-        seen[name] = seen.get(name, 0) + 1
-        out.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
+    """Names with ``_2``, ``_3`` and so on after repeated ones, in order of appearance.
+
+    A name made so can equal another one, so this goes on until all differ:
+    ``rent, rent, rent_2`` becomes ``rent, rent_2, rent_2_2``.
+    """
+    out = list(names)
+    while len(set(out)) < len(out):
+        seen: Counter[str] = Counter()
+        for i, name in enumerate(out):
+            seen[name] += 1
+            if seen[name] > 1:
+                out[i] = f"{name}_{seen[name]}"
     return out
 
 

@@ -457,7 +457,7 @@ def tier_price_points(tiers: DataFrame) -> DataFrame:
     The aggregation runs map-side first, so a hot group or vendor sends one
     row per distinct price and task through the shuffle.  The points are
     checkpointed to the shared checkpoint folder, since the median reads them
-    once per selection pass; it comes from :func:`exact_quantiles`, which
+    twice; it comes from :func:`exact_quantiles`, which
     never gathers a group-tier's prices in one task, is stored too (one
     row per group-tier) and is joined back as the ``threshold`` column.
     """
@@ -679,14 +679,15 @@ def threshold_insights(statistics: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- negotiation
 
 
+def is_eligible(statuses: Sequence[str] = ELIGIBLE_STATUSES) -> Column:
+    """Whether an offer is open to negotiation: a wanted status, and an offer price up to the list price."""
+    wanted = F.col("registration_status").isin(list(statuses)) & (F.col("offer_price") <= F.col("list_price"))
+    return F.coalesce(wanted, F.lit(False))
+
+
 def eligible_offers(proposals: DataFrame, statuses: Sequence[str] = ELIGIBLE_STATUSES) -> DataFrame:
-    """Offers open to negotiation: a wanted status, and an offer price up to the list price."""
-    return proposals.where(
-        F.col("registration_status").isin(list(statuses))
-        & F.col("list_price").isNotNull()
-        & F.col("offer_price").isNotNull()
-        & (F.col("offer_price") <= F.col("list_price"))
-    )
+    """The offers that :func:`is_eligible` holds for; missing prices never do."""
+    return proposals.where(F.col("list_price").isNotNull() & F.col("offer_price").isNotNull() & is_eligible(statuses))
 
 
 def negotiation_priority(

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outlay.plans import procurement as P
-from outlay.session import work_dir
+from outlay.session import stored, work_dir
 from outlay.sources.datasets import write_named_tables
 
+#: What the focus tables and the shortlist read of an offer.
+OFFER_COLUMNS = (
+    "proposal_id", P.G, "company", "device_name", "product_code", "list_price", "offer_price", "units",
+    "longevity_years", "mri", "remote_monitoring", "registration_status",
+)
+
 
 def report_tables(
     proposals: DataFrame, a: str = P.VENDOR_A, b: str = P.VENDOR_B, group: str = P.FOCUS_GROUP
@@ -17,17 +24,19 @@ def report_tables(
     Money is text in the two-vendor tables and in the shortlist; the threshold
     tables cover the focus ``group`` only, whose filter reaches the Parquet scan.
 
-    The six vendor tables derive from one vendor summary and the three focus
-    tables from one set of distinct price points.  Both are checkpointed to
-    the shared checkpoint folder (the points by :func:`tier_price_points`), so
-    the proposals are scanned once for each rather than once per table.
+    The proposals are scanned twice: for the vendor summary behind six tables,
+    and for the offers behind the other four, which are those of the focus group
+    and those open to negotiation.  Both results are stored in the shared
+    work folder.
     """
     work_dir(proposals.sparkSession)
     summary = P.vendor_summary(proposals).checkpoint(eager=True)
-    tiers = P.feature_tiers(proposals, group=group)
+    needed = (F.col(P.G) == group) & F.col("offer_price").isNotNull() | P.is_eligible()
+    offers = stored(proposals.where(needed).select(*OFFER_COLUMNS), "report-offers")
+    tiers = P.feature_tiers(offers, group=group)
     points = P.tier_price_points(tiers)
     thresholds = P.tier_thresholds_from_points(points)
-    priority = P.negotiation_priority(proposals)
+    priority = P.negotiation_priority(offers)
     return {
         "product_groups": P.product_catalog(summary),
         "revenue_matrix": P.revenue_matrix(summary, a, b),

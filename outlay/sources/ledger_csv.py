@@ -12,11 +12,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from outlay.functions.dates import iso_date_or_null
 from outlay.functions.expressions import PLAIN_NUMBER, plain_number
-from outlay.operators.tables import clean_name
+from outlay.operators.tables import clean_name, unique_names
 from outlay.session import work_dir
 
 # Header text of each ledger column in exported files.
@@ -50,42 +50,23 @@ def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-@F.pandas_udf(StringType())
-def _clean_name_udf(raw: pd.Series) -> pd.Series:
-    return raw.map(lambda v: None if v is None else clean_name(v))
+@F.pandas_udf(ArrayType(StringType()))
+def _clean_names_udf(headers: pd.Series) -> pd.Series:
+    return headers.map(lambda names: unique_names([clean_name(name) for name in names]))
 
 
 def header_names(lines: DataFrame) -> DataFrame:
     """Header fields of every export file with a unique snake_case name each.
 
     The header is line 1, split at commas after dropping a trailing carriage
-    return.  Repeated names within a file get ``_2``, ``_3`` in order.  Only
-    header lines reach the Arrow-batched name cleaner.  The fields of a file
-    that clean to one name are gathered as a set of positions (a header is a
-    few fields wide, and copies of a header line give the same set), sorted,
-    and numbered: one shuffle of the header fields.
+    return; repeated names within a file are numbered by :func:`unique_names`.  Only
+    header lines reach the Arrow-batched name cleaner, one per file.
     """
-    fields = lines.where(F.col("line_number") == 1).select(
-        "file_path", F.posexplode(F.split(_strip_cr(F.col("line")), ",", -1)).alias("pos", "raw_name")
-    )
-    named = fields.select(
-        "file_path",
-        (F.col("pos") + 1).cast("bigint").alias("position"),
-        "raw_name",
-        _clean_name_udf(F.col("raw_name")).alias("_base"),
-    )
-    same = named.groupBy("file_path", "_base").agg(
-        F.array_sort(F.collect_set(F.struct("position", "raw_name"))).alias("_fields")
-    )
-    numbered = same.select("file_path", "_base", F.posexplode("_fields").alias("_i", "_f"))
-    return numbered.select(
-        "file_path",
-        F.col("_f.position").alias("position"),
-        F.col("_f.raw_name").alias("raw_name"),
-        F.when(F.col("_i") == 0, F.col("_base"))
-        .otherwise(F.concat(F.col("_base"), F.lit("_"), (F.col("_i") + 1).cast("string")))
-        .alias("clean_name"),
-    )
+    headers = lines.where(F.col("line_number") == 1).groupBy("file_path").agg(F.min("line").alias("_line"))
+    raw = headers.select("file_path", F.split(_strip_cr(F.col("_line")), ",", -1).alias("raw_name")).where("raw_name is not null")
+    named = raw.withColumn("clean_name", _clean_names_udf("raw_name"))
+    fields = named.select("file_path", F.posexplode(F.arrays_zip("raw_name", "clean_name")).alias("_i", "_field"))
+    return fields.select("file_path", (F.col("_i") + 1).cast("bigint").alias("position"), "_field.raw_name", "_field.clean_name")
 
 
 def bind_by_header(lines: DataFrame) -> DataFrame:

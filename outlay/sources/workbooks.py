@@ -1,8 +1,8 @@
 """Spreadsheet workbooks (.xlsx): sheet catalogue and typed sheet ingest.
 
-Spark has no workbook source, so workbooks are read as binary files and parsed
-on the executors, one file per row, with the standard library's zip and XML
-readers.  Parsing emits each data row's cells as text keyed by the header;
+Spark has no workbook source, so the workbooks' paths are dealt to tasks, which
+open one file at a time and parse it with the standard library's zip and XML
+readers.  File contents never pass through Spark or a shuffle.  Parsing emits each data row's cells as text keyed by the header;
 typing then happens in Spark expressions against a target schema, so the
 Python step stays a small per-file helper.
 """
@@ -13,9 +13,11 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,23 @@ _MICROS_PER_DAY = 86_400_000_000
 CATALOG_SCHEMA = "source_file string, position bigint, sheet_name string"
 ROWS_SCHEMA = "source_file string, row_number bigint, names array<string>, cell_values array<string>"
 
+#: Workbooks that one task reads at most, one after another.
+FILES_PER_TASK = 16
+
+
+@contextmanager
+def open_workbook(path: str) -> Iterator[zipfile.ZipFile]:
+    """The workbook at a full path such as ``file:/books/a.xlsx``; only the parts asked for are read."""
+    scheme, _, place = path.partition(":")
+    if scheme == "file":
+        store, local = pafs.LocalFileSystem(), "/" + place.lstrip("/")
+    else:
+        authority, _, inside = place.lstrip("/").partition("/")
+        store, base = pafs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
+        local = f"{base.rstrip('/')}/{inside}"
+    with store.open_input_file(local) as stream, zipfile.ZipFile(io.BufferedReader(stream, 1 << 16)) as book:
+        yield book
+
 
 def _unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
@@ -113,8 +132,8 @@ def _catalog_batches(root: str):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for path, content in zip(batch["path"], batch["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as book:
+            for path in batch["path"]:
+                with open_workbook(path) as book:
                     for pos, (name, _) in enumerate(_sheets(book), start=1):
                         out.append((_relative(path, root), pos, name))
             yield pd.DataFrame(out, columns=["source_file", "position", "sheet_name"])
@@ -126,9 +145,9 @@ def _row_batches(root: str, sheet: str, chunk: int = 5000):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cols = ["source_file", "row_number", "names", "cell_values"]
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
+            for path in batch["path"]:
                 rel = _relative(path, root)
-                with zipfile.ZipFile(io.BytesIO(content)) as book:
+                with open_workbook(path) as book:
                     parts = dict(_sheets(book))
                     if sheet not in parts:
                         continue
@@ -153,20 +172,16 @@ def _row_batches(root: str, sheet: str, chunk: int = 5000):
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    """(path, content) of every workbook under ``folder``, spread evenly over tasks.
-
-    The file source packs files into splits largest first, so one task can
-    get all the large workbooks.  A round-robin repartition to a fixed count
-    deals them out one by one; adaptive execution keeps an explicit count.
-    """
-    files = (
+    """The path of every workbook under ``folder``, dealt out to as many tasks as their number asks for."""
+    paths = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", True)
         .load(folder)
-        .select("path", "content")
+        .select("path")
     )
-    return files.repartition(2 * spark.sparkContext.defaultParallelism)
+    files = paths.count()
+    return paths.repartition(max(1, min(files, 2 * spark.sparkContext.defaultParallelism), -(-files // FILES_PER_TASK)))
 
 
 def _plain_root(folder: str) -> str:

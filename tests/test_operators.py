@@ -43,12 +43,12 @@ def test_exact_quantiles_equal_percentile(spark):
     expected = {
         r.g: r.q for r in usable.groupBy("g").agg(F.percentile("v", F.array(*map(F.lit, fractions)), F.col("w")).alias("q")).collect()
     }
-    for passes, buckets in ((1, 2), (2, 3), (2, 1 << 16), (3, 5)):
-        out = exact_quantiles(df, ["g"], "v", "w", fractions, passes, buckets)
+    for partitions in (None, 1, 3, 40):
+        out = exact_quantiles(df, ["g"], "v", "w", fractions, partitions)
         got = {r.g: r.quantiles for r in out.collect()}
         assert got.keys() == expected.keys()
         for g, q in expected.items():
-            assert got[g] == pytest.approx(q, rel=1e-12, abs=1e-9), (passes, buckets, g)
+            assert got[g] == pytest.approx(q, rel=1e-12, abs=1e-9), (partitions, g)
 
 
 def test_histogram_edge_belongs_to_the_lower_bin(spark):

@@ -116,6 +116,12 @@ def test_inferred_types_follow_the_bound_column(spark):
     assert types["rent"] == "double"
 
 
+def test_numbered_header_names_stay_unique(spark):
+    lines = [("a.csv", 1, "Rent,Rent,rent_2\r"), ("a.csv", 2, "1,2,3"), ("b.csv", 1, "Rent")]
+    rows = ledger_csv.header_names(spark.createDataFrame(lines, LINES)).orderBy("file_path", "position").collect()
+    assert [r.clean_name for r in rows] == ["rent", "rent_2", "rent_2_2", "rent"]
+
+
 def test_header_names(spark):
     lines = [("a.csv", 1, "Food & Drink,Crème brûlée,food drink,2nd,,Rent\r"), ("a.csv", 2, "1,2,3,4,5,6")]
     got = [r.clean_name for r in ledger_csv.header_names(spark.createDataFrame(lines, LINES)).orderBy("position").collect()]
@@ -123,6 +129,7 @@ def test_header_names(spark):
     assert clean_name("Food & Drink") == "food_drink"
     assert (clean_name("Łódź"), clean_name("a€b"), clean_name("Maß")) == ("lodz", "a_b", "mass")
     assert unique_names(["a", "a", "b", "a"]) == ["a", "a_2", "b", "a_3"]
+    assert unique_names(["rent", "rent", "rent_2"]) == ["rent", "rent_2", "rent_2_2"]
 
 
 def test_csv_round_trip(spark, tmp_path):

@@ -6,6 +6,7 @@ import zipfile
 
 from pyspark.sql import types as T
 
+from outlay.sources import workbooks
 from outlay.sources.workbooks import read_workbooks, sheet_catalog
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -72,3 +73,17 @@ def test_typed_ingest_and_catalog(spark, tmp_path):
 
     catalog = sorted(tuple(r) for r in sheet_catalog(spark, root).collect())
     assert catalog == [("vendor/notes_only.xlsx", 1, "Notes"), ("vendor/round_1.xlsx", 1, "Offers"), ("vendor/round_1.xlsx", 2, "Notes")]
+
+
+def test_more_workbooks_than_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "FILES_PER_TASK", 3)
+    books = tmp_path / "many books"
+    books.mkdir()
+    for i in range(50):
+        cells = "".join(f'<row r="{r}"><c r="A{r}" t="inlineStr"><is><t>{"company" if r == 1 else f"c{i}"}</t></is></c></row>' for r in range(1, 4))
+        (books / f"book {i}.xlsx").write_bytes(workbook({"Offers": cells}, []))
+    paths = workbooks._files(spark, str(books))
+    assert paths.columns == ["path"] and paths.rdd.getNumPartitions() == 17
+    schema = T.StructType([T.StructField("company", T.StringType())])
+    rows = read_workbooks(spark, str(books), "Offers", schema).collect()
+    assert sorted((r.source_file, r.row_number, r.company) for r in rows) == sorted((f"book {i}.xlsx", n, f"c{i}") for i in range(50) for n in (1, 2))
