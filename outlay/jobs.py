@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators.tables import title_names
 from outlay.plans import ledger as L
+from outlay.plans import price_models, vendor_standing
 from outlay.plans import procurement as P
 from outlay.plans.report import procurement_report as _procurement_report
 from outlay.session import job_dir, run_dir
@@ -192,6 +193,27 @@ def standardised_proposals(spark, root):
     return P.standardised_proposals(_p(spark, root))
 
 
+def vendor_dominance(spark, root):
+    return vendor_standing.vendor_dominance(P.vendor_scorecard(_summary(spark, root)))
+
+
+def recommendation_confidence(spark, root):
+    return vendor_standing.recommendation_confidence(_p(spark, root), _summary(spark, root))
+
+
+def expected_prices(spark, root):
+    return price_models.expected_prices(_p(spark, root))
+
+
+def natural_price_tiers(spark, root):
+    return price_models.natural_price_tiers(_p(spark, root))
+
+
+def offer_history(spark, root):
+    """Add this folder's proposals to its stored price history and return the history."""
+    return price_models.update_offer_history(_p(spark, root), job_dir(spark, "offer_history", root))
+
+
 # ---------------------------------------------------------------- ledger
 
 
@@ -291,3 +313,11 @@ def ledger_monthly_totals(spark, root):
 
 def ledger_repeated_entries(spark, root):
     return L.repeated_entries(_ledger(spark, root))
+
+
+def recurring_payments(spark, root):
+    return L.recurring_payments(_ledger(spark, root))
+
+
+def budget_alerts(spark, root):
+    return ledger_streams.run_budget_alerts(spark, root, job_dir(spark, "budget_alerts", root))

@@ -241,3 +241,46 @@ def repeated_entries(ledger: DataFrame) -> DataFrame:
     return repeated_rows(ledger, "entry_id").select(
         "entry_id", "first_entry_id", "copies", "date", *AMOUNTS, "recorded_at"
     )
+
+
+# ---------------------------------------------------------------- budgets and recurring payments
+
+
+def spending_by_recording_day(ledger: DataFrame) -> DataFrame:
+    """Per calendar month and category, what was recorded on each day, refunds taken off."""
+    rows = long_form(ledger, SPENDING, ids=("date", "recorded_at"))
+    keys = [F.trunc("date", "month").alias("month"), "category", F.to_date("recorded_at").alias("recorded_on")]
+    return rows.where("amount is not null").groupBy(*keys).agg(F.sum(F.col("amount").cast("decimal(28,6)")).alias("amount"))
+
+
+def budget_alerts(days: DataFrame, limit: float = 2000.0) -> DataFrame:
+    """The first day at whose end a month's spending in a category was above ``limit``, and that total.
+
+    Takes :func:`spending_by_recording_day`.  Totals are compared to the cent; a later
+    refund doesn't withdraw an alert.
+    """
+    so_far = Window.partitionBy("month", "category").orderBy("recorded_on").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = days.withColumn("total", F.round(F.sum("amount").over(so_far), 2)).where(F.col("total") > limit)
+    first = F.min(F.struct("recorded_on", "total")).alias("first")
+    alerts = totals.groupBy("month", "category").agg(first)
+    return alerts.select("month", "category", F.col("first.recorded_on").alias("alerted_on"), F.col("first.total").cast("double").alias("amount"))
+
+
+def recurring_payments(ledger: DataFrame, least_months: int = 3) -> DataFrame:
+    """Payments of one category and amount that return month after month, and the months missed.
+
+    A series goes on over a single missed month and ends where two in a row are missed;
+    it needs ``least_months`` months with a payment.  Payments are first reduced to
+    one row per category, amount and month.
+    """
+    paid = long_form(ledger, SPENDING, ids=("date",)).where((F.col("amount") > 0) & F.col("date").isNotNull())
+    months = paid.select("category", "amount", F.trunc("date", "month").alias("month")).distinct()
+    in_time = Window.partitionBy("category", "amount").orderBy("month")
+    ends = F.lag("month").over(in_time) < F.add_months("month", -2)
+    series = months.withColumn("starts", F.coalesce(ends, F.lit(False)).cast("int")).withColumn("series", F.sum("starts").over(in_time))
+    found = series.groupBy("category", "amount", "series").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("*").alias("paid"), F.collect_list("month").alias("months")
+    )
+    every = F.sequence("first_month", "last_month", F.expr("interval 1 month"))
+    missed = F.array_except(every, "months").alias("missed")
+    return found.where(F.col("paid") >= least_months).select("category", "amount", "first_month", "last_month", "paid", missed)

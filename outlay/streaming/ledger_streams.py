@@ -7,6 +7,9 @@ to their log exactly once, so a restart neither loses nor repeats rows.
 ``stream_refresh`` keeps daily totals per spending category.  Entries may be
 back-dated by any amount, so no watermark is set and the state holds one row
 per (date, category); each refresh replaces the whole result dataset.
+
+``budget_alerts`` keeps spending by month, category and day of recording, and derives the
+alerts from it after every batch, so late and back-dated entries land where they belong.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 from outlay.plans.ledger import (
     SPENDING,
     accepted_entries,
+    budget_alerts,
     daily_category_totals,
     long_form,
     rejected_entries,
+    spending_by_recording_day,
     validate_entries,
 )
 
@@ -73,3 +78,21 @@ def run_stream_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Bring the daily totals up to date with every ledger entry present and return them."""
     start_stream_refresh(table_stream(spark, folder, "ledger"), out).awaitTermination()
     return spark.read.parquet(f"{out}/totals")
+
+
+def start_budget_alerts(ledger: DataFrame, out: str, limit: float = 2000.0, available_now: bool = True) -> StreamingQuery:
+    """Start the alerts view: a restart derives it anew from the stored totals, so no alert is lost or repeated."""
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        budget_alerts(batch, limit).write.mode("overwrite").parquet(f"{out}/alerts")
+
+    days = spending_by_recording_day(ledger)
+    writer = days.writeStream.outputMode("complete").option("checkpointLocation", f"{out}/_checkpoints/alerts")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.foreachBatch(replace).start()
+
+
+def run_budget_alerts(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Process every ledger entry present under ``folder`` and return the alerts."""
+    start_budget_alerts(table_stream(spark, folder, "ledger"), out).awaitTermination()
+    return spark.read.parquet(f"{out}/alerts")
