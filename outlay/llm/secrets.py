@@ -1,7 +1,7 @@
 """Secret scan with corpus-wide ownership frequency.
 
 Patterns find candidates in every text.  A credential that stands in the texts of
-many owners is an example that people copy; one that a single owner or very few
+many owners or in many repositories is an example that people copy; one that few
 have is likely live.  Only SQL functions are used, so all work stays in the JVM.
 """
 
@@ -27,13 +27,15 @@ FURTHER_PATTERNS = [
 PATTERNS = BASE_PATTERNS + FURTHER_PATTERNS
 
 
-def find_secrets(documents: DataFrame, key: str, text: str, owner: str, repository: str | None = None, copied_owners: int = 4) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, key: str, text: str, owner: str, repository: str | None = None, copied_owners: int = 3, copied_repositories: int = 10
+) -> DataFrame:
     """Secrets of every text with how widely each is copied, one row per input row.
 
     Returns ``doc_id``, ``text_hash`` and ``secrets``: an array, by start, of ``start``
     and ``end`` (code points, end exclusive), ``kind``, ``owners`` and ``repositories``
     (how many distinct ones have the same secret) and ``live``.  A secret of at least
-    ``copied_owners`` owners is a copied example and not live; further kinds are
+    ``copied_owners`` owners or ``copied_repositories`` repositories is a copied example and not live; further kinds are
     listed only if live.  Without ``repository`` each document counts as one.  Null texts are empty,
     and null owners count as one owner.
     """
@@ -50,7 +52,7 @@ def find_secrets(documents: DataFrame, key: str, text: str, owner: str, reposito
     so_far = Window.partitionBy("row", "kind").orderBy("place")
     found = scanned.select("row", "owner", "repository", F.explode("matches").alias("match")).select("row", "owner", "repository", "match.*")
     found = found.withColumn("end", F.sum("step").over(so_far)).filter("secret is not null")
-    judged = found.join(ownership(found, copied_owners), "secret").filter((F.col("kind") < len(BASE_PATTERNS)) | F.col("live"))
+    judged = found.join(ownership(found, copied_owners, copied_repositories), "secret").filter((F.col("kind") < len(BASE_PATTERNS)) | F.col("live"))
     names = F.array(*(F.lit(name) for name, *_ in PATTERNS))
     span = F.struct(
         (F.col("end") - F.col("length")).alias("start"), F.col("kind").alias("rank"), "end", names[F.col("kind")].alias("kind"), "owners", "repositories", "live"
@@ -83,12 +85,12 @@ def matches(text: Column, number: int) -> Column:
     return F.when(text.rlike(pattern), listed).otherwise(F.array().cast("array<struct<kind:int,place:int,step:bigint,length:bigint,secret:string>>"))
 
 
-def ownership(found: DataFrame, copied_owners: int) -> DataFrame:
+def ownership(found: DataFrame, copied_owners: int, copied_repositories: int) -> DataFrame:
     """Distinct owners and repositories of every secret, counted in steps so that a common one is never gathered."""
     places = found.groupBy("secret", "owner", "repository").agg(F.lit(1).alias("one"))
     owners = places.groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
     return owners.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")).withColumn(
-        "live", F.col("owners") < copied_owners
+        "live", (F.col("owners") < copied_owners) & (F.col("repositories") < copied_repositories)
     )
 
 

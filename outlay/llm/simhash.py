@@ -1,12 +1,11 @@
 """SimHash near-duplicates through an index on fingerprint bytes and their positions.
 
 Fingerprints that differ in at most d bits differ in at most d of their 8
-bytes, so they share at least 8 - d bytes in the same positions.  With the 8
-positions dealt into d + 2 groups, two whole groups agree as well: those are
-the index keys.  For each pair that meets there the shared positional bytes are
-tallied, pairs below the guaranteed number go, and the rest is verified bit by bit.
-Where very many fingerprints share a key, as the copies of one text with small
-changes do, they are linked through the values between them instead of pair by pair.
+bytes, so they share at least 8 - d bytes in the same positions.  The index
+lists every fingerprint under each choice of so many positional bytes.  For each
+pair that meets there the shared positional bytes are tallied, pairs below the
+guaranteed number go, and the rest is verified bit by bit.  Fingerprints that
+meet differ in d bytes at most, which bounds how many share a key.
 """
 
 from __future__ import annotations
@@ -21,13 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from outlay.llm.components import smallest_reachable
+from outlay.operators.components import smallest_reachable
 from outlay.session import stored
 
 #: Bytes of text split into words at once, which bounds the memory one long text takes.
 PIECE = 1 << 20
-#: Fingerprints under one index key that are still compared pair by pair.
-CROWDED = 256
 BLANKS = b" \t\n\r\x0b\x0c"
 
 
@@ -35,11 +32,11 @@ def near_duplicates(documents: DataFrame, key: str, text: str, shingle_words: in
     """Each row's ``doc_id``, ``fingerprint`` (a signed 64-bit number) and ``component_id``.
 
     ``component_id`` is the smallest key that links between fingerprints differing
-    in at most ``max_bits`` (up to 5) bits lead to.  Equal fingerprints are linked once, not
+    in at most ``max_bits`` (up to 7) bits lead to.  Equal fingerprints are linked once, not
     pair by pair.  Null, empty and blank texts have the fingerprint 0.
     """
-    if not 0 <= max_bits <= 5:
-        raise ValueError("max_bits must be between 0 and 5")
+    if not 0 <= max_bits <= 7:
+        raise ValueError("max_bits must be between 0 and 7")
     prints = documents.select(documents[f"`{key}`"].alias("doc_id"), fingerprint(documents[f"`{text}`"], shingle_words).alias("fingerprint"))
     prints = stored(prints, "simhash")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash")
@@ -51,45 +48,16 @@ def near_duplicates(documents: DataFrame, key: str, text: str, shingle_words: in
 
 
 def links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs of first ids (``one``, ``other``) that connect all fingerprints differing in at most ``max_bits`` bits.
-
-    Under keys with at most ``CROWDED`` fingerprints every such pair is listed; under
-    others the pairs listed lead from each fingerprint to all that are as close to it.
-    """
-    groups = np.array_split(np.arange(8), max_bits + 2)
-    masks = [sum(255 << 8 * int(place) for group in pair for place in group) for pair in combinations(groups, 2)]
+    """Pairs of first ids (``one``, ``other``) whose fingerprints differ in at most ``max_bits`` bits."""
+    masks = [sum(255 << 8 * place for place in places) for places in combinations(range(8), 8 - max_bits)]
     keys = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(signed(mask))) for mask in masks))
     index = distinct.select("first_id", "fingerprint", F.posexplode(keys).alias("places", "bytes"))
-    crowded = stored(index.groupBy("places", "bytes").agg(F.count("*").alias("held")).filter(F.col("held") > CROWDED), "simhash")
-    crowd = index.join(crowded, ["places", "bytes"], "left_semi").select("first_id", "fingerprint").distinct()
-    index = index.join(crowded, ["places", "bytes"], "left_anti")
     a, b = index.alias("a"), index.alias("b")
     apart = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     shared = reduce(Column.__add__, (F.when(apart.bitwiseAND(F.lit(signed(255 << 8 * i))) == 0, 1).otherwise(0) for i in range(8)))
     met = a.join(b, (F.col("a.places") == F.col("b.places")) & (F.col("a.bytes") == F.col("b.bytes")) & (F.col("a.fingerprint") < F.col("b.fingerprint")))
     close = met.filter((shared >= 8 - max_bits) & (F.bit_count(apart) <= max_bits))
-    return close.select(F.col("a.first_id").alias("one"), F.col("b.first_id").alias("other")).union(links_between(crowd, max_bits)).distinct()
-
-
-def links_between(crowd: DataFrame, max_bits: int) -> DataFrame:
-    """Links through shared neighbours, whose number grows with the fingerprints and not with their pairs.
-
-    Two fingerprints differ in at most ``max_bits`` bits exactly if some value lies within
-    half as many (rounded down) of one and the rest of the other.  All around such a
-    value are linked to the smallest id among the nearer ones.
-    """
-    near = around(crowd.select("first_id", F.col("fingerprint").alias("value")), max_bits // 2)
-    far = around(near, max_bits % 2)
-    hubs = near.groupBy("value").agg(F.min("first_id").alias("hub"))
-    return far.join(hubs, "value").filter("hub != first_id").select("hub", "first_id")
-
-
-def around(values: DataFrame, bits: int) -> DataFrame:
-    """Each row's ``value`` and all values that differ from it in at most ``bits`` bits."""
-    changes = F.array(F.lit(0).cast("long"), *(F.lit(signed(1 << i)).cast("long") for i in range(64)))
-    for _ in range(bits):
-        values = values.select("first_id", F.explode(F.transform(changes, lambda change: F.col("value").bitwiseXOR(change))).alias("value"))
-    return values
+    return close.select(F.col("a.first_id").alias("one"), F.col("b.first_id").alias("other")).distinct()
 
 
 def signed(bits: int) -> int:

@@ -30,8 +30,10 @@ START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 #: What follows every record.
 CLOSING = b"\r\n\r\n"
 CHUNK = 1 << 20
-#: Longest header block looked for at the start of a record.
+#: What is read at the start of a record; a longer header is read on to its end.
 HEADER_BYTES = 1 << 16
+#: The end of a header, or the start of another record before it.
+HEADER_END = re.compile(rb"\r\n\r\n|\r\nWARC/1\.[01]\r\n")
 
 RECORD_SCHEMA = (
     "archive string, start long, end long, kind string, record_id string, refers_to string, "
@@ -231,7 +233,7 @@ def read_record(stream: BinaryIO, offset: int, size: int) -> tuple[dict, int]:
     stream.seek(offset)
     head = stream.read(HEADER_BYTES)
     if not head.startswith(MEMBER):
-        data, length = head, None
+        data, length = whole_header(stream, head), None
     else:
         data, length = unpack(stream, head)
     if not data.startswith(b"WARC/1."):
@@ -261,6 +263,15 @@ def read_record(stream: BinaryIO, offset: int, size: int) -> tuple[dict, int]:
     return describe(fields, data[cut + 4 : until], end), end
 
 
+def whole_header(stream: BinaryIO, data: bytes) -> bytes:
+    """``data``, which starts a record, continued until the end of the record's header is in it."""
+    parts, tail = [data], data
+    while data.startswith(b"WARC/1.") and not HEADER_END.search(tail) and (chunk := stream.read(HEADER_BYTES)):
+        parts.append(chunk)
+        tail = tail[-12:] + chunk
+    return b"".join(parts)
+
+
 def unpack(stream: BinaryIO, chunk: bytes) -> tuple[bytes, int]:
     """The content of the gzip member that ``chunk`` starts, and the member's length."""
     packed, parts, length = zlib.decompressobj(31), [], 0

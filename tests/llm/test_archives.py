@@ -74,3 +74,12 @@ def test_wrong_lengths_cost_no_other_record(digests, extra):
     found = list(warc.salvage(io.BytesIO(data), len(data)))
     assert [r.get("record_id") for r in found] == ["0", None, "2", "3"]
     assert (found[1]["start"], found[1]["end"]) == (len(parts[0]), len(parts[0] + parts[1]))
+
+
+@pytest.mark.parametrize("length", [60_000, 70_000, 300_000])
+def test_long_headers_are_read_to_their_end(length):
+    parts = records(3)
+    parts[1] = parts[1].replace(b"WARC/1.1\r\n", b"WARC/1.1\r\nWARC-Target-URI: https://example.org/" + b"a" * length + b"\r\n", 1)
+    data = b"".join(parts)
+    found = list(warc.salvage(io.BytesIO(data), len(data)))
+    assert [r.get("record_id") for r in found] == ["0", "1", "2"] and len(found[1]["target_uri"]) == length + 20

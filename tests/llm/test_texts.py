@@ -1,12 +1,14 @@
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from outlay.llm import components, license_scan, mixing, packing, secrets, simhash, winnowing
+from outlay.llm import license_scan, mixing, packing, secrets, simhash, winnowing
+from outlay.operators import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, size int, row int"
 ODD = ["", None, " \n ", "a", "a b", "ß 𝒳 naïve", "word " * 40_000, "same text here now", "same text here now"]
@@ -140,7 +142,7 @@ def test_simhash_links_equal_brute_force(spark, monkeypatch):
     assert all(simhash.majority(t, 3) % 2**64 == prints[i] for i, t in enumerate(texts[:6]))
 
 
-@pytest.mark.parametrize("bits", [0, 1, 2, 3, 5])
+@pytest.mark.parametrize("bits", [0, 1, 2, 3, 5, 7])
 def test_byte_index_finds_every_close_pair(spark, bits):
     draw = random.Random(bits)
     prints = {draw.getrandbits(64) for _ in range(30)}
@@ -153,22 +155,13 @@ def test_byte_index_finds_every_close_pair(spark, bits):
     assert found == {frozenset((i, j)) for i, a in enumerate(prints) for j, b in enumerate(prints[:i]) if (a ^ b).bit_count() <= bits}
 
 
-@pytest.mark.parametrize("bits", [0, 1, 2, 3])
-def test_crowded_keys_link_the_same_fingerprints(spark, monkeypatch, bits):
-    monkeypatch.setattr(simhash, "CROWDED", 2)
-    draw = random.Random(bits)
+def test_a_large_group_of_near_copies_is_linked_whole(spark):
+    draw = random.Random(9)
     start = draw.getrandbits(64)
-    prints = {draw.getrandbits(64) for _ in range(5)} | {start ^ sum(1 << i for i in draw.sample(range(64), n % 6)) for n in range(40)}
-    prints = sorted(prints)
+    prints = sorted({start} | {start ^ (1 << i) for i in range(64)} | {start ^ (1 << i) ^ (1 << j) for i in range(64) for j in range(i)})
     frame = spark.createDataFrame([(i, p - (p >> 63 << 64)) for i, p in enumerate(prints)], "first_id long, fingerprint long")
-    found = simhash.links(frame, bits)
-    close = [(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints[:i]) if (a ^ b).bit_count() <= bits]
-    component = list(range(len(prints)))
-    for _ in prints:
-        for i, j in close:
-            component[i] = component[j] = min(component[i], component[j])
-    linked = {r.id: r.component for r in components.smallest_reachable(found, "one", "other").collect()}
-    assert [linked.get(i, i) for i in range(len(prints))] == component
+    linked = components.smallest_reachable(simhash.links(frame, 2), "one", "other").collect()
+    assert len(linked) == len(prints) == 2081 and {r.component for r in linked} == {0}
 
 
 def test_components_of_chains_and_stars(spark):
@@ -203,6 +196,14 @@ def test_mix_reaches_targets(spark):
         assert {(r.source_size, round(r.target, 6)) for r in own} == {(size[s], round(target[s], 6))}
         assert abs(sum(r.taken for r in own) - target[s]) <= 0.01 * target[s] + 5
         assert all(r.taken == r.copies * r.size and 0 <= r.copies <= 3 for r in own)
+        # Rates as numpy finds them: halving the stretch that holds the source's tilt.
+        sizes = np.array([r.size for r in own], float)
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            tilt = (low + high) / 2
+            rates = np.minimum(np.exp(np.minimum(tilt * sizes, 50)), 3)
+            low, high = (tilt, high) if rates @ sizes < target[s] else (low, tilt)
+        assert all(abs(r.rate - expected) < 1e-4 for r, expected in zip(own, rates, strict=True))
     empty = mixing.mix_sources(frame.limit(0), "doc_id", "source", mixing.word_count(F.col("text")))
     assert empty.count() == 0
 
@@ -219,3 +220,26 @@ def test_secrets_and_their_owners(spark):
     assert [(s.kind, s.start, s.end, s.owners, s.live) for s in found[2]] == [("hex", 0, 32, 4, False), ("hex", 33, 65, 4, False)]
     assert all(found[i] == [] for i in range(5, len(texts)))
     assert secrets.find_secrets(rows.limit(0), "doc_id", "text", "source").count() == 0
+
+
+def test_secrets_equal_a_plain_scan(spark):
+    # Invented credentials; one is copied into many texts of a single owner.
+    draw = random.Random(11)
+    parts = ["AKIA" + "B2" * 8, "AKIA", "f" * 24, "0a" * 13, "api_key", "TOKEN", "=", ": ", '"', "'", " ", "\n", "𝒳é", "abc.def_9", "password", "secret", "x" * 7]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(300)] + ["token=copied-one-1234"] * 30
+    rows = documents(spark, texts, [f"s{i % 40}" if i < 300 else "s1" for i in range(330)])
+    found = {r.doc_id: r.secrets for r in secrets.find_secrets(rows, "doc_id", "text", "source").collect()}
+    expected, places = {}, {}
+    for i, text in enumerate(texts):
+        expected[i] = []
+        for rank, (kind, pattern, group, least) in enumerate(secrets.PATTERNS):
+            for match in re.finditer(pattern, text):
+                if len(match[group]) >= least:
+                    if rank < 3:
+                        expected[i].append((match.start(), rank, match.end(), kind, match[group]))
+                    places.setdefault(match[group], set()).add((f"s{i % 40}" if i < 300 else "s1", i))
+    for i in expected:
+        base = [(s.start, s.rank, s.end, s.kind, s.owners, s.repositories, s.live) for s in found[i] if s.rank < 3]
+        counts = [(*span[:4], len({owner for owner, _ in places[span[4]]}), len(places[span[4]])) for span in sorted(expected[i])]
+        assert base == [(*span, span[4] < 3 and span[5] < 10) for span in counts]
+    assert not found[310][0].live and found[310][0].owners == 1
