@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.llm import importance, language_id, license_scan, mixing, packing, quality, secrets, simhash, toxicity, vector_search
+from outlay.session import stored
 
 #: Labelled documents a classifier is fitted on at most.
 TRAINING_ROWS = 4000
@@ -59,8 +60,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity score."""
     documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
     usable, known = documents.filter(~held_out(F.col("doc_id"))), labels.filter(~held_out(F.col("doc_id")))
-    model = toxicity.train(*toxicity.training_texts(usable, known, "doc_id", "text", "toxic", TRAINING_ROWS))
-    return predictions(documents, toxicity.score(F.col("text"), model), toxicity.THRESHOLD)
+    toxic, general, prior = toxicity.training_features(usable, known, "doc_id", "text", "toxic", TRAINING_ROWS)
+    model = toxicity.train(toxic, general, prior)
+    margins = stored(documents.select("doc_id", toxicity.margin(F.col("text"), model).alias("margin")), "toxicity")
+    decision = toxicity.decision_point(margins.filter(~held_out(F.col("doc_id"))), "margin", prior)
+    return predictions(margins, toxicity.score(F.col("margin"), decision), toxicity.THRESHOLD)
 
 
 def predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:

@@ -4,10 +4,12 @@ Only confirmed toxic texts carry a label; the rest is a plain sample of texts in
 which an unknown few are toxic.  The risk of calling a clean text toxic is
 estimated as the unlabelled texts' risk less the toxic share of it, and kept from
 falling below zero, which would mean that the model memorises its examples.
+The margins of all documents then say where toxic and clean ones part.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,10 @@ from outlay.llm.text_features import counted
 
 #: The score given to the decision point between toxic and clean texts.
 THRESHOLD = 0.7
+#: Width of the steps in which margins are counted, and how many to each side count when looking for their valley.
+STEP = 0.05
+AROUND = 2
+SIGNS = re.compile(r"[\W_]+")
 
 
 @dataclass(frozen=True)
@@ -31,22 +37,25 @@ class ToxicityModel:
     bits: int
 
     def margin(self, text: str | None) -> float:
-        found, times = counted(text, self.bits)
+        """How strongly a text speaks for toxicity; one without words counts as clean."""
+        found, times = features(text, self.bits)
         if not len(found):
             return -4.0
         found, values = scaled(found, times, self.evidence)
         return float(values @ self.weights[found]) + self.offset
 
-    def probability(self, text: str | None) -> float:
-        return float(sigmoid(self.margin(text)))
 
+def features(text: str | None, bits: int = 18) -> tuple[np.ndarray, np.ndarray]:
+    """A text's feature buckets and counts, whatever the case and the signs around its words."""
+    return counted(SIGNS.sub(" ", (text or "").lower()), bits)
 
-def training_texts(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int) -> tuple[list[str], list[str], list[str], float]:
-    """Toxic, unlabelled and calibration texts, and the share of toxic labels.
+
+def training_features(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int) -> tuple[list[tuple], list[tuple], float]:
+    """Features of toxic and of unlabelled texts, and the share of toxic labels.
 
     The unlabelled sample is at most ``rows`` documents chosen by a hash of the key
-    whatever their label, every fourth of them for calibration; the toxic sample is at
-    most half as many labelled texts, none of them used for calibration.
+    whatever their label; the toxic sample is at most half as many labelled texts.
+    Features are found where the texts are, and their number per text is bounded.
     """
     known = labels.filter(F.col(label).isin(0, 1)).select(F.col(key).alias("doc"), F.col(label).alias("toxic")).filter("doc is not null")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
@@ -55,17 +64,18 @@ def training_texts(documents: DataFrame, labels: DataFrame, key: str, text: str,
     general = texts.select(F.col("id").alias("doc"), F.lit(0).alias("toxic")).filter("doc is not null").distinct().orderBy(*order).limit(rows)
     confirmed = known.filter("toxic = 1").distinct().orderBy(*order).limit(rows // 2)
     chosen = general.union(confirmed).groupBy("doc").agg(F.max("toxic").alias("toxic"), (F.min("toxic") == 0).alias("general"))
+
+    @F.pandas_udf("buckets binary, times binary")
+    def packed(bodies: pd.Series) -> pd.DataFrame:
+        found = [features(body) for body in bodies]
+        return pd.DataFrame({"buckets": [own.astype(np.int32).tobytes() for own, _ in found], "times": [times.tobytes() for _, times in found]})
+
     # At most one and a half times ``rows`` keys, so sending them to every task is safe.
-    found = texts.join(F.broadcast(chosen), F.col("id") == F.col("doc")).dropDuplicates(["id"]).collect()
+    picked = texts.join(F.broadcast(chosen), F.col("id") == F.col("doc")).dropDuplicates(["id"])
+    found = picked.select("id", "toxic", "general", packed("text").alias("own")).collect()
     found.sort(key=lambda row: row.id)
-    general_rows = [row for row in found if row.general]
-    calibration = {row.id for row in general_rows[::4]}
-    return (
-        [row.text for row in found if row.toxic and row.id not in calibration],
-        [row.text for row in general_rows if row.id not in calibration],
-        [row.text for row in general_rows if row.id in calibration],
-        prior,
-    )
+    own = [(np.frombuffer(row.own.buckets, np.int32), np.frombuffer(row.own.times, np.float32)) for row in found]
+    return [pair for pair, row in zip(own, found, strict=True) if row.toxic], [pair for pair, row in zip(own, found, strict=True) if row.general], prior
 
 
 def sigmoid(x: np.ndarray | float) -> np.ndarray | float:
@@ -85,26 +95,14 @@ def scaled(found: np.ndarray, times: np.ndarray, evidence: np.ndarray) -> tuple[
 
 
 def train(
-    toxic: list[str],
-    unlabelled: list[str],
-    calibration: list[str],
-    prior: float,
-    bits: int = 18,
-    epochs: int = 4,
-    batch: int = 64,
-    rate: float = 0.5,
-    seed: int = 7,
+    toxic: list[tuple], unlabelled: list[tuple], prior: float, bits: int = 18, epochs: int = 4, batch: int = 64, rate: float = 0.5, seed: int = 7
 ) -> ToxicityModel:
     """Fit a linear model on the class-prior-corrected logistic risk.
 
-    ``prior`` is the share of toxic texts in general.  ``calibration`` holds further
-    unlabelled texts; the widest gap between their scores near the share ``prior``
-    becomes the decision point, which scores ``THRESHOLD``.  A text without features
-    counts as clean.  Without toxic or unlabelled
-    texts every text scores near zero.
+    ``prior`` is the share of toxic texts in general.  Without toxic or unlabelled
+    texts every text has the margin -4.
     """
-    positive = [pair for text in toxic if len((pair := counted(text, bits))[0])]
-    general = [pair for text in unlabelled if len((pair := counted(text, bits))[0])]
+    positive, general = ([pair for pair in texts if len(pair[0])] for texts in (toxic, unlabelled))
     evidence = np.zeros(1 << bits, np.float32)
     if not positive or not general:
         return ToxicityModel(evidence, evidence, -4.0, bits)
@@ -127,9 +125,7 @@ def train(
         weights[places] -= rate * steps / np.sqrt(seen[places])
         seen_offset += slopes.sum() ** 2
         offset -= rate * slopes.sum() / np.sqrt(seen_offset)
-    model = ToxicityModel(evidence, weights, float(offset), bits)
-    cut = decision_point(np.array([model.margin(text) for text in calibration or unlabelled]), prior)
-    return ToxicityModel(evidence, weights, float(offset - cut + np.log(THRESHOLD / (1 - THRESHOLD))), bits)
+    return ToxicityModel(evidence, weights, float(offset), bits)
 
 
 def toxic_evidence(positive: list[tuple], general: list[tuple], bits: int, smoothing: float = 5.0) -> np.ndarray:
@@ -151,23 +147,37 @@ def risk_slopes(toxic: np.ndarray, general: np.ndarray, prior: float) -> np.ndar
     return np.concatenate((prior * sigmoid(toxic) / len(toxic), -sigmoid(general) / len(general)))
 
 
-def decision_point(margins: np.ndarray, prior: float) -> float:
-    """The middle of the widest gap among the scores ranked around the share ``prior`` from the top."""
-    ranked = np.sort(margins)[::-1]
-    low, high = int(0.5 * prior * len(ranked)), int(1.5 * prior * len(ranked)) + 1
-    near = ranked[low : high + 1]
-    if len(near) < 2:
-        return float(ranked[0]) if len(ranked) else 0.0
-    at = int(np.argmax(near[:-1] - near[1:]))
-    return float((near[at] + near[at + 1]) / 2)
-
-
-def score(text: Column, model: ToxicityModel) -> Column:
-    """The model's score of every text, null ones counting as empty; at least ``THRESHOLD`` means toxic."""
+def margin(text: Column, model: ToxicityModel) -> Column:
+    """The model's margin of every whole text, null ones counting as empty."""
     shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def probabilities(texts: pd.Series) -> pd.Series:
-        return texts.map(shared.value.probability).astype("float64")
+    def margins(texts: pd.Series) -> pd.Series:
+        return texts.map(shared.value.margin).astype("float64")
 
-    return probabilities(F.coalesce(text, F.lit("")))
+    return margins(F.coalesce(text, F.lit("")))
+
+
+def decision_point(margins: DataFrame, column: str, prior: float) -> float:
+    """The margin that parts toxic from clean documents: where fewest lie, near the share ``prior`` from the top.
+
+    All documents are counted in steps; the valley is looked for between four
+    and six fifths of that share.
+    """
+    # One row per step; margins span a few hundred of them.
+    counts = {row.step: row.held for row in margins.groupBy(F.floor(F.col(column) / STEP).alias("step")).agg(F.count("*").alias("held")).collect()}
+    total, above, best = sum(counts.values()), 0, None
+    for step in range(max(counts, default=0), min(counts, default=0) - 1, -1):
+        held = counts.get(step, 0)
+        if above + held >= 0.8 * prior * total:
+            if best is not None and above > 1.2 * prior * total:
+                break
+            near = sum(counts.get(step + i, 0) for i in range(-AROUND, AROUND))
+            best = min(best or (near, -step), (near, -step))
+        above += held
+    return -best[1] * STEP if best else 0.0
+
+
+def score(margin: Column, decision: float) -> Column:
+    """A margin as a score between 0 and 1 that is ``THRESHOLD`` at the decision point."""
+    return 1 / (1 + F.exp(-(margin - decision + float(np.log(THRESHOLD / (1 - THRESHOLD))))))

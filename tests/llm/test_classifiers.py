@@ -44,8 +44,10 @@ def test_toxicity_from_positive_and_unlabelled_texts(spark):
     rows = [(i, text(draw, 80, bad if i % 8 == 0 else ())) for i in range(1600)]
     documents = spark.createDataFrame([*rows, (5000, None), (5001, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(0, 1000)], "doc_id long, toxic int")
-    model = toxicity.train(*toxicity.training_texts(documents.filter("doc_id < 1000"), labels, "doc_id", "text", "toxic", 900))
-    scores = {r.doc_id: r.s for r in documents.select("doc_id", toxicity.score(F.col("text"), model).alias("s")).collect()}
+    toxic, general, prior = toxicity.training_features(documents.filter("doc_id < 1000"), labels, "doc_id", "text", "toxic", 900)
+    margins = documents.select("doc_id", toxicity.margin(F.col("text"), toxicity.train(toxic, general, prior)).alias("margin"))
+    decision = toxicity.decision_point(margins.filter("doc_id < 1000"), "margin", prior)
+    scores = {r.doc_id: r.s for r in margins.select("doc_id", toxicity.score(F.col("margin"), decision).alias("s")).collect()}
     found = [i for i in range(1000, 1600) if scores[i] >= toxicity.THRESHOLD]
     toxic = [i for i in range(1000, 1600) if i % 8 == 0]
     assert len(set(found) & set(toxic)) >= 0.9 * len(toxic)
@@ -53,6 +55,14 @@ def test_toxicity_from_positive_and_unlabelled_texts(spark):
     assert scores[5000] == scores[5001] < 0.5
 
 
+def test_decision_point_lies_in_the_valley(spark):
+    margins = [3.0 + i / 100 for i in range(95)] + [-2.0 + i / 1000 for i in range(900)] + [0.5] * 5
+    frame = spark.createDataFrame([(m,) for m in margins], "m double")
+    assert 0.6 < toxicity.decision_point(frame, "m", 0.1) <= 3.0
+    assert toxicity.decision_point(frame.limit(0), "m", 0.1) == 0.0
+    assert toxicity.train([], [], 0.0).margin("any text") == -4.0
+
+
 def test_clean_risk_never_falls_below_zero():
     toxic, general = np.full(4, 5.0), np.full(4, -5.0)
     assert (toxicity.risk_slopes(toxic, general, 0.5)[4:] < 0).all()
