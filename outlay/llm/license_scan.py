@@ -3,7 +3,9 @@
 A license template is aligned with a passage of a text: words that occur once in
 both are anchors, the longest run of anchors in the same order in both is kept,
 and the gaps between them are aligned in the same way.  The share of the
-template's words that find a partner is its coverage.
+template's words that find a partner is its coverage.  Short notices are words that also
+stand in ordinary sentences, so theirs must follow each other closely in one sentence;
+full texts may be interrupted by any number of other words.
 """
 
 from __future__ import annotations
@@ -72,9 +74,23 @@ for _code, _title in {
         ]
 
 
+#: Names by which short declarations call a license, beside its identifier.
+SHORT_NAMES = {"GPL-2.0-only": "GNU GPL", "GPL-3.0-only": "GNU GPL", "LGPL-2.1-only": "GNU LGPL", "LGPL-3.0-only": "GNU LGPL", "AGPL-3.0-only": "GNU AGPL"}
+#: Templates of at most so many words are notices, whose words must stand together.
+NOTICE_WORDS = 20
+#: Other words that may stand between two neighbouring words of a notice.
+NOTICE_GAP = 1
+SENTENCE_END = re.compile(r"[.!?]\s+(?=[^\W\d_])|[;]|\n\s*\n")
+
+
 def all_templates() -> dict[str, list[str]]:
-    """The notices and the full license texts, these with and without what follows their terms."""
+    """Notices and declarations, and the full license texts with and without what follows their terms."""
     found = {name: list(notices) for name, notices in NOTICES.items()}
+    for name, notices in found.items():
+        notices += [f"SPDX-License-Identifier: {name}", f"License: {name}"]
+        if name in SHORT_NAMES:
+            version = name.split("-")[1].removesuffix(".0")
+            notices += [f"{SHORT_NAMES[name]} {form}" for form in (f"v{version}", f"version {version}", version)]
     for file in (files("outlay.llm") / "licenses").iterdir():
         if file.name.endswith(".txt"):
             text = file.read_text(encoding="utf-8")
@@ -118,8 +134,9 @@ class Template:
         for place, word in enumerate(template):
             self.places.setdefault(word, []).append(place)
         self.kinds, self.counts = frozenset(template), Counter(template)
-        #: Words that may stand between two neighbours in a passage.
-        self.gap = min(30, max(10, len(template) // 4))
+        self.notice = len(template) <= NOTICE_WORDS
+        #: Words between two neighbours over which a passage grows word by word.
+        self.gap = NOTICE_GAP if self.notice else 30
 
 
 def passages(text: str, templates: list[Template], coverage: float) -> list[tuple]:
@@ -136,6 +153,8 @@ def passages(text: str, templates: list[Template], coverage: float) -> list[tupl
             for place, word in enumerate(tokens):
                 places.setdefault(word, []).append(place)
         for pairs in aligned(tokens, places, template, spare):
+            if template.notice and any(SENTENCE_END.search(text, spans[i][1], spans[j][0] + 1) for (i, _), (j, _) in zip(pairs, pairs[1:], strict=False)):
+                continue
             low, high = pairs[0][0], pairs[-1][0]
             found.append((size - 2 * len(pairs), -len(pairs) / size, high - low, template.name, low, high))
     taken: list[tuple[int, int]] = []
@@ -153,14 +172,15 @@ def aligned(tokens: list[str], places: dict[str, list[int]], template: Template,
 
     Of any ``spare + 1`` kinds of words, each such passage holds one.  The rarest
     serve as anchors, and from each the passage reaches as far as the template's
-    next words follow in the text.
+    next words follow in the text.  What stands apart further than that is found by aligning
+    the whole stretch between passages, whose anchors bridge any distance.
     """
     size, done = len(template.words), []
     rarest = sorted(template.kinds, key=lambda word: (len(places.get(word, ())) * len(template.places[word]), word))
     for word in rarest[: spare + 1]:
         for at in places.get(word, ()):
             for place in template.places[word]:
-                if any(low <= at <= high for low, high in done):
+                if any(low <= at <= high for low, high, _ in done):
                     break
                 low = reach(places, template, at, range(place - 1, -1, -1), -1)
                 high = reach(places, template, at, range(place + 1, size), 1)
@@ -170,10 +190,18 @@ def aligned(tokens: list[str], places: dict[str, list[int]], template: Template,
                 pairs += [(at, place), *align(tokens, template.words, at + 1, high + 1, place + 1, size)]
                 found = len(pairs) >= size - spare
                 # Where half of a long text fits, its other words would lead to the same alignment.
-                if found or size > 50 and len(pairs) > size // 2:
-                    done.append((pairs[0][0], pairs[-1][0]))
+                if found or not template.notice and len(pairs) > size // 2:
+                    done.append((pairs[0][0], pairs[-1][0], found))
                 if found:
                     yield pairs
+    if not template.notice:
+        taken = sorted((low, high) for low, high, found in done if found)
+        starts, ends = [0, *(high + 1 for _, high in taken)], [*(low for low, _ in taken), len(tokens)]
+        for low, high in zip(starts, ends, strict=True):
+            if high - low >= size - spare and (Counter(tokens[low:high]) & template.counts).total() >= size - spare:
+                pairs = align(tokens, template.words, low, high, 0, size)
+                if len(pairs) >= size - spare:
+                    yield pairs
 
 
 def reach(places: dict[str, list[int]], template: Template, at: int, order: range, step: int) -> int:

@@ -85,6 +85,28 @@ def test_usual_license_wordings(spark):
     assert [(r.doc_id, r.license) for r in license_scan.find_licenses(twice, "doc_id", "text").collect()] == [(0, "MIT")] * 2
 
 
+def test_full_texts_may_be_interrupted(spark):
+    full = license_scan.all_templates()["MIT"][-1].split()
+    other = "unlike everything stated here we sell tea and cake on sundays".split()
+    texts = [" ".join(full[:90] + (other * 400)[:gap] + full[90:]) for gap in (25, 35, 4000)] + [" ".join(full[:90] + other + full[:90])]
+    found = license_scan.find_licenses(documents(spark, texts), "doc_id", "text").collect()
+    assert [(r.doc_id, r.license, r.coverage) for r in found] == [(i, "MIT", 1.0) for i in range(3)]
+
+
+def test_notices_stand_together_in_a_sentence(spark):
+    texts = [
+        "under the supervision of the ISC, our driving license",
+        "Creative people. The Commons debated attribution; 4.0 percent",
+        "I lost my license. MIT researchers found it under the GNU. GPL v3",
+        "x\n# SPDX-License-Identifier: MIT\nimport x",
+        "License: MIT",
+        "It is under the GNU GPL v3",
+        "SPDX-License-Identifier: Apache-2.0",
+    ]
+    found = license_scan.find_licenses(documents(spark, texts), "doc_id", "text").collect()
+    assert [(r.doc_id, r.license) for r in found] == [(3, "MIT"), (4, "MIT"), (5, "GPL-3.0-only"), (6, "Apache-2.0")]
+
+
 def test_alignment_recurses_into_gaps():
     a, b = "x the a the b the y".split(), "the a the b the".split()
     assert license_scan.align(a, b, 0, len(a), 0, len(b)) == [(1, 0), (2, 1), (3, 2), (4, 3), (5, 4)]
