@@ -10,6 +10,7 @@ The margins of all documents then say where toxic and clean ones part.
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,19 +66,28 @@ def training_features(documents: DataFrame, labels: DataFrame, key: str, text: s
     confirmed = known.filter("toxic = 1").distinct().orderBy(*order).limit(rows // 2)
     chosen = general.union(confirmed).groupBy("doc").agg(F.max("toxic").alias("toxic"), (F.min("toxic") == 0).alias("general"))
 
-    @F.pandas_udf("buckets binary, times binary")
-    def packed(bodies: pd.Series) -> pd.DataFrame:
-        found = [features(body) for body in bodies]
-        return pd.DataFrame({"buckets": [own.astype(np.int32).tobytes() for own, _ in found], "times": [times.tobytes() for _, times in found]})
+    @F.pandas_udf("binary")
+    def own_features(bodies: pd.Series) -> pd.Series:
+        return pd.Series([packed(*features(body)) for body in bodies], dtype=object)
 
     # At most one and a half times ``rows`` keys, so sending them to every task is safe.
     picked = texts.join(F.broadcast(chosen), F.col("id") == F.col("doc")).dropDuplicates(["id"])
-    found = picked.select("id", "toxic", "general", packed("text").alias("own")).collect()
+    found = picked.select("id", "toxic", "general", own_features("text").alias("own")).collect()
     found.sort(key=lambda row: row.id)
-    own = [(np.frombuffer(row.own.buckets, np.int32), np.frombuffer(row.own.times, np.float32)) for row in found]
+    own = [unpacked(row.own) for row in found]
     return [pair for pair, row in zip(own, found, strict=True) if row.toxic], [pair for pair, row in zip(own, found, strict=True) if row.general], prior
 
 
+def packed(found: np.ndarray, times: np.ndarray) -> bytes:
+    """Buckets as steps from one to the next, then their counts, compressed to a quarter of their size."""
+    return zlib.compress(np.concatenate((np.diff(found, prepend=0), times)).astype(np.int32).tobytes(), 1)
+
+
+def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, times = np.frombuffer(zlib.decompress(data), np.int32).reshape(2, -1)
+    return np.cumsum(steps, dtype=np.int32), times.astype(np.float32)
+
+
 def sigmoid(x: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

@@ -63,6 +63,13 @@ def test_decision_point_lies_in_the_valley(spark):
     assert toxicity.train([], [], 0.0).margin("any text") == -4.0
 
 
+def test_features_survive_packing():
+    for text in ("", "one Two, two!", "word " * 5000 + "é𝒳"):
+        found, times = toxicity.features(text)
+        again = toxicity.unpacked(toxicity.packed(found, times))
+        assert again[0].tolist() == found.tolist() and again[1].tolist() == times.tolist()
+
+
 def test_clean_risk_never_falls_below_zero():
     toxic, general = np.full(4, 5.0), np.full(4, -5.0)
     assert (toxicity.risk_slopes(toxic, general, 0.5)[4:] < 0).all()
