@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -41,3 +42,30 @@ def test_mix_reaches_targets_without_ids(spark):
     for row in corpus_pipeline.mix_sources(spark, docs, "").collect():
         words[row.source] += len(row.text.split())
     assert abs(words["a"] - 600) <= 6 and abs(words["b"] - 1200) <= 6
+
+
+def test_rejected_documents_go(spark, tmp_path):
+    draw = random.Random(3)
+    good = [" ".join(draw.choices("the cat sat on a warm mat and slept well".split(), k=40)) for _ in range(120)]
+    texts = [text if i % 2 else text.replace(" ", "$$$ ") for i, text in enumerate(good)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2, 0) for i in range(90)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good_text(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == set(range(1, 120, 2))
+
+
+def test_one_of_each_group_stays(spark):
+    base = " ".join(f"word{i}" for i in range(400))
+    texts = [base, base, base.upper(), "another text of its own", None, "", base, "another text of its own"]
+    ids = [0, 1, 2, 3, 4, 5, None, None]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in zip(ids, texts, strict=True)], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text or "").lower() for r in kept) == ["", "another text of its own", base]
+
+
+def test_pipeline_on_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
