@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StringType
 from outlay.functions.dates import iso_date_or_null
 from outlay.functions.expressions import PLAIN_NUMBER, plain_number
 from outlay.operators.tables import clean_name, unique_names
-from outlay.session import work_dir
+from outlay.session import stored, work_dir
 
 # Header text of each ledger column in exported files.
 DISPLAY_NAMES = {
@@ -117,9 +117,9 @@ def readable_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed entries of the lines that can be read in full, and the other lines as they are.
 
     A line can't be read if its date is missing or not real, or if an amount is given
-    but is no plain number.
+    but is no plain number.  The bound lines are stored, as both results read them.
     """
-    text = bind_by_header(lines)
+    text = stored(bind_by_header(lines), "export-lines")
     typed = [iso_date_or_null(F.col("date")).alias("date"), *[plain_number(F.col(c)).alias(c) for c in AMOUNTS]]
     unreadable = iso_date_or_null(F.col("date")).isNull()
     for c in AMOUNTS:
