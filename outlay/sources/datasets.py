@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,3 +84,32 @@ def write_named_tables(tables: Mapping[str, DataFrame], root: str, parallel: int
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def version_writer(folder: str, keep: int = 2) -> Callable[[DataFrame, int], None]:
+    """Writes each batch of a stream as a new version below ``folder``, so readers always find a whole one.
+
+    Of the versions that it wrote itself, the last ``keep`` stay for readers that have begun.
+    """
+    written: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{folder}/{batch_id:012d}"
+        # Only a repeated batch finds its own, unfinished version.
+        batch.write.mode("overwrite").parquet(path)
+        if path not in written:
+            written.append(path)
+        if len(written) > keep:
+            old = batch.sparkSession._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(batch.sparkSession._jsc.hadoopConfiguration()).delete(old, True)
+
+    return write
+
+
+def newest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The last finished version that :func:`version_writer` left below ``folder``."""
+    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
+    if not found:
+        raise FileNotFoundError(f"no finished version below {folder}")
+    return spark.read.parquet(max(status.getPath().getParent().toString() for status in found))

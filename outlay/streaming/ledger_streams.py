@@ -6,7 +6,7 @@ to their log exactly once, so a restart neither loses nor repeats rows.
 
 ``stream_refresh`` keeps daily totals per spending category.  Entries may be
 back-dated by any amount, so no watermark is set and the state holds one row
-per (date, category); each refresh replaces the whole result dataset.
+per (date, category); each refresh writes a new version of the whole result.
 
 ``budget_alerts`` keeps spending by month, category and day of recording, and derives the
 alerts from it after every batch, so late and back-dated entries land where they belong.
@@ -27,6 +27,7 @@ from outlay.plans.ledger import (
     spending_by_recording_day,
     validate_entries,
 )
+from outlay.sources.datasets import newest_version, version_writer
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -55,16 +56,11 @@ def start_stream_append(forms: DataFrame, out: str, available_now: bool = True)
 
 
 def start_stream_refresh(ledger: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
-    """Start the daily-totals view: complete output, whole result replaced per batch."""
+    """Start the daily-totals view: complete output, a new version of the whole result per batch."""
     totals = daily_category_totals(long_form(ledger, SPENDING, ids=("date",)))
-    result = f"{out}/totals"
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
-
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", f"{out}/_checkpoints/totals")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.foreachBatch(replace).start()
+    return writer.foreachBatch(version_writer(f"{out}/totals")).start()
 
 
 def run_stream_append(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -77,22 +73,19 @@ def run_stream_append(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def run_stream_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Bring the daily totals up to date with every ledger entry present and return them."""
     start_stream_refresh(table_stream(spark, folder, "ledger"), out).awaitTermination()
-    return spark.read.parquet(f"{out}/totals")
+    return newest_version(spark, f"{out}/totals")
 
 
 def start_budget_alerts(ledger: DataFrame, out: str, limit: float = 2000.0, available_now: bool = True) -> StreamingQuery:
     """Start the alerts view: a restart derives it anew from the stored totals, so no alert is lost or repeated."""
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        budget_alerts(batch, limit).write.mode("overwrite").parquet(f"{out}/alerts")
-
+    write = version_writer(f"{out}/alerts")
     days = spending_by_recording_day(ledger)
     writer = days.writeStream.outputMode("complete").option("checkpointLocation", f"{out}/_checkpoints/alerts")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.foreachBatch(replace).start()
+    return writer.foreachBatch(lambda batch, batch_id: write(budget_alerts(batch, limit), batch_id)).start()
 
 
 def run_budget_alerts(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Process every ledger entry present under ``folder`` and return the alerts."""
     start_budget_alerts(table_stream(spark, folder, "ledger"), out).awaitTermination()
-    return spark.read.parquet(f"{out}/alerts")
+    return newest_version(spark, f"{out}/alerts")

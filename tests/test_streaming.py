@@ -5,6 +5,7 @@ import glob
 import shutil
 
 from outlay.plans import ledger as L
+from outlay.sources.datasets import newest_version, version_writer
 from outlay.streaming import ledger_streams as S
 
 FORMS = "form_id bigint, submitted_at timestamp, date_text string, income double, food double, rent double, recreation double, fashion double"
@@ -60,7 +61,7 @@ def test_stream_refresh_updates_back_dated_dates(spark, tmp_path):
         schema = spark.createDataFrame([], LEDGER).schema
         stream = spark.readStream.schema(schema).option("pathGlobFilter", "ledger.parquet*").parquet(str(folder / "in"))
         S.start_stream_refresh(stream, out).awaitTermination()
-        return {(r.date, r.category): r for r in spark.read.parquet(f"{out}/totals").collect()}
+        return {(r.date, r.category): r for r in newest_version(spark, f"{out}/totals").collect()}
 
     _drop(spark, first, LEDGER, str(folder), "ledger", "p1")
     got = run()
@@ -73,3 +74,33 @@ def test_stream_refresh_updates_back_dated_dates(spark, tmp_path):
     assert (fa.amount, fa.positive, fa.negative) == (2.0, 4.0, -2.0)
     batch = L.daily_category_totals(L.long_form(spark.createDataFrame(first + second, LEDGER), L.SPENDING, ids=("date",)))
     assert sorted(map(tuple, batch.collect())) == sorted(tuple(r) for r in got.values())
+
+
+def test_alerts_take_late_entries_after_a_restart(spark, tmp_path):
+    folder = tmp_path / "src"
+    (folder / "in").mkdir(parents=True)
+    day = [dt.datetime(2025, 6, d, 12) for d in range(1, 9)]
+    june = dt.date(2025, 6, 1)
+    # Made-up entries: the limit of 100 is first passed on the 6th, then, once a late file is in, on the 4th.
+    first = [(1, june, 900.0, 60.0, None, 0.0, 0.0, day[1]), (2, june, 0.0, 50.0, 0.0, 0.0, 0.0, day[5]), (3, june, 0.0, -40.0, 100.0, 0.0, 0.0, day[6])]
+    late = [(4, june, 0.0, 45.0, 0.01, 0.0, 0.0, day[3])]
+    out = str(tmp_path / "out")
+
+    def run():
+        schema = spark.createDataFrame([], LEDGER).schema
+        stream = spark.readStream.schema(schema).option("pathGlobFilter", "ledger.parquet*").parquet(str(folder / "in"))
+        S.start_budget_alerts(stream, out, limit=100.0).awaitTermination()
+        return {tuple(r) for r in newest_version(spark, f"{out}/alerts").collect()}
+
+    _drop(spark, first, LEDGER, str(folder), "ledger", "p1")
+    assert run() == run() == {(june, "Food & Drink", day[5].date(), 110.0)}
+    _drop(spark, late, LEDGER, str(folder), "ledger", "p2")
+    assert run() == {(june, "Food & Drink", day[3].date(), 105.0), (june, "Rent", day[6].date(), 100.01)}
+
+
+def test_readers_find_whole_versions(spark, tmp_path):
+    write = version_writer(str(tmp_path / "result"))
+    for batch in (0, 1, 1, 2, 3):
+        write(spark.range(batch + 1), batch)
+        assert newest_version(spark, str(tmp_path / "result")).count() == batch + 1
+    assert sorted(path.name for path in (tmp_path / "result").iterdir()) == [f"{n:012d}" for n in (2, 3)]
