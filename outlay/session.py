@@ -6,10 +6,16 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folders that :func:`stored` has made inside the innermost :func:`settled`.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -56,9 +62,33 @@ def stored(frame: DataFrame, job: str) -> DataFrame:
     """``frame`` written once to the shared work folder and read back.
 
     Later steps then start from files that outlive any executor, and the
-    planner knows the real size.
+    planner knows the real size.  They stay until the :func:`settled` around this call
+    ends, or for good without one.
     """
     spark = frame.sparkSession
     path = run_dir(spark, job)
+    passing = _passing.get()
+    if passing is not None:
+        passing.append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def settled(spark: SparkSession, build: Callable[[], DataFrame], job: str) -> DataFrame:
+    """The result of ``build()`` stored, and the tables that were stored on the way to it removed.
+
+    Only folders that :func:`stored` made during this call are removed, whether it succeeds
+    or not, so other DataFrames must not read them.
+    """
+    passing: list[str] = []
+    outer = _passing.set(passing)
+    try:
+        try:
+            result = build()
+        finally:
+            _passing.reset(outer)
+        return stored(result, job)
+    finally:
+        for path in passing:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
