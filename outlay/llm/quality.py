@@ -15,7 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.llm.text_features import buckets, counted
+from outlay.llm.text_features import buckets, counted, packed, unpacked
+
+#: Feature buckets are numbers of so many bits.
+BITS = 18
 
 
 @dataclass(frozen=True)
@@ -35,27 +38,36 @@ class SubwordClassifier:
         return 1 / (1 + float(np.exp(-np.clip(total / count, -30, 30)))) if count else self.prior
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int) -> list[tuple[str, int]]:
-    """At most ``rows`` labelled texts, half of each class where there are enough, chosen by a hash of the key."""
+def labelled_sample(documents: DataFrame, labels: DataFrame, key: str, text: str, label: str, rows: int) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """Features, their counts and the label of at most ``rows`` texts, half of each class where there are enough.
+
+    The texts are chosen by a hash of the key.  Features are found where the texts
+    are, and their number per text is bounded, so long texts can't fill the driver.
+    """
     known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("doc")).agg(F.max(label).alias("label"))
     order = [F.xxhash64("doc"), F.col("doc")]
     chosen = known.filter("label = 1").orderBy(*order).limit(rows // 2).union(known.filter("label = 0").orderBy(*order).limit(rows // 2))
     texts = documents.select(documents[f"`{key}`"].alias("id"), documents[f"`{text}`"].alias("text"))
+
+    @F.pandas_udf("binary")
+    def own_features(bodies: pd.Series) -> pd.Series:
+        return pd.Series([packed(*counted(body, BITS)) for body in bodies], dtype=object)
+
     # At most ``rows`` keys, so sending them to every task is safe.
-    found = texts.join(F.broadcast(chosen), F.col("id") == F.col("doc")).dropDuplicates(["id"])
-    return [(row.text, row.label) for row in sorted(found.collect(), key=lambda row: row.id)]
+    picked = texts.join(F.broadcast(chosen), F.col("id") == F.col("doc")).dropDuplicates(["id"])
+    found = picked.select("id", "label", own_features("text").alias("own")).collect()
+    return [(*unpacked(row.own), row.label) for row in sorted(found, key=lambda row: row.id)]
 
 
 def train(
-    sample: list[tuple[str, int]], bits: int = 18, width: int = 16, epochs: int = 3, rate: float = 0.5, seed: int = 7
+    sample: list[tuple[np.ndarray, np.ndarray, int]], bits: int = BITS, width: int = 16, epochs: int = 3, rate: float = 0.5, seed: int = 7
 ) -> SubwordClassifier:
-    """Fit the vectors and the softmax layer; without both classes the model scores their share."""
+    """Fit the vectors and the softmax layer to :func:`labelled_sample`; without both classes the model scores their share."""
     draw = np.random.default_rng(seed)
     vectors = draw.uniform(-1 / width, 1 / width, (1 << bits, width)).astype(np.float32)
     output = np.zeros((2, width), np.float32)
-    counts = ((*counted(text, bits), label) for text, label in sample)
-    features = [(found.astype(np.int32), times / times.sum(), label) for found, times, label in counts if len(found)]
-    prior = float(np.mean([label for _, label in sample])) if sample else 0.5
+    features = [(found, times / times.sum(), label) for found, times, label in sample if len(found)]
+    prior = float(np.mean([label for *_, label in sample])) if sample else 0.5
     if len({label for *_, label in features}) < 2:
         return SubwordClassifier(np.full(1 << bits, np.log((prior + 1e-6) / (1 - prior + 1e-6)), np.float32), bits, prior)
     steps = epochs * len(features)

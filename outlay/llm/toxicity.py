@@ -10,7 +10,6 @@ The margins of all documents then say where toxic and clean ones part.
 from __future__ import annotations
 
 import re
-import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from outlay.llm.text_features import counted
+from outlay.llm.text_features import counted, packed, unpacked
 
 #: The score given to the decision point between toxic and clean texts.
 THRESHOLD = 0.7
@@ -78,16 +77,6 @@ def training_features(documents: DataFrame, labels: DataFrame, key: str, text: s
     return [pair for pair, row in zip(own, found, strict=True) if row.toxic], [pair for pair, row in zip(own, found, strict=True) if row.general], prior
 
 
-def packed(found: np.ndarray, times: np.ndarray) -> bytes:
-    """Buckets as steps from one to the next, then their counts, compressed to a quarter of their size."""
-    return zlib.compress(np.concatenate((np.diff(found, prepend=0), times)).astype(np.int32).tobytes(), 1)
-
-
-def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, times = np.frombuffer(zlib.decompress(data), np.int32).reshape(2, -1)
-    return np.cumsum(steps, dtype=np.int32), times.astype(np.float32)
-
-
 def sigmoid(x: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

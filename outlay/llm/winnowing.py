@@ -62,7 +62,8 @@ def fingerprint_texts(
 
     A fingerprint has ``hashes``, hexadecimal text with eight digits each, and their
     ``positions``.  ``likeness`` adds columns: each name gets :func:`alike` of the two text
-    columns' fingerprints.
+    columns' fingerprints.  A text that stands in two neighbouring rows, as when each
+    row holds the next one's text too, is fingerprinted once.
     """
     wanted = likeness or {}
     kinds = [f"`{name}` " + ("struct<hashes:string,positions:array<bigint>>" if name in texts else kind) for name, kind in rows.dtypes]
@@ -73,9 +74,9 @@ def fingerprint_texts(
                 part = batch.slice(at, TOGETHER)
                 columns = dict(zip(part.schema.names, part.columns, strict=True))
                 hashes = {}
-                for name in texts:
-                    kept = [selected(text, gram, window) for text in columns[name].to_pylist()]
-                    hashes[name] = [found.astype(">u4").tobytes().hex() for found, _ in kept]
+                prints = list(row_prints([columns[name] for name in texts], gram, window))
+                for name, kept in zip(texts, zip(*prints, strict=True), strict=True):
+                    hashes[name] = [found for found, _ in kept]
                     places = pa.array([places for _, places in kept], pa.list_(pa.int64()))
                     columns[name] = pa.StructArray.from_arrays([pa.array(hashes[name], pa.string()), places], ["hashes", "positions"])
                 for name, (one, other) in wanted.items():
@@ -85,6 +86,23 @@ def fingerprint_texts(
     return rows.mapInArrow(winnow, ", ".join([*kinds, *(f"`{name}` double" for name in wanted)]))
 
 
+def row_prints(columns: list[pa.Array], gram: int, window: int) -> Iterator[list[tuple[str, np.ndarray]]]:
+    """Hexadecimal hashes and positions of every row's texts; only one row's texts are held at a time."""
+    before = {}
+    for cells in zip(*columns, strict=True):
+        texts = [cell.as_py() for cell in cells]
+        own = {}
+        for text in texts:
+            if text not in own:
+                own[text] = before.get(text) or shown(*selected(text, gram, window))
+        yield [own[text] for text in texts]
+        before = own
+
+
+def shown(hashes: np.ndarray, places: np.ndarray) -> tuple[str, np.ndarray]:
+    return hashes.astype(">u4").tobytes().hex(), places
+
+
 def alike(one: str, other: str) -> float:
     """Hashes in both, each as often as where it is rarer, by hashes in either, as often as where it is more common."""
     if one == other:

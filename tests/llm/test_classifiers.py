@@ -124,3 +124,14 @@ def test_gradients_equal_differences():
         before, step = loss(), 1e-2
         weight[place] += step
         assert abs((loss() - before) / step - slope[place]) < 0.05 * abs(slope[place]) + 1e-3
+
+
+def test_quality_sample_carries_features_not_texts(spark):
+    documents = spark.createDataFrame([(1, "word " * 50_000), (2, None), (3, "other words"), (3, "other words")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, quality int")
+    sample = quality.labelled_sample(documents, labels, "doc_id", "text", "quality", 10)
+    assert [label for *_, label in sample] == [1, 0, 0]
+    for (found, times, _), text in zip(sample, ["word " * 50_000, None, "other words"], strict=True):
+        expected = text_features.counted(text, quality.BITS)
+        assert found.tolist() == expected[0].tolist() and times.tolist() == expected[1].tolist()
+    assert len(sample[0][0]) < 20
