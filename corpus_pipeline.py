@@ -6,11 +6,13 @@ columns of ``docs``.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from outlay.llm import jobs, mixing, packing, quality, secrets, simhash
-from outlay.session import stored
+from outlay.session import settled, stored
 
 
 def columns(docs: DataFrame) -> list[Column]:
@@ -75,8 +77,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each one's result is stored and read again."""
+    """Apply all stages to the ``documents`` table; each one's result is stored and read again.
+
+    The stages' results stay in the work folder; what a stage stores on its way is removed when it ends.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), "corpus")
+        docs = settled(spark, partial(stage, spark, docs, folder), "corpus")
     return docs
