@@ -53,6 +53,10 @@ def device_catalog(spark, root):
     return P.device_catalog(_p(spark, root))
 
 
+def price_percentiles(spark, root):
+    return P.price_percentiles(_p(spark, root))
+
+
 def revenue_matrix(spark, root):
     return P.revenue_matrix(_summary(spark, root))
 

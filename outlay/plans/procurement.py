@@ -847,6 +847,31 @@ def repeated_proposals(proposals: DataFrame, ignore: Sequence[str] = ("sheet_row
     )
 
 
+# ---------------------------------------------------------------- percentiles of price
+
+
+def price_percentiles(proposals: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+    """Percentiles of each company's offer prices in a group, beside those of the whole group.
+
+    They show whether a company is dear throughout or only at the top of its range.
+    Percentiles are exact and interpolate linearly between neighbouring prices; offers without
+    a price are left out.  Repeated offers count each time.
+    """
+    priced = proposals.where(F.col("offer_price").isNotNull())
+    points = stored(priced.groupBy(G, "company", "offer_price").agg(F.count("*").alias("n")), "price-points")
+    market = points.groupBy(G, "offer_price").agg(F.sum("n").alias("n"))
+    shares = [p / 100 for p in percentiles]
+    own = exact_quantiles(points, [G, "company"], "offer_price", "n", shares)
+    whole = exact_quantiles(market, [G], "offer_price", "n", shares).withColumnRenamed("quantiles", "_market")
+    offers = points.groupBy(G, "company").agg(F.sum("n").alias("offers"))
+    found = null_safe_join(null_safe_join(own, offers, [G, "company"]), whole, [G])
+    numbers = F.array(*map(F.lit, percentiles))
+    rows = F.arrays_zip(numbers.alias("percentile"), F.col("quantiles").alias("price"), F.col("_market").alias("market_price"))
+    return found.select(G, "company", "offers", F.inline(rows).alias("percentile", "price", "market_price")).select(
+        G, "company", "percentile", "offers", "price", "market_price"
+    )
+
+
 # ---------------------------------------------------------------- rival devices
 
 

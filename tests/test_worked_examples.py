@@ -74,3 +74,14 @@ def test_monthly_totals(spark):
     assert rows(totals, "month", "income", "food_drink", "fashion", "spending", "net") == {
         (dt.date(2025, 1, 1), 100.0, 7.5, 15.0, 62.5, 37.5), (dt.date(2025, 2, 1), 1.0, 0.0, 0.0, 0.0, 1.0)
     }
+
+
+def test_price_percentiles(offers):
+    assert rows(P.price_percentiles(offers, (50, 75))) == {
+        ("A", "X", 50, 2, 120.0, 75.0),
+        ("A", "X", 75, 2, 135.0, 105.0),
+        ("A", "Y", 50, 2, 45.0, 75.0),
+        ("A", "Y", 75, 2, 52.5, 105.0),
+        ("B", "Y", 50, 1, 50.0, 50.0),
+        ("B", "Y", 75, 1, 50.0, 50.0),
+    }
