@@ -141,7 +141,7 @@ def _catalog_batches(root: str):
     return parse
 
 
-def _row_batches(root: str, sheet: str, chunk: int = 5000):
+def row_batches(root: str, sheet: str, chunk: int = 5000):
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cols = ["source_file", "row_number", "names", "cell_values"]
         for batch in batches:
@@ -199,11 +199,11 @@ def sheet_cells(spark: SparkSession, folder: str, sheet: str) -> DataFrame:
     The first non-empty row is the header; ``row_number`` is 1 for the row
     below it.  Workbooks without that sheet contribute no rows.
     """
-    rows = _files(spark, folder).mapInPandas(_row_batches(_plain_root(folder), sheet), ROWS_SCHEMA)
+    rows = _files(spark, folder).mapInPandas(row_batches(_plain_root(folder), sheet), ROWS_SCHEMA)
     return rows.select("source_file", "row_number", F.map_from_arrays("names", "cell_values").alias("cells"))
 
 
-def _typed(text: Column, dtype: T.DataType) -> Column:
+def typed_cell(text: Column, dtype: T.DataType) -> Column:
     number = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
     if isinstance(dtype, T.StringType):
         return text
@@ -233,5 +233,5 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: T.Struc
     spreadsheet serial dates.
     """
     cells = sheet_cells(spark, folder, sheet)
-    typed = [_typed(F.try_element_at(F.col("cells"), F.lit(f.name)), f.dataType).alias(f.name) for f in schema.fields]
+    typed = [typed_cell(F.try_element_at(F.col("cells"), F.lit(f.name)), f.dataType).alias(f.name) for f in schema.fields]
     return cells.select("source_file", "row_number", *typed)

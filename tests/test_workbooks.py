@@ -6,7 +6,7 @@ import zipfile
 
 from pyspark.sql import types as T
 
-from outlay.sources import workbooks
+from outlay.sources import workbook_source, workbooks
 from outlay.sources.workbooks import read_workbooks, sheet_catalog
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -87,3 +87,39 @@ def test_more_workbooks_than_tasks(spark, tmp_path, monkeypatch):
     schema = T.StructType([T.StructField("company", T.StringType())])
     rows = read_workbooks(spark, str(books), "Offers", schema).collect()
     assert sorted((r.source_file, r.row_number, r.company) for r in rows) == sorted((f"book {i}.xlsx", n, f"c{i}") for i in range(50) for n in (1, 2))
+
+
+def test_workbook_format_and_column_audit(spark, tmp_path):
+    def cell(ref, text):
+        return f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+
+    # Made-up sheets: the second vendor typed a price as text and renamed the units column.
+    first = f'<row r="1">{cell("A1", "company")}{cell("B1", "price")}{cell("C1", "units")}</row><row r="2">{cell("A2", "Acme")}<c r="B2"><v>7.5</v></c></row>'
+    second = f'<row r="1">{cell("A1", "price")}{cell("B1", "pieces")}</row><row r="2">{cell("A2", "about 9")}</row><row r="3"><c r="A3"><v>8</v></c><c r="B3"><v>2</v></c></row>'
+    books = tmp_path / "inbox"
+    (books / "b").mkdir(parents=True)
+    (books / "a.xlsx").write_bytes(workbook({"Offers": first}, []))
+    (books / "b" / "b.xlsx").write_bytes(workbook({"Offers": second}, []))
+    (books / "other.xlsx").write_bytes(workbook({"Notes": second}, []))
+    (tmp_path / "empty").mkdir()
+
+    workbook_source.register(spark)
+    source = spark.read.format("workbook").option("sheet", "Offers")
+    rows = source.load(f"file:{books}")
+    assert rows.rdd.getNumPartitions() == 3
+    assert sorted((r.source_file, r.row_number, r.cells) for r in rows.collect()) == [
+        ("a.xlsx", 1, {"company": "Acme", "price": "7.5"}),
+        ("b/b.xlsx", 1, {"price": "about 9"}),
+        ("b/b.xlsx", 2, {"price": "8", "pieces": "2"}),
+    ]
+    assert source.load(f"file:{tmp_path}/empty").collect() == []
+
+    schema = T.StructType([T.StructField("company", T.StringType()), T.StructField("price", T.DoubleType()), T.StructField("units", T.LongType())])
+    assert sorted(tuple(r) for r in workbook_source.column_audit(rows, schema).collect()) == [
+        ("a.xlsx", "company", 1, 1, 0),
+        ("a.xlsx", "price", 1, 1, 0),
+        ("a.xlsx", "units", 1, 0, 0),
+        ("b/b.xlsx", "company", 2, 0, 0),
+        ("b/b.xlsx", "price", 2, 2, 1),
+        ("b/b.xlsx", "units", 2, 0, 0),
+    ]
