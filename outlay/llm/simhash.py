@@ -55,7 +55,8 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
     a, b = index.alias("a"), index.alias("b")
     apart = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
     shared = reduce(Column.__add__, (F.when(apart.bitwiseAND(F.lit(signed(255 << 8 * i))) == 0, 1).otherwise(0) for i in range(8)))
-    met = a.join(b, (F.col("a.places") == F.col("b.places")) & (F.col("a.bytes") == F.col("b.bytes")) & (F.col("a.fingerprint") < F.col("b.fingerprint")))
+    # The index has many rows for each fingerprint, far more than the size of the stored table lets the planner expect.
+    met = a.join(b.hint("merge"), (F.col("a.places") == F.col("b.places")) & (F.col("a.bytes") == F.col("b.bytes")) & (F.col("a.fingerprint") < F.col("b.fingerprint")))
     close = met.filter((shared >= 8 - max_bits) & (F.bit_count(apart) <= max_bits))
     return close.select(F.col("a.first_id").alias("one"), F.col("b.first_id").alias("other")).distinct()
 

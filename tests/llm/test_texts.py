@@ -177,6 +177,13 @@ def test_byte_index_finds_every_close_pair(spark, bits):
     assert found == {frozenset((i, j)) for i, a in enumerate(prints) for j, b in enumerate(prints[:i]) if (a ^ b).bit_count() <= bits}
 
 
+def test_the_byte_index_is_never_sent_around_whole(spark, tmp_path):
+    # Read from files, the table of fingerprints looks small, while its index has 28 rows for each.
+    spark.createDataFrame([(i, i) for i in range(9)], "first_id long, fingerprint long").write.parquet(f"{tmp_path}/prints")
+    plan = simhash.links(spark.read.parquet(f"{tmp_path}/prints"), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_large_group_of_near_copies_is_linked_whole(spark):
     draw = random.Random(9)
     start = draw.getrandbits(64)
