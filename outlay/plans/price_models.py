@@ -39,7 +39,7 @@ def expected_prices(proposals: DataFrame, closeness: float = 1e-4, passes: int =
     # Equal offers weigh the same in every pass.
     points = stored(usable.groupBy(G, "offer_price", *FEATURES).agg(F.count("*").alias("_n")), "offer-features")
     fits = fitted(points, closeness, passes)
-    joined = null_safe_join(offers, fits, [G])
+    joined = null_safe_join(offers, F.broadcast(fits), [G])
     expected = linear(FEATURES)
     return joined.select("proposal_id", G, "company", "offer_price", expected.alias("expected_price"), (F.col("offer_price") - expected).alias("excess"))
 
@@ -60,7 +60,8 @@ def fitted(points: DataFrame, closeness: float, passes: int) -> DataFrame:
     products = [F.sum(weight * F.col(a) * F.col(b)) for a in FEATURES for b in (*FEATURES, "offer_price")]
     best: dict[str | None, tuple] = {}
     for _ in range(passes):
-        rows = null_safe_join(points, fits, [G], "inner")
+        # The fits are a row per group, but the planner doesn't know that and would shuffle or send around all points.
+        rows = null_safe_join(points, F.broadcast(fits), [G], "inner")
         totals = [F.sum(F.col("_n") * off).alias("off"), F.sum("_n").alias("n"), F.array(*[F.first(name) for name in weights]).alias("weights")]
         # One row per product group.
         found = rows.groupBy(G).agg(F.array(*products).alias("products"), *totals).collect()

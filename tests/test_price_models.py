@@ -53,6 +53,15 @@ def test_expected_prices_have_the_least_absolute_differences(spark):
         assert off <= best * 1.001 + 0.01 * len(own)
 
 
+def test_offers_stay_in_place_while_prices_are_fitted(spark, monkeypatch):
+    joined, join = [], price_models.null_safe_join
+    monkeypatch.setattr(price_models, "null_safe_join", lambda *args: joined.append(join(*args)) or joined[-1])
+    price_models.expected_prices(offers(spark, [dict(offer_price=float(p), longevity_years=float(p % 4)) for p in range(20)]))
+    plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in joined]
+    # Only the fits are sent, and offers are neither shuffled nor sent.
+    assert len(plans) > 2 and all("BuildRight" in plan and "SortMergeJoin" not in plan for plan in plans)
+
+
 def test_natural_tiers_split_where_squares_are_least(spark, monkeypatch):
     draw = random.Random(5)
     groups = {"few": [5.0, 5.0, 7.0], "one": [3.0], None: [1.0, 2.0, 4.0], "many": [round(draw.lognormvariate(draw.choice([2, 5, 8]), 0.4), 2) for _ in range(70)]}
