@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +52,9 @@ class WorkbookReader(DataSourceReader):
     def read(self, partition: InputPartition) -> Iterator[tuple[str, int, dict[str, str]]]:
         if partition.value is None:
             return
-        for frame in row_batches(self.folder, self.sheet)(iter([pd.DataFrame({"path": [partition.value]})])):
-            for row in frame.itertuples(index=False):
-                yield row.source_file, int(row.row_number), dict(zip(row.names, row.cell_values, strict=True))
+        for rows in row_batches(partition.value, self.folder, self.sheet, last_only=True):
+            for row in rows.to_pylist():
+                yield row["source_file"], row["row_number"], dict(zip(row["names"], row["cell_values"], strict=True))
 
 
 def register(spark: SparkSession) -> None:

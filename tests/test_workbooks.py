@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 
 from pyspark.sql import types as T
@@ -123,3 +124,37 @@ def test_workbook_format_and_column_audit(spark, tmp_path):
         ("b/b.xlsx", "price", 2, 2, 1),
         ("b/b.xlsx", "units", 2, 0, 0),
     ]
+
+
+def test_memory_does_not_grow_with_a_sheet(tmp_path):
+    def peak(rows):
+        cells = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c></row>\n' for r in range(1, rows + 1))
+        (tmp_path / "long.xlsx").write_bytes(workbook({"Offers": cells}, []))
+        with workbooks.open_workbook(f"file:{tmp_path}/long.xlsx") as book:
+            tracemalloc.start()
+            read = sum(1 for _ in workbooks._sheet_rows(book, "xl/worksheets/s1.xml", []))
+            most = tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+        assert read == rows
+        return most
+
+    peak(10)
+    assert peak(60_000) < 1.5 * peak(10_000)
+
+
+def test_cells_of_every_form(tmp_path):
+    # Made-up sheet: text in runs, line breaks between tags, formulas, empty cells and rows, cells without a reference, a repeated header.
+    rows = (
+        '<row><c t="inlineStr"><is><t>a</t></is></c>\n <c t="inlineStr"><is><t>b</t></is></c><c t="inlineStr"><is><t>a</t></is></c></row>\n<row r="4"/>'
+        '<row>\n<c t="inlineStr">\n<is> <r><t>x &amp; </t></r> <r><t>_x0041_</t></r> </is>\n</c>\n<c t="str"><f>1+1</f>\n<v>2</v>\n</c><c><v></v></c></row>'
+        '<row><c/><c t="inlineStr"><is><t/></is></c><c t="s"><v>0</v></c><c><v>9</v></c></row><row r="9"><c r="A9"><v>1</v></c><c r="C9"><v>3</v></c></row>'
+    )
+    (tmp_path / "forms.xlsx").write_bytes(workbook({"Offers": rows}, ["shared"]))
+    path = f"file:{tmp_path}/forms.xlsx"
+
+    def read(**options):
+        found = [row for batch in workbooks.row_batches(path, str(tmp_path), "Offers", chunk=2, **options) for row in batch.to_pylist()]
+        return [(row["row_number"], list(zip(row["names"], row["cell_values"], strict=True))) for row in found]
+
+    assert read() == [(4, [("a", "x & A"), ("b", "2")]), (5, [("b", ""), ("a", "shared")]), (8, [("a", "1"), ("a", "3")])]
+    assert read(last_only=True)[2] == (8, [("a", "3")])
