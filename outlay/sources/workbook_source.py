@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +50,13 @@ class WorkbookReader(DataSourceReader):
         books = sorted(entry.path for entry in found if entry.is_file and entry.path.endswith(".xlsx"))
         return [InputPartition(self.folder + book[len(base.rstrip("/")) :]) for book in books] or [InputPartition(None)]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple[str, int, dict[str, str]]]:
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         if partition.value is None:
             return
         for rows in row_batches(partition.value, self.folder, self.sheet, last_only=True):
-            for row in rows.to_pylist():
-                yield row["source_file"], row["row_number"], dict(zip(row["names"], row["cell_values"], strict=True))
+            names, values = rows["names"], rows["cell_values"]
+            cells = pa.MapArray.from_arrays(names.offsets, names.values, values.values)
+            yield pa.RecordBatch.from_arrays([rows["source_file"], rows["row_number"], cells], ["source_file", "row_number", "cells"])
 
 
 def register(spark: SparkSession) -> None:
